@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlens import specs
 from marketlens.functions.banding import band_label, band_score
 from marketlens.functions.parsing import lenient_decimal, parse_decimal_text, parse_int_text
-from marketlens.operators import cleaning, reports
+from marketlens.operators import cleaning, profiling, reports
 from marketlens.tables import read_table
 
 
@@ -122,3 +122,64 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_dense_rank(silver(spark, folder))
+
+
+# ---- profiling --------------------------------------------------------------------------
+
+def non_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.non_null_counts(listing_rows(spark, folder))
+
+
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    raw = listing_rows(spark, folder)
+    parsed = cleaning.parsed_measures(raw)
+    parsed_cols = {c: parsed.get(c, F.col(c)) for c in raw.columns}
+    complete = None
+    for expr in parsed_cols.values():
+        complete = expr.isNotNull() if complete is None else (complete & expr.isNotNull())
+    return profiling.staged_null_counts(raw, {
+        "raw": ({c: F.col(c) for c in raw.columns}, None),
+        "parsed": (parsed_cols, None),
+        "complete": (parsed_cols, complete),
+    })
+
+
+def numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.numeric_columns(silver(spark, folder))
+
+
+def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.numeric_profile(silver(spark, folder))
+
+
+def null_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.null_validation(cleaning.parse_measures(listing_rows(spark, folder)))
+
+
+def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.duplicate_key_audit(silver(spark, folder))
+
+
+def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.duplicate_rows(silver(spark, folder))
+
+
+def format_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.format_violations(listing_rows(spark, folder))
+
+
+def drop_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.drop_reason_counts(cleaning.parse_measures(listing_rows(spark, folder)))
+
+
+def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    raw = listing_rows(spark, folder)
+    clean = cleaning.silver_listings(raw)
+    return profiling.layer_row_counts({
+        "raw": raw,
+        "silver": clean,
+        "product_summary": reports.product_summary(clean),
+        "category_summary": reports.category_summary(clean),
+        "top_products": reports.top_products(clean),
+        "discount_effectiveness": reports.discount_effectiveness(clean),
+    })

@@ -175,3 +175,13 @@ TOP_PRODUCTS_SQL = with_silver(f"""
 SELECT product_id, product_title, category, rating, rating_count, discounted_price, rank
 FROM ({_RANKED}) r WHERE rank <= 5
 """)
+
+# DuckDB SQL for layer_row_counts over view listing_rows.
+LAYER_ROW_COUNTS_SQL = with_silver(f"""
+SELECT 'raw' AS layer, (SELECT count(*) FROM listing_rows) AS row_count
+UNION ALL SELECT 'silver', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'product_summary', (SELECT count(DISTINCT product_id) FROM silver)
+UNION ALL SELECT 'category_summary', (SELECT count(DISTINCT category) FROM silver)
+UNION ALL SELECT 'top_products', (SELECT count(*) FROM ({_RANKED}) r WHERE rank <= 5)
+UNION ALL SELECT 'discount_effectiveness', (SELECT count(DISTINCT discount_bucket) FROM silver)
+""")
