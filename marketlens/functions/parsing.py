@@ -14,19 +14,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What is left after stripping must be digits, optionally a dot and more digits.
-CLEAN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
-# A decimal literal: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+CLEAN_NUMBER = r"^([0-9]+(?:\.[0-9]+)?)$"
+# The same, capturing only the digits before the dot.
+CLEAN_WHOLE = r"^([0-9]+)(?:\.[0-9]+)?$"
+# A decimal literal with optional surrounding white space: sign, digits, fraction, exponent.
+PADDED_DECIMAL = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _extract(c: Column, pattern: str) -> Column:
+    """The pattern's first group, or NULL when it does not match (or ``c`` is NULL)."""
+    return F.nullif(F.regexp_extract(c, pattern, 1), F.lit(""))
+
+
 def numeric_text(c: str | Column) -> Column:
     """The digits-and-dot remainder of ``c`` when it is a clean number, else NULL."""
-    stripped = F.regexp_replace(_col(c), r"[^0-9.]", "")
-    return F.when(stripped.rlike(CLEAN_NUMBER), stripped)
+    return _extract(F.regexp_replace(_col(c), r"[^0-9.]", ""), CLEAN_NUMBER)
 
 
 def parse_decimal_text(c: str | Column, data_type: str = "decimal(18,2)") -> Column:
@@ -36,11 +42,9 @@ def parse_decimal_text(c: str | Column, data_type: str = "decimal(18,2)") -> Col
 
 def parse_int_text(c: str | Column, data_type: str = "int") -> Column:
     """Symbols deleted, then the digits before the dot as an integer; NULL on overflow."""
-    whole = F.regexp_extract(numeric_text(c), r"^([0-9]+)", 1)
-    return whole.try_cast(data_type)
+    return _extract(F.regexp_replace(_col(c), r"[^0-9.]", ""), CLEAN_WHOLE).try_cast(data_type)
 
 
 def lenient_decimal(c: str | Column, data_type: str = "decimal(9,6)") -> Column:
     """Trimmed text cast to ``data_type`` if it is a decimal literal, else NULL."""
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(DECIMAL_LITERAL), trimmed).try_cast(data_type)
+    return _extract(_col(c), PADDED_DECIMAL).try_cast(data_type)

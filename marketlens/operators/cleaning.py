@@ -82,10 +82,16 @@ def silver_listings(raw: DataFrame, complete_columns: Iterable[str] | None = Non
 
     ``complete_columns`` names the columns whose NULLs drop a row; by default
     every column does.  Bookkeeping columns such as a corrupt-record flag should
-    be left out of it.
+    be left out of it.  The drop runs before the labels are derived (labels are
+    never NULL, and price_difference is NULL exactly when a price is), so the
+    filter that Spark pushes towards the scan stays small.
     """
-    typed = add_derived_columns(parse_measures(rename_columns(raw)))
-    return drop_incomplete_rows(typed, complete_columns)
+    typed = parse_measures(rename_columns(raw))
+    subset = list(typed.columns if complete_columns is None else complete_columns)
+    before = [c for c in subset if c in typed.columns]
+    if "price_difference" in subset:
+        before += [c for c in ("actual_price", "discounted_price") if c not in before]
+    return add_derived_columns(drop_incomplete_rows(typed, before))
 
 
 def distinct_landed(df: DataFrame) -> DataFrame:
