@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlens import specs
 from marketlens.functions.banding import band_label, band_score
 from marketlens.functions.parsing import lenient_decimal, parse_decimal_text, parse_int_text
-from marketlens.operators import cleaning, profiling, reports
+from marketlens.operators import cleaning, history, profiling, reports
 from marketlens.tables import read_table
 
 
@@ -183,3 +183,25 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         "top_products": reports.top_products(clean),
         "discount_effectiveness": reports.discount_effectiveness(clean),
     })
+
+
+# ---- per-product history ----------------------------------------------------------------
+
+def latest_listing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return history.latest_snapshot(silver(spark, folder))
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.price_history(silver(spark, folder))
+
+
+def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    return history.price_change_events(silver(spark, folder))
+
+
+def rating_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    return history.rating_moving_average(silver(spark, folder))
+
+
+def rating_count_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return history.rating_count_velocity(silver(spark, folder))

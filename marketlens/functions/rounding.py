@@ -29,3 +29,24 @@ def rounded_mean(column: str, scale: int, places: int) -> Column:
 def round_half_up(c: Column, places: int) -> Column:
     """Half-up rounding of an exact decimal expression (Spark's ``round`` is half up on decimals)."""
     return F.round(c, places)
+
+
+def half_up_quotient(numerator: Column, denominator: Column, places: int) -> Column:
+    """``numerator / denominator`` rounded half up (away from zero) to ``places``, exactly.
+
+    Both arguments must be exact integers (unscaled decimals or integer columns).
+    The result is a DECIMAL(38, places); NULL when the denominator is 0.
+    """
+    num = numerator.cast("decimal(38,0)")
+    den = denominator.cast("decimal(38,0)")
+    step = 10 ** places
+    twice = (F.abs(num) * F.lit(2 * step) + F.abs(den)).cast("decimal(38,0)")
+    whole = F.call_function("div", twice, (F.abs(den) * F.lit(2)).cast("decimal(38,0)"))
+    signed = (whole * F.signum(num).cast("int") * F.signum(den).cast("int")).cast("decimal(38,0)")
+    scaled = signed * F.lit(1).cast(f"decimal(38,{places})") / F.lit(step) if places else signed
+    return F.when(den != 0, scaled.cast(f"decimal(38,{places})"))
+
+
+def unscaled(c: Column, scale: int) -> Column:
+    """The integer ``c * 10^scale`` of a decimal with ``scale`` fractional digits."""
+    return (c * F.lit(10 ** scale)).cast("decimal(38,0)")
