@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlens import specs
 from marketlens.functions.banding import band_label, band_score
 from marketlens.functions.parsing import lenient_decimal, parse_decimal_text, parse_int_text
-from marketlens.operators import cleaning, history, profiling, reports
+from marketlens.operators import audits, cleaning, history, profiling, reports, rollups, sketches
 from marketlens.tables import read_table
 
 
@@ -205,3 +205,65 @@ def rating_moving_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_count_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return history.rating_count_velocity(silver(spark, folder))
+
+
+# ---- roll-ups, audits and distribution summaries ---------------------------------------
+
+def category_level_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.category_level_rollup(silver(spark, folder))
+
+
+def discount_band_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.discount_band_pivot(silver(spark, folder))
+
+
+def rating_discount_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.rating_discount_cube(silver(spark, folder))
+
+
+def monthly_discount_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.monthly_discount_effectiveness(silver(spark, folder))
+
+
+def discount_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.discount_consistency_check(silver(spark, folder))
+
+
+def price_above_list_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.price_above_list_audit(silver(spark, folder))
+
+
+def product_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.product_category_conflicts(silver(spark, folder))
+
+
+def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.near_duplicate_titles(silver(spark, folder))
+
+
+def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.heavy_hitter_products(silver(spark, folder))
+
+
+def late_row_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_row_audit(listing_rows(spark, folder))
+
+
+def approx_distinct_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_products(silver(spark, folder))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_price_quantiles(silver(spark, folder))
+
+
+def exact_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.exact_price_quantiles(silver(spark, folder))
+
+
+def top_discounted_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.top_discounted_listings(silver(spark, folder))
+
+
+def stratified_listing_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.stratified_sample(silver(spark, folder))
