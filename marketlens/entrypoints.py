@@ -17,6 +17,9 @@ from marketlens import specs
 from marketlens.functions.banding import band_label, band_score
 from marketlens.functions.parsing import lenient_decimal, parse_decimal_text, parse_int_text
 from marketlens.operators import audits, cleaning, history, profiling, reports, rollups, sketches
+from marketlens.session import scratch_path
+from marketlens.sources import bronze
+from marketlens.sources import csv_records as csv
 from marketlens.tables import read_table
 
 
@@ -267,3 +270,61 @@ def top_discounted_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_listing_sample(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.stratified_sample(silver(spark, folder))
+
+
+# ---- delivered files and bronze ---------------------------------------------------------
+
+def csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "raw_csv_records")
+
+
+def deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "deliveries")
+
+
+def _bronze_columns(records: DataFrame) -> list[str]:
+    names = csv.header_names(records)
+    return list(bronze.BRONZE_COLUMNS) + [n for n in names if n not in bronze.BRONZE_COLUMNS]
+
+
+def csv_scan_multiline(spark: SparkSession, folder: str) -> DataFrame:
+    records = csv_records(spark, folder)
+    return csv.parse_records(records, _bronze_columns(records))
+
+
+def csv_scan_permissive(spark: SparkSession, folder: str) -> DataFrame:
+    records = csv_records(spark, folder)
+    return csv.parse_records(records, _bronze_columns(records), corrupt_column="corrupt_record")
+
+
+def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    records = csv_records(spark, folder)
+    heads = csv.headers(records)
+    expected = F.array(*[F.lit(c) for c in specs.LISTING_COLUMNS])
+    matching = heads.where(F.col("header") == expected).select("delivery_id")
+    rows = csv.parse_records(records.join(matching, "delivery_id", "left_semi"), specs.LISTING_COLUMNS)
+    return csv.infer_column_types(rows, specs.LISTING_COLUMNS)
+
+
+def csv_header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return csv.header_drift(csv_records(spark, folder), specs.LISTING_COLUMNS)
+
+
+def delivery_guard(spark: SparkSession, folder: str) -> DataFrame:
+    return bronze.delivery_guard(deliveries(spark, folder))
+
+
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the folder's CSV deliveries into a fresh bronze folder and read it back."""
+    root = scratch_path(spark, "bronze-ingest")
+    return bronze.ingest(csv_records(spark, folder), deliveries(spark, folder),
+                         f"{root}/bronze", f"{root}/quarantine")
+
+
+def bronze_union_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    records = csv_records(spark, folder)
+    from_csv = csv.parse_records(records, _bronze_columns(records))
+    landed = listing_rows(spark, folder).select(*specs.LISTING_COLUMNS, "delivery_id",
+                                                F.col("line_no").alias("record_no"))
+    columns = list(bronze.BRONZE_COLUMNS) + ["delivery_id", "record_no"]
+    return bronze.union_by_name([from_csv.select(*columns), landed], columns)
