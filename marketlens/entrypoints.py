@@ -10,15 +10,19 @@ they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import specs
 from marketlens.functions.banding import band_label, band_score
 from marketlens.functions.parsing import lenient_decimal, parse_decimal_text, parse_int_text
-from marketlens.operators import audits, cleaning, history, profiling, reports, rollups, sketches
+from marketlens.operators import (audits, cleaning, history, profiling, reports, reviewers, rollups,
+                                  serving, sketches)
+from marketlens.plans import refresh
 from marketlens.session import scratch_path
-from marketlens.sources import bronze
+from marketlens.sources import bronze, parquet
 from marketlens.sources import csv_records as csv
 from marketlens.tables import read_table
 
@@ -328,3 +332,102 @@ def bronze_union_by_name(spark: SparkSession, folder: str) -> DataFrame:
                                                 F.col("line_no").alias("record_no"))
     columns = list(bronze.BRONZE_COLUMNS) + ["delivery_id", "record_no"]
     return bronze.union_by_name([from_csv.select(*columns), landed], columns)
+
+
+# ---- reviewers and review text ----------------------------------------------------------
+
+def reviewer_explode(spark: SparkSession, folder: str) -> DataFrame:
+    return reviewers.reviewer_explode(distinct_silver(spark, folder))
+
+
+def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    exploded = reviewers.reviewer_explode(distinct_silver(spark, folder), carry=("captured_at",))
+    return reviewers.reviewer_activity(exploded)
+
+
+def review_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return reviewers.review_term_frequency(distinct_silver(spark, folder))
+
+
+# ---- serving tables -----------------------------------------------------------------------
+
+def published_products(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "published_products")
+
+
+def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.domain_violations(published_products(spark, folder), specs.PRODUCT_SUMMARY_CONTRACT.domains)
+
+
+def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.not_null_violations(read_table(spark, folder, "published_top_products"),
+                                       specs.TOP_PRODUCTS_CONTRACT.required)
+
+
+def conform_to_contract(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.conform(reports.category_summary(silver(spark, folder)), specs.CATEGORY_SUMMARY_CONTRACT)
+
+
+def serving_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.serving_dedup(published_products(spark, folder))
+
+
+UPSERT_RUN_TIME = dt.datetime(2025, 1, 1)
+
+
+def product_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    fresh = reports.product_summary(silver(spark, folder))
+    return serving.upsert_product_summary(fresh, published_products(spark, folder), UPSERT_RUN_TIME)
+
+
+def published_vs_fresh_diff(spark: SparkSession, folder: str) -> DataFrame:
+    fresh = reports.product_summary(silver(spark, folder))
+    return serving.published_vs_fresh(fresh, published_products(spark, folder))
+
+
+# ---- Parquet sinks and refresh jobs --------------------------------------------------------
+
+def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver to a fresh folder, read it back and profile the round trip."""
+    path = scratch_path(spark, "silver-round-trip")
+    parquet.overwrite(silver(spark, folder), path)
+    return parquet.round_trip_profile(spark.read.parquet(path))
+
+
+OVERWRITE_CUTOFF = dt.datetime(2024, 7, 1)
+
+
+def parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the discount report of all silver, then of silver landed before the cutoff, to one folder."""
+    path = scratch_path(spark, "discount-effectiveness")
+    clean = silver(spark, folder)
+    parquet.overwrite(reports.discount_effectiveness(clean), path)
+    early = clean.where(F.col("landed_at") < F.lit(OVERWRITE_CUTOFF))
+    parquet.overwrite(reports.discount_effectiveness(early), path)
+    return spark.read.parquet(path)
+
+
+def silver_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver partitioned by capture month and count the rows of each partition read back."""
+    path = scratch_path(spark, "silver-by-month")
+    clean = silver(spark, folder).withColumn("capture_month", rollups.capture_month())
+    parquet.overwrite_partitions(clean, path, ["capture_month"])
+    back = spark.read.schema(clean.schema).option("basePath", path).parquet(path)
+    return back.groupBy("capture_month").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "gold-publish")
+    clean = refresh.build_silver(listing_rows(spark, folder), f"{root}/silver")
+    return refresh.publish_gold(clean, f"{root}/gold", f"{root}/serving")
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "full-refresh")
+    return refresh.full_refresh(csv_records(spark, folder), deliveries(spark, folder), root)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "incremental-refresh")
+    return refresh.incremental_refresh(listing_rows(spark, folder), deliveries(spark, folder), root,
+                                       max_deliveries_per_run=8)

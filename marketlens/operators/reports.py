@@ -185,3 +185,43 @@ UNION ALL SELECT 'category_summary', (SELECT count(DISTINCT category) FROM silve
 UNION ALL SELECT 'top_products', (SELECT count(*) FROM ({_RANKED}) r WHERE rank <= 5)
 UNION ALL SELECT 'discount_effectiveness', (SELECT count(DISTINCT discount_bucket) FROM silver)
 """)
+
+# DuckDB SQL for conform_to_contract (category_summary in serving types) over view listing_rows.
+CONFORM_TO_CONTRACT_SQL = with_silver(f"""
+SELECT category, CAST(count(*) AS INTEGER) AS total_products,
+       CAST({duck_rounded_mean('rating', 6, 2)} AS FLOAT) AS avg_rating,
+       CAST({duck_rounded_mean('rating_count', 0, 0)} AS FLOAT) AS avg_rating_count,
+       CAST({duck_rounded_mean('discount_percentage', 0, 2)} AS FLOAT) AS avg_discount_percentage,
+       CAST({duck_rounded_mean('price_difference', 2, 2)} AS FLOAT) AS avg_price_difference
+FROM silver GROUP BY category
+""")
+
+# DuckDB SQL for parquet_overwrite (discount report of rows landed before 2024-07-01) over view listing_rows.
+PARQUET_OVERWRITE_SQL = with_silver(f"""
+SELECT discount_bucket,
+       {duck_rounded_mean('rating', 6, 2)} AS avg_rating,
+       {duck_rounded_mean('rating_count', 0, 2)} AS avg_rating_count,
+       count(*) AS total_products
+FROM silver WHERE landed_at < TIMESTAMPTZ '2024-07-01 00:00:00+00' GROUP BY discount_bucket
+""")
+
+# DuckDB SQL for silver_partitioned_write over view listing_rows.
+SILVER_PARTITIONED_WRITE_SQL = with_silver("""
+SELECT strftime(timezone('UTC', captured_at), '%Y-%m') AS capture_month, count(*) AS row_count
+FROM silver GROUP BY 1
+""")
+
+_SILVER_TYPES = (("product_id", "string"), ("product_title", "string"), ("category", "string"),
+                 ("discounted_price", "decimal(18,2)"), ("actual_price", "decimal(18,2)"),
+                 ("discount_percentage", "int"), ("rating", "decimal(9,6)"), ("rating_count", "int"),
+                 ("about_product", "string"), ("user_id", "string"), ("user_name", "string"),
+                 ("review_id", "string"), ("review_title", "string"), ("review_content", "string"),
+                 ("img_link", "string"), ("product_link", "string"), ("delivery_id", "bigint"),
+                 ("line_no", "bigint"), ("captured_at", "timestamp"), ("landed_at", "timestamp"),
+                 ("price_difference", "decimal(19,2)"), ("rating_bucket", "string"),
+                 ("rating_strength", "string"), ("discount_bucket", "string"))
+
+# DuckDB SQL for parquet_scan (silver's declared types, row count, no NULLs) over view listing_rows.
+PARQUET_SCAN_SQL = with_silver(
+    "SELECT column_name, data_type, (SELECT count(*) FROM silver) AS row_count, CAST(0 AS BIGINT) AS null_count\n"
+    "FROM (VALUES " + ", ".join(f"('{c}', '{t}')" for c, t in _SILVER_TYPES) + ") AS t(column_name, data_type)")
