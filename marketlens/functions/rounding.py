@@ -50,3 +50,19 @@ def half_up_quotient(numerator: Column, denominator: Column, places: int) -> Col
 def unscaled(c: Column, scale: int) -> Column:
     """The integer ``c * 10^scale`` of a decimal with ``scale`` fractional digits."""
     return (c * F.lit(10 ** scale)).cast("decimal(38,0)")
+
+
+def mean_parts(column: str, scale: int, alias: str) -> list[Column]:
+    """The exact sum and count behind ``rounded_mean``, as two aggregates (mergeable, streamable)."""
+    value = F.col(f"`{column}`").cast(f"decimal(28,{scale})")
+    return [F.sum(value).alias(f"{alias}__sum"), F.count(value).alias(f"{alias}__n")]
+
+
+def mean_from_parts(alias: str, scale: int, places: int) -> Column:
+    """``rounded_mean`` finished from the columns ``mean_parts`` produced."""
+    total, n = F.col(f"`{alias}__sum`"), F.col(f"`{alias}__n`")
+    unit, step = 10 ** scale, 10 ** places
+    scaled = (F.abs(total) * F.lit(unit)).cast("decimal(38,0)")
+    whole = F.call_function("div", (scaled * F.lit(2 * step) + n * F.lit(unit)).cast("decimal(38,0)"),
+                            (n * F.lit(2 * unit)).cast("decimal(38,0)"))
+    return F.when(n > 0, F.signum(total) * whole / F.lit(step)).cast("double")
