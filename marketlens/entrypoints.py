@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlens import specs
 from marketlens.functions.banding import band_label, band_score
 from marketlens.functions.parsing import lenient_decimal, parse_decimal_text, parse_int_text
-from marketlens.operators import (audits, cleaning, history, profiling, reports, reviewers, rollups,
+from marketlens.operators import (audits, cleaning, graph, history, models, profiling, reports, reviewers, rollups,
                                   serving, sketches)
 from marketlens.plans import refresh
 from marketlens.session import scratch_path
@@ -431,3 +431,28 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "incremental-refresh")
     return refresh.incremental_refresh(listing_rows(spark, folder), deliveries(spark, folder), root,
                                        max_deliveries_per_run=8)
+
+
+# ---- graphs and models -----------------------------------------------------------------------
+
+def product_reviewer_components(spark: SparkSession, folder: str) -> DataFrame:
+    records = distinct_silver(spark, folder)
+    edges = graph.reviewer_edges(reviewers.reviewer_explode(records))
+    return graph.connected_products(records.select("product_id"), edges)
+
+
+def reviewer_product_rank(spark: SparkSession, folder: str) -> DataFrame:
+    edges = graph.reviewer_edges(reviewers.reviewer_explode(distinct_silver(spark, folder)))
+    return graph.random_walk_rank(edges)
+
+
+def rating_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return models.rating_regression(silver(spark, folder))
+
+
+def rating_bucket_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.rating_bucket_classifier(silver(spark, folder))
+
+
+def product_title_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_title_clusters(silver(spark, folder))
