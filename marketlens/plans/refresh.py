@@ -18,6 +18,7 @@ from marketlens import specs
 from marketlens.operators import cleaning, reports, serving
 from marketlens.session import path_exists
 from marketlens.sources import bronze, parquet
+from marketlens.sources import jdbc as jdbc_sink
 
 log = logging.getLogger(__name__)
 
@@ -38,13 +39,17 @@ def build_silver(raw: DataFrame, silver_path: str, complete_columns: Sequence[st
     return raw.sparkSession.read.parquet(silver_path)
 
 
-def publish_gold(silver: DataFrame, gold_root: str, serving_root: str) -> DataFrame:
+def publish_gold(silver: DataFrame, gold_root: str, serving_root: str | None = None,
+                 jdbc: dict | None = None) -> DataFrame:
     """Build the four reports, write each to Parquet, then to its serving table.
 
     All four contracts are checked on the written reports before the first
     serving write.  Serving tables keep their declared column types (counts as
-    INT, prices as FLOAT) and have their rows replaced.  Returns one row per
-    report and sink with the rows the sink holds afterwards.
+    INT, prices as FLOAT) and have their rows replaced: Parquet tables below
+    ``serving_root``, or database tables when ``jdbc`` gives ``url`` (and
+    optionally ``user``, ``password``, ``driver``), written from the Parquet
+    reports so no report is computed twice.  Returns one row per report and
+    sink with the rows the sink holds afterwards.
     """
     spark = silver.sparkSession
     written = {}
@@ -58,13 +63,21 @@ def publish_gold(silver: DataFrame, gold_root: str, serving_root: str) -> DataFr
         conformed[name] = serving.conform(report, contract)
         serving.check_contract(conformed[name], contract)
     for name, rows in conformed.items():
-        path = f"{serving_root.rstrip('/')}/{name}"
-        serving.ensure_table(spark, path, specs.SERVING_CONTRACTS[name])
-        rows.write.mode("overwrite").parquet(path)
+        if jdbc is not None:
+            connection = {k: v for k, v in jdbc.items() if k != "url"}
+            jdbc_sink.write_table(rows, jdbc["url"], name, mode="overwrite", **connection)
+        if serving_root is not None:
+            path = f"{serving_root.rstrip('/')}/{name}"
+            serving.ensure_table(spark, path, specs.SERVING_CONTRACTS[name])
+            rows.write.mode("overwrite").parquet(path)
     counts = []
     for name in REPORT_BUILDERS:
         counts.append(_count(spark.read.parquet(f"{gold_root.rstrip('/')}/{name}"), name, "parquet"))
-        counts.append(_count(spark.read.parquet(f"{serving_root.rstrip('/')}/{name}"), name, "serving"))
+        if serving_root is not None:
+            counts.append(_count(spark.read.parquet(f"{serving_root.rstrip('/')}/{name}"), name, "serving"))
+        if jdbc is not None:
+            reader = {k: v for k, v in jdbc.items() if k in ("user", "password", "driver")}
+            counts.append(_count(jdbc_sink.read_table(spark, jdbc["url"], name, **reader), name, "serving"))
     return _union(counts)
 
 
