@@ -36,9 +36,16 @@ def silver(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.silver_listings(listing_rows(spark, folder))
 
 
-def distinct_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver with each landed record (delivery_id, line_no) once."""
-    return cleaning.distinct_landed(silver(spark, folder))
+def distinct_silver(spark: SparkSession, folder: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Silver with each landed record (delivery_id, line_no) once, projected to ``columns`` first."""
+    clean = silver(spark, folder)
+    if columns is not None:
+        clean = clean.select(*columns)
+    return cleaning.distinct_landed(clean)
+
+
+REVIEW_COLUMNS = ("product_id", "delivery_id", "line_no", "captured_at", "user_id", "user_name", "review_id",
+                  "review_title")
 
 
 # ---- parsing and banding, one row per landed record ------------------------------------
@@ -337,16 +344,17 @@ def bronze_union_by_name(spark: SparkSession, folder: str) -> DataFrame:
 # ---- reviewers and review text ----------------------------------------------------------
 
 def reviewer_explode(spark: SparkSession, folder: str) -> DataFrame:
-    return reviewers.reviewer_explode(distinct_silver(spark, folder))
+    return reviewers.reviewer_explode(distinct_silver(spark, folder, REVIEW_COLUMNS))
 
 
 def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
-    exploded = reviewers.reviewer_explode(distinct_silver(spark, folder), carry=("captured_at",))
+    exploded = reviewers.reviewer_explode(distinct_silver(spark, folder, REVIEW_COLUMNS), carry=("captured_at",))
     return reviewers.reviewer_activity(exploded)
 
 
 def review_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return reviewers.review_term_frequency(distinct_silver(spark, folder))
+    columns = ("product_id", "delivery_id", "line_no", "review_title")
+    return reviewers.review_term_frequency(distinct_silver(spark, folder, columns))
 
 
 # ---- serving tables -----------------------------------------------------------------------
@@ -436,13 +444,13 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # ---- graphs and models -----------------------------------------------------------------------
 
 def product_reviewer_components(spark: SparkSession, folder: str) -> DataFrame:
-    records = distinct_silver(spark, folder)
+    records = distinct_silver(spark, folder, REVIEW_COLUMNS)
     edges = graph.reviewer_edges(reviewers.reviewer_explode(records))
     return graph.connected_products(records.select("product_id"), edges)
 
 
 def reviewer_product_rank(spark: SparkSession, folder: str) -> DataFrame:
-    edges = graph.reviewer_edges(reviewers.reviewer_explode(distinct_silver(spark, folder)))
+    edges = graph.reviewer_edges(reviewers.reviewer_explode(distinct_silver(spark, folder, REVIEW_COLUMNS)))
     return graph.random_walk_rank(edges)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions.rounding import half_up_quotient, unscaled
 from marketlens.operators.cleaning import with_silver
+from marketlens.session import checkpoint_root
 
 
 def discount_consistency_check(silver: DataFrame, tolerance_points: int = 1) -> DataFrame:
@@ -82,12 +83,14 @@ def near_duplicate_titles(silver: DataFrame) -> DataFrame:
 def heavy_hitter_products(silver: DataFrame, k: int = 20) -> DataFrame:
     """Products with the most rows: rank = 1 + products with more rows, every product with rank <= k.
 
-    Distributed top-k: the k-th largest count is found with a bounded
-    ``orderBy().limit(k)``; only products at or above it are ranked, against
-    the at most k distinct counts above the threshold.
+    Distributed top-k: per-product counts are computed once (checkpointed),
+    the k-th largest count is found with a bounded ``orderBy().limit(k)``, and
+    only products at or above it are ranked, against the at most k distinct
+    counts above the threshold.
     """
-    counts = silver.groupBy("product_id").agg(F.count(F.lit(1)).alias("rows"))
-    total = silver.agg(F.count(F.lit(1))).scalar()
+    checkpoint_root(silver.sparkSession)
+    counts = silver.groupBy("product_id").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    total = counts.agg(F.sum("rows")).scalar()
     threshold = counts.orderBy(F.col("rows").desc()).limit(k).agg(F.min("rows")).scalar()
     kept = counts.where(F.col("rows") >= threshold)
     levels = kept.groupBy("rows").agg(F.count(F.lit(1)).alias("_same"))

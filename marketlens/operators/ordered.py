@@ -6,6 +6,8 @@ rows are range-partitioned on (key, ordering columns) instead: a hot key is
 spread over many consecutive partitions, each partition computes its local
 window, and the few rows that cross a partition boundary are stitched in from a
 carry table whose size is bounded by partitions x k (so it is safe to broadcast).
+The range-partitioned rows are checkpointed once (an eager job), so the
+partition numbers are computed a single time and shared by every branch.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import checkpoint_root
+
 
 def with_preceding(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str], k: int,
                    output: str = "preceding", partitions: int | None = None) -> DataFrame:
@@ -24,10 +28,14 @@ def with_preceding(df: DataFrame, key: str, order: Sequence[str], values: Sequen
     holds structs of ``values``, nearest row first, and is shorter than ``k``
     for the first rows of a key.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
     values = list(values)
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(spark)
+    # Materialise the range partitioning once: every branch below sees the same partition numbers,
+    # and a lost executor recomputes from the checkpoint rather than re-sampling range bounds.
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
 
     local_group = Window.partitionBy("_part", key)
     forward = local_group.orderBy(*order)

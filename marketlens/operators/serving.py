@@ -131,8 +131,9 @@ def upsert_product_summary(fresh: DataFrame, published: DataFrame, run_time: dt.
     """Fresh summary rows replace a product's rows; other products keep one latest published row."""
     contract = specs.PRODUCT_SUMMARY_CONTRACT
     columns = [f.name for f in contract.schema.fields]
-    fresh_rows = conform(fresh, contract).withColumn("published_at", F.lit(run_time).cast("timestamp"))
-    others = latest_published(published).join(fresh.select("product_id"), "product_id", "left_anti")
+    checkpoint_root(fresh.sparkSession)
+    fresh_rows = conform(fresh, contract).withColumn("published_at", F.lit(run_time).cast("timestamp")).checkpoint()
+    others = latest_published(published).join(fresh_rows.select("product_id"), "product_id", "left_anti")
     rest = [c for c in columns if c != "product_id"]
     kept = (others.groupBy("product_id", "published_at").agg(F.min(_nulls_last(rest)).alias("_row"))
             .select("product_id", *[F.col(f"_row.{c}").alias(c) for c in rest], "published_at"))
@@ -140,29 +141,31 @@ def upsert_product_summary(fresh: DataFrame, published: DataFrame, run_time: dt.
 
 
 def published_vs_fresh(fresh: DataFrame, published: DataFrame) -> DataFrame:
-    """Products added (only fresh), removed (only published) or changed (no latest published row matches)."""
-    def key(df: DataFrame) -> DataFrame:
+    """Products added (only fresh), removed (only published) or changed (no latest published row matches).
+
+    Both sides are reduced to comparison keys and grouped together twice: first
+    by product and key (NULL equals NULL there), which tells whether some
+    published row matches the fresh one, then by product.  Each input is read
+    once and no product is paired with anything.
+    """
+    def keyed(df: DataFrame, side: str) -> DataFrame:
         return df.select(
             "product_id",
             F.round(F.col("avg_rating").cast("double").cast("decimal(38,10)"), 2).alias("k_rating"),
             F.col("rating_count").cast("bigint").alias("k_count"),
             F.round(F.col("discounted_price").cast("double").cast("decimal(38,10)"), 2).alias("k_price"),
-            F.col("rating_bucket").alias("k_bucket"))
-
-    pub = key(latest_published(published))
-    new = key(fresh)
-    cols = ["k_rating", "k_count", "k_price", "k_bucket"]
-    match = F.lit(True)
-    for c in ["product_id"] + cols:
-        match = match & new[c].eqNullSafe(pub[c])
-    matched = new.join(pub, match, "left_semi").select("product_id")
-    fresh_ids = fresh.select("product_id").distinct()
-    pub_ids = published.select("product_id").distinct()
-    added = fresh_ids.join(pub_ids, "product_id", "left_anti").withColumn("change", F.lit("added"))
-    removed = pub_ids.join(fresh_ids, "product_id", "left_anti").withColumn("change", F.lit("removed"))
-    changed = (fresh_ids.join(pub_ids, "product_id", "left_semi").join(matched, "product_id", "left_anti")
-               .withColumn("change", F.lit("changed")))
-    return added.unionByName(removed).unionByName(changed)
+            F.col("rating_bucket").alias("k_bucket"),
+            F.lit(side == "fresh").alias("is_fresh"), F.lit(side == "published").alias("is_published"))
+
+    both = keyed(fresh, "fresh").unionByName(keyed(latest_published(published), "published"))
+    per_key = both.groupBy("product_id", "k_rating", "k_count", "k_price", "k_bucket").agg(
+        F.max("is_fresh").alias("f"), F.max("is_published").alias("p"))
+    per_product = per_key.groupBy("product_id").agg(
+        F.max("f").alias("has_fresh"), F.max("p").alias("has_published"), F.max(F.col("f") & F.col("p")).alias("matched"))
+    change = (F.when(F.col("has_fresh") & ~F.col("has_published"), "added")
+              .when(~F.col("has_fresh") & F.col("has_published"), "removed")
+              .when(~F.col("matched"), "changed"))
+    return per_product.select("product_id", change.alias("change")).where(F.col("change").isNotNull())
 
 
 # DuckDB SQL for domain_violations over view published_products.

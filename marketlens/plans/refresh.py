@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens import specs
 from marketlens.operators import cleaning, reports, serving
-from marketlens.session import path_exists
+from marketlens.session import checkpoint_root, path_exists
 from marketlens.sources import bronze, parquet
 from marketlens.sources import jdbc as jdbc_sink
 
@@ -138,10 +138,11 @@ def incremental_run(raw: DataFrame, deliveries: DataFrame, root: str, max_delive
                .orderBy(F.col("delivered_at").asc_nulls_last(), "delivery_id"))
     if max_deliveries is not None:
         pending = pending.limit(max_deliveries)
-    batch = [r["delivery_id"] for r in pending.select("delivery_id").collect()]
-    if not batch:
+    checkpoint_root(spark)
+    chosen = pending.select("delivery_id").checkpoint()
+    count = chosen.count()
+    if not count:
         return 0
-    chosen = spark.createDataFrame([(d,) for d in batch], "delivery_id BIGINT")
     rows = raw.join(chosen, "delivery_id", "left_semi")
     clean = cleaning.silver_listings(rows)
     parquet.overwrite_partitions(clean, f"{root}/silver", ["delivery_id"])
@@ -156,7 +157,7 @@ def incremental_run(raw: DataFrame, deliveries: DataFrame, root: str, max_delive
     silver = spark.read.parquet(f"{root}/silver")
     for name, build in REPORT_BUILDERS.items():
         parquet.overwrite(build(silver), f"{root}/gold/{name}")
-    return len(batch)
+    return count
 
 
 def incremental_refresh(raw: DataFrame, deliveries: DataFrame, root: str,

@@ -1,4 +1,4 @@
-"""Properties of the parsers and exact means against plain-Python references."""
+"""Properties of the parsers and exact means against plain-Python versions."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def ref_lenient(text):
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), TEXT), min_size=1, max_size=40))
-def test_parsers_match_reference(spark, texts):
+def test_parsers_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
     got = df.select(parse_decimal_text("t").alias("d"), parse_int_text("t").alias("i")).collect()
     assert [(r["d"], r["i"]) for r in got] == [(ref_decimal(t), ref_int(t)) for t in texts]
@@ -56,7 +56,7 @@ def test_parsers_match_reference(spark, texts):
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789.+-e |", max_size=10),
                           st.decimals(min_value=-2000, max_value=2000, places=7).map(str)), min_size=1, max_size=30))
-def test_lenient_matches_reference(spark, texts):
+def test_lenient_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
     got = [r[0] for r in df.select(lenient_decimal("t")).collect()]
     assert got == [ref_lenient(t) for t in texts]
