@@ -113,7 +113,8 @@ def bronze_replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_listings(spark: SparkSession, folder: str) -> DataFrame:
-    return silver(spark, folder)
+    """Build silver into a fresh folder (row count logged from the write) and read it back."""
+    return refresh.build_silver(listing_rows(spark, folder), scratch_path(spark, "silver"))
 
 
 # ---- gold reports -----------------------------------------------------------------------

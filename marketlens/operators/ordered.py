@@ -63,3 +63,32 @@ def with_preceding(df: DataFrame, key: str, order: Sequence[str], values: Sequen
                           lambda r: F.struct(*[r[v].alias(v) for v in values]))
     preceding = F.slice(F.concat(F.reverse(F.col("_prev")), carried), 1, k)
     return joined.select(*[local[c] for c in df.columns], preceding.alias(output))
+
+
+def with_running_total(df: DataFrame, group: str, order: Sequence[F.Column], weight: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``_upto`` (sum of ``weight`` over rows up to and including this one within ``group``, in
+    ``order``) and ``_total`` (the group's whole sum).
+
+    A group is spread over consecutive range partitions; each partition sums
+    locally and adds the totals of the group's earlier partitions, taken from a
+    table of one row per (partition, group).  So no group, however large, is
+    summed in a single task.  ``order`` must make rows unique within a group.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    ranged = df.repartitionByRange(n, F.col(group), *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    local = ranged.withColumn(
+        "_local_upto",
+        F.sum(weight).over(Window.partitionBy("_part", group).orderBy(*order)
+                           .rowsBetween(Window.unboundedPreceding, 0)))
+    per_part = ranged.groupBy("_part", group).agg(F.sum(weight).alias("_part_sum"))
+    earlier = Window.partitionBy(group).orderBy("_part")
+    offsets = per_part.select(
+        "_part", group,
+        F.coalesce(F.sum("_part_sum").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"),
+        F.sum("_part_sum").over(Window.partitionBy(group)).alias("_total"))
+    joined = local.join(offsets, ["_part", group])
+    return joined.select(*df.columns, (F.col("_local_upto") + F.col("_offset")).alias("_upto"), "_total")

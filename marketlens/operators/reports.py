@@ -3,9 +3,10 @@
 Aggregations are plain ``groupBy().agg()`` with partial (map-side) aggregation,
 so a hot product or category is combined inside each task before the shuffle.
 Ranking avoids a window over all rows of a category: the distinct ranking keys
-are aggregated first (few per category), ranked, and joined back; adaptive
-execution broadcasts the small ranked-key table when its measured size allows and
-splits skewed join partitions otherwise.
+are aggregated first, ranked (top products keep only ranks up to k before the
+shuffle; full ranks use a range-partitioned running count), and joined back;
+adaptive execution broadcasts the ranked-key table when its measured size allows
+and splits skewed join partitions otherwise.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from marketlens.functions.banding import band_score
 from marketlens.functions.rounding import rounded_mean
 from marketlens.functions.sqltext import duck_rounded_mean
 from marketlens.operators.cleaning import with_silver
+from marketlens.operators.ordered import with_running_total
 
 ATTRIBUTE_ORDER = ("discounted_price", "actual_price", "discount_percentage", "price_difference",
                    "product_title", "category", "rating_bucket", "rating_strength")
@@ -94,10 +96,22 @@ def ranked_keys(scored: DataFrame, partition: str = "category",
     return ranked
 
 
+def dense_ranks(scored: DataFrame, partition: str = "category", keys: tuple[str, ...] = RANK_KEYS) -> DataFrame:
+    """Dense rank of every distinct descending key within ``partition``, skew-safe.
+
+    The dense rank of a key is the running count of distinct keys up to it, so
+    it is computed with a range-partitioned running total: a partition with
+    very many distinct keys is spread over many tasks.
+    """
+    distinct = scored.select(partition, *keys).distinct().withColumn("_one", F.lit(1))
+    ranked = with_running_total(distinct, partition, [F.col(k).desc() for k in keys], "_one")
+    return ranked.select(partition, *keys, F.col("_upto").cast("int").alias("rank"))
+
+
 def category_dense_rank(silver: DataFrame) -> DataFrame:
     """Every silver row with its dense rank inside its category (rating count, then scores, descending)."""
     scored = _with_rank_keys(silver)
-    ranks = ranked_keys(scored)
+    ranks = dense_ranks(scored)
     joined = scored.join(ranks, on=["category", *RANK_KEYS], how="inner")
     return joined.select("delivery_id", "line_no", "category", "rating_count", "rating_bucket_score", "rank")
 

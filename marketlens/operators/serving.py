@@ -78,6 +78,24 @@ def conform(df: DataFrame, contract: specs.TableContract) -> DataFrame:
     return df.select(*[cast.alias(name) for name, cast in casts.items()])
 
 
+def conform_checked(df: DataFrame, contract: specs.TableContract) -> DataFrame:
+    """``conform`` plus the NOT NULL and label-domain checks, all in one aggregation pass.
+
+    Raises ``ContractViolation`` naming every failing column; returns the rows
+    cast to the declared types otherwise.
+    """
+    casts = {f.name: F.col(f.name).try_cast(f.dataType) for f in contract.schema.fields}
+    aggs = [F.count_if(F.col(name).isNotNull() & cast.isNull()).alias(f"lost {name}") for name, cast in casts.items()]
+    aggs += [F.count_if(casts[c].isNull()).alias(f"null {c}") for c in contract.required]
+    aggs += [F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*labels)).alias(f"outside domain {c}")
+             for c, labels in contract.domains]
+    counts = df.agg(*aggs).first().asDict()
+    bad = {k: v for k, v in counts.items() if v}
+    if bad:
+        raise ContractViolation(f"{contract.name}: {bad}")
+    return df.select(*[cast.alias(name) for name, cast in casts.items()])
+
+
 def check_contract(df: DataFrame, contract: specs.TableContract) -> None:
     """Raise if required columns hold NULLs or label columns hold values outside their domain."""
     if contract.required:
@@ -140,6 +158,18 @@ def upsert_product_summary(fresh: DataFrame, published: DataFrame, run_time: dt.
     return fresh_rows.select(*columns, "published_at").unionByName(kept.select(*columns, "published_at"))
 
 
+def upsert_serving_table(spark: SparkSession, path: str, fresh: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Merge a fresh product summary into the serving table at ``path`` and replace its rows.
+
+    The merged rows are materialised in the checkpoint folder before the table
+    is overwritten, so the overwrite never reads what it replaces.  Rerunning
+    with the same input leaves the same rows.
+    """
+    merged = upsert_product_summary(fresh, spark.read.parquet(path), run_time)
+    replace_rows(merged, path)
+    return spark.read.parquet(path)
+
+
 def published_vs_fresh(fresh: DataFrame, published: DataFrame) -> DataFrame:
     """Products added (only fresh), removed (only published) or changed (no latest published row matches).
 

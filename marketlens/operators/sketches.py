@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import with_distinct_silver, with_silver
+from marketlens.operators.ordered import with_running_total
 
 QUARTILES = (("q1", "0.25"), ("median", "0.5"), ("q3", "0.75"))
 
@@ -35,16 +36,12 @@ def exact_price_quantiles(silver: DataFrame, group: str = "discount_bucket") ->
     """Exact quartiles of discounted price per group, linear between closest ranks, as DOUBLE.
 
     Works on distinct (group, price) counts rather than rows: cumulative counts
-    locate the two ranks each quartile needs, and the interpolation is exact
-    decimal arithmetic.
+    (range-partitioned, so a large group is spread over many tasks) locate the
+    two ranks each quartile needs, and the interpolation is exact decimal
+    arithmetic.
     """
     counts = silver.groupBy(group, "discounted_price").agg(F.count(F.lit(1)).alias("_n"))
-    by_price = Window.partitionBy(group).orderBy("discounted_price")
-    whole = Window.partitionBy(group)
-    cumulated = counts.withColumns({
-        "_upto": F.sum("_n").over(by_price.rowsBetween(Window.unboundedPreceding, 0)),
-        "_total": F.sum("_n").over(whole),
-    })
+    cumulated = with_running_total(counts, group, [F.col("discounted_price")], "_n")
     def holds(rank: F.Column) -> F.Column:
         return (F.col("_upto") - F.col("_n") < rank) & (rank <= F.col("_upto"))
 

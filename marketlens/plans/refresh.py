@@ -60,8 +60,7 @@ def publish_gold(silver: DataFrame, gold_root: str, serving_root: str | None = N
     conformed = {}
     for name, report in written.items():
         contract = specs.SERVING_CONTRACTS[name]
-        conformed[name] = serving.conform(report, contract)
-        serving.check_contract(conformed[name], contract)
+        conformed[name] = serving.conform_checked(report, contract)
     for name, rows in conformed.items():
         if jdbc is not None:
             connection = {k: v for k, v in jdbc.items() if k != "url"}

@@ -33,3 +33,22 @@ def test_hot_key_spreads_over_partitions(spark):
     ranged = df.repartitionByRange(8, "key", "t")
     sizes = [len(p) for p in ranged.rdd.glom().collect()]
     assert max(sizes) < 2010 / 2
+
+
+def test_running_total_with_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from marketlens.operators.ordered import with_running_total
+    rows = [("hot", i, i % 5 + 1) for i in range(700)] + [(f"g{k}", j, 2) for k in range(30) for j in range(k % 3 + 1)]
+    df = spark.createDataFrame(rows, "g STRING, x INT, w INT")
+    got = {(r["g"], r["x"]): (r["_upto"], r["_total"])
+           for r in with_running_total(df, "g", [F.col("x").desc()], "w", partitions=9).collect()}
+    want = {}
+    pdf = pd.DataFrame(rows, columns=["g", "x", "w"]).sort_values(["g", "x"], ascending=[True, False])
+    for _, group in pdf.groupby("g"):
+        total = int(group.w.sum())
+        running = 0
+        for r in group.itertuples():
+            running += r.w
+            want[(r.g, r.x)] = (running, total)
+    assert got == want

@@ -46,5 +46,7 @@ def test_late_audit_reads_only_needed_columns(spark, tables):
 
 
 def test_ordered_window_never_partitions_by_product_alone(spark, tables):
+    import re
     text = plan(E.price_change_events(spark, f"{tables}/sf0.01"))
-    assert "rangepartitioning(product_id" in text
+    assert "hashpartitioning(_part" in text
+    assert not re.search(r"hashpartitioning\(product_id#\d+, \d+\)", text)

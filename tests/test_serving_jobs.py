@@ -115,3 +115,24 @@ def test_incremental_refresh_resumes_without_doubling(spark, tables, scratch):
     assert {k: v for k, v in per.items() if v} == want
     assert refresh.incremental_run(raw, deliveries, scratch) == 0
     assert os.path.isdir(f"{scratch}/gold/product_summary")
+
+
+def test_conform_checked_reports_nulls_and_domains(spark):
+    rows = spark.createDataFrame([("Very High Discount", 1.0, 2.0, 3), ("Huge", 1.0, 2.0, None)],
+                                 "discount_bucket STRING, avg_rating DOUBLE, avg_rating_count DOUBLE, "
+                                 "total_products BIGINT")
+    with pytest.raises(serving.ContractViolation) as err:
+        serving.conform_checked(rows, specs.DISCOUNT_EFFECTIVENESS_CONTRACT)
+    assert "null total_products" in str(err.value) and "outside domain discount_bucket" in str(err.value)
+
+
+def test_upsert_serving_table_in_place(spark, tables, scratch):
+    folder = f"{tables}/odd"
+    path = f"{scratch}/product_summary"
+    E.published_products(spark, folder).write.parquet(path)
+    fresh = reports.product_summary(E.silver(spark, folder))
+    when = dt.datetime(2025, 1, 1)
+    first = sorted(map(tuple, serving.upsert_serving_table(spark, path, fresh, when).collect()), key=str)
+    second = sorted(map(tuple, serving.upsert_serving_table(spark, path, fresh, when).collect()), key=str)
+    assert first == second
+    assert len(first) == len({r[0] for r in first})
