@@ -465,3 +465,8 @@ def rating_bucket_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_title_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.product_title_clusters(silver(spark, folder))
+
+
+def rating_bucket_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the rating-band classifier next to always guessing the most common band."""
+    return models.classifier_accuracy(models.rating_bucket_classifier(silver(spark, folder)))

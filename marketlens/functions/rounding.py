@@ -13,22 +13,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def rounded_mean(column: str, scale: int, places: int) -> Column:
-    """Mean of a decimal or integer column of ``scale`` fractional digits, half up to ``places``, as DOUBLE."""
-    value = f"CAST(`{column}` AS DECIMAL(28,{scale}))"
-    unit = 10 ** scale
-    step = 10 ** places
-    return F.expr(
-        f"CASE WHEN count({value}) = 0 THEN CAST(NULL AS DOUBLE) ELSE "
-        f"signum(sum({value})) * "
-        f"((CAST(abs(sum({value})) * {unit} AS DECIMAL(38,0)) * {2 * step} + count({value}) * {unit}) "
-        f"div (count({value}) * {2 * unit})) / {step} END"
-    )
+def _half_up_mean(total: Column, n: Column, scale: int, places: int) -> Column:
+    """``total / n`` half up to ``places`` as DOUBLE, for a ``total`` with ``scale`` fractional digits."""
+    unit, step = 10 ** scale, 10 ** places
+    scaled = (F.abs(total) * F.lit(unit)).cast("decimal(38,0)")
+    whole = F.call_function("div", (scaled * F.lit(2 * step) + n * F.lit(unit)).cast("decimal(38,0)"),
+                            (n * F.lit(2 * unit)).cast("decimal(38,0)"))
+    return F.when(n > 0, F.signum(total) * whole / F.lit(step)).cast("double")
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    """Half-up rounding of an exact decimal expression (Spark's ``round`` is half up on decimals)."""
-    return F.round(c, places)
+def rounded_mean(column: str, scale: int, places: int) -> Column:
+    """Mean of a decimal or integer column of ``scale`` fractional digits, half up to ``places``, as DOUBLE."""
+    value = F.col(f"`{column}`").cast(f"decimal(28,{scale})")
+    return _half_up_mean(F.sum(value), F.count(value), scale, places)
 
 
 def half_up_quotient(numerator: Column, denominator: Column, places: int) -> Column:
@@ -60,9 +57,4 @@ def mean_parts(column: str, scale: int, alias: str) -> list[Column]:
 
 def mean_from_parts(alias: str, scale: int, places: int) -> Column:
     """``rounded_mean`` finished from the columns ``mean_parts`` produced."""
-    total, n = F.col(f"`{alias}__sum`"), F.col(f"`{alias}__n`")
-    unit, step = 10 ** scale, 10 ** places
-    scaled = (F.abs(total) * F.lit(unit)).cast("decimal(38,0)")
-    whole = F.call_function("div", (scaled * F.lit(2 * step) + n * F.lit(unit)).cast("decimal(38,0)"),
-                            (n * F.lit(2 * unit)).cast("decimal(38,0)"))
-    return F.when(n > 0, F.signum(total) * whole / F.lit(step)).cast("double")
+    return _half_up_mean(F.col(f"`{alias}__sum`"), F.col(f"`{alias}__n`"), scale, places)

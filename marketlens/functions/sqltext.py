@@ -13,8 +13,3 @@ def duck_rounded_mean(column: str, scale: int, places: int) -> str:
     return (f"(CASE WHEN count({column}) = 0 THEN NULL ELSE "
             f"sign({total}) * CAST((2 * abs({total}) * {step} + {n} * {unit}) // (2 * {n} * {unit}) AS DOUBLE)"
             f" / {step} END)")
-
-
-def duck_round_half_up(expr: str, places: int) -> str:
-    """DuckDB's ``round`` on a decimal rounds half away from zero, as Spark does."""
-    return f"round({expr}, {places})"

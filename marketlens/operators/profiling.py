@@ -32,7 +32,7 @@ def _quoted(c: str) -> str:
     return f"`{c}`"
 
 
-def _unpivot(wide: DataFrame, columns: Sequence[str], value_names: Sequence[str],
+def unpivot_wide(wide: DataFrame, columns: Sequence[str], value_names: Sequence[str],
              label: str = "column_name") -> DataFrame:
     """Turn one wide row of ``<value>__<column>`` fields into one row per column."""
     structs = [
@@ -45,13 +45,13 @@ def _unpivot(wide: DataFrame, columns: Sequence[str], value_names: Sequence[str]
 def non_null_counts(df: DataFrame) -> DataFrame:
     """Per column, the number of non-NULL values (empty strings count as values)."""
     wide = df.agg(*[F.count(F.col(_quoted(c))).alias(f"non_null_count__{c}") for c in df.columns])
-    return _unpivot(wide, df.columns, ["non_null_count"])
+    return unpivot_wide(wide, df.columns, ["non_null_count"])
 
 
 def null_counts(df: DataFrame) -> DataFrame:
     """Per column, the number of NULLs; an empty table counts 0."""
     wide = df.agg(*[F.count_if(F.col(_quoted(c)).isNull()).alias(f"null_count__{c}") for c in df.columns])
-    return _unpivot(wide, df.columns, ["null_count"])
+    return unpivot_wide(wide, df.columns, ["null_count"])
 
 
 def staged_null_counts(df: DataFrame, stages: Mapping[str, tuple[Mapping[str, F.Column], F.Column | None]]
@@ -100,7 +100,7 @@ def numeric_profile(df: DataFrame, places: int = 3) -> DataFrame:
         aggs.append(F.count(c).alias(f"value_count__{f.name}"))
         aggs.append(F.round(F.sum(exact), places).cast(f"decimal(38,{places})").alias(f"value_sum__{f.name}"))
     wide = df.agg(*aggs)
-    return _unpivot(wide, [f.name for f in fields], ["value_count", "value_sum"])
+    return unpivot_wide(wide, [f.name for f in fields], ["value_count", "value_sum"])
 
 
 def null_validation(df: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def drop_reason_counts(parsed: DataFrame) -> DataFrame:
     aggs.append(F.count_if(F.col("_nulls") > 0).alias("rows_null__*"))
     aggs.append(F.lit(None).cast("bigint").alias("rows_only__*"))
     wide = tagged.agg(*aggs)
-    per_column = _unpivot(wide, cols + ["*"], ["rows_null", "rows_only"])
+    per_column = unpivot_wide(wide, cols + ["*"], ["rows_null", "rows_only"])
     return per_column.where((F.col("rows_null") > 0) | (F.col("column_name") == "*"))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.profiling import _unpivot
+from marketlens.operators.profiling import unpivot_wide
 
 
 def overwrite(df: DataFrame, path: str) -> None:
@@ -33,7 +33,7 @@ def round_trip_profile(written: DataFrame) -> DataFrame:
     wide = written.agg(*aggs)
     for c in cols:
         wide = wide.withColumn(f"row_count__{c}", F.col("_rows"))
-    profile = _unpivot(wide, cols, ["row_count", "null_count"])
+    profile = unpivot_wide(wide, cols, ["row_count", "null_count"])
     types = written.sparkSession.createDataFrame(
         [(f.name, f.dataType.simpleString()) for f in written.schema.fields], "column_name STRING, data_type STRING")
     return types.join(profile, "column_name").select("column_name", "data_type", "row_count", "null_count")
