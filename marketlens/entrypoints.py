@@ -188,8 +188,9 @@ def drop_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per layer of a refresh: silver is built once (written), and every gold count reads it back."""
     raw = listing_rows(spark, folder)
-    clean = cleaning.silver_listings(raw)
+    clean = refresh.build_silver(raw, scratch_path(spark, "silver"))
     return profiling.layer_row_counts({
         "raw": raw,
         "silver": clean,
@@ -310,12 +311,7 @@ def csv_scan_permissive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    records = csv_records(spark, folder)
-    heads = csv.headers(records)
-    expected = F.array(*[F.lit(c) for c in specs.LISTING_COLUMNS])
-    matching = heads.where(F.col("header") == expected).select("delivery_id")
-    rows = csv.parse_records(records.join(matching, "delivery_id", "left_semi"), specs.LISTING_COLUMNS)
-    return csv.infer_column_types(rows, specs.LISTING_COLUMNS)
+    return csv.infer_types_of_matching_files(csv_records(spark, folder), specs.LISTING_COLUMNS)
 
 
 def csv_header_drift(spark: SparkSession, folder: str) -> DataFrame:

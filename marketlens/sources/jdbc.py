@@ -62,3 +62,22 @@ def append_twice_then_overwrite(df: DataFrame, url: str, table: str, **connectio
         steps.append((step, mode, read_table(spark, url, table, **{k: v for k, v in connection.items()
                                                                       if k in ("user", "password", "driver")}).count()))
     return steps
+
+
+def ensure_table(spark: SparkSession, url: str, contract, **connection) -> None:
+    """Create the serving table from its contract if absent; an existing table and its rows are kept.
+
+    Spark's ``ignore`` mode writes (here: creates an empty table) only when the
+    table does not exist.  ``createTableColumnTypes`` would narrow strings to
+    VARCHAR, so the database's default string type is kept.
+    """
+    empty = spark.createDataFrame([], contract.schema)
+    writer = empty.write.format("jdbc").option("url", url).option("dbtable", contract.name)
+    for key, value in connection.items():
+        if value is not None:
+            writer = writer.option(key, value)
+    try:
+        writer.mode("ignore").save()
+    except Exception as err:
+        log.error("creating serving table %s failed: %s", contract.name, err)
+        raise SinkError(f"creating serving table {contract.name} failed") from err
