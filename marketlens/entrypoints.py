@@ -306,8 +306,11 @@ def csv_scan_multiline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_scan_permissive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record with padded or cut values; malformed ones flagged and also written to a quarantine folder."""
     records = csv_records(spark, folder)
-    return csv.parse_records(records, _bronze_columns(records), corrupt_column="corrupt_record")
+    rows = csv.parse_records(records, _bronze_columns(records), corrupt_column="corrupt_record")
+    bronze.write_quarantine(rows, scratch_path(spark, "quarantine"))
+    return rows
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
