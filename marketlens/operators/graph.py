@@ -24,7 +24,9 @@ def connected_products(products: DataFrame, edges: DataFrame, max_rounds: int =
 
     Min-label propagation across the bipartite graph: a user takes the smallest
     label of its products, a product the smallest label among itself and its
-    users.  It stops when no label changes.
+    users.  Each round then jumps pointers (a product takes its label's label),
+    so long chains of reviewers converge in about log(diameter) rounds instead
+    of diameter rounds.  It stops when no label changes.
     """
     checkpoint_root(products.sparkSession)
     edges = edges.select("user_id", "product_id").persist()
@@ -33,9 +35,13 @@ def connected_products(products: DataFrame, edges: DataFrame, max_rounds: int =
     for _ in range(max_rounds):
         user_min = (edges.join(labels, "product_id").groupBy("user_id").agg(F.min("label").alias("user_label")))
         offered = (edges.join(user_min, "user_id").groupBy("product_id").agg(F.min("user_label").alias("offer")))
-        updated = (labels.join(offered, "product_id", "left")
-                   .select("product_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved")))
+        hooked = (labels.join(offered, "product_id", "left")
+                  .select("product_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                          (F.col("offer") < F.col("label")).alias("_moved")))
+        parents = hooked.select(F.col("product_id").alias("label"), F.col("label").alias("_grand"))
+        updated = (hooked.join(parents, "label", "left")
+                   .select("product_id", F.least("label", F.coalesce("_grand", "label")).alias("label"),
+                           (F.col("_moved") | (F.col("_grand") < F.col("label"))).alias("_moved")))
         updated = updated.checkpoint()
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")

@@ -112,3 +112,15 @@ def test_title_clusters_group_identical_texts(spark):
     odd = {got[f"P{i:03d}"] for i in range(1, 30, 2)}
     even = {got[f"P{i:03d}"] for i in range(0, 30, 2)}
     assert len(odd) == 1 and len(even) == 1 and odd != even
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up reviewer links: products p00..p59 chained by shared users, in shuffled id order, plus a pair.
+    order = [f"p{(i * 37) % 60:02d}" for i in range(60)]
+    pairs = [(f"u{i}", order[i]) for i in range(59)] + [(f"u{i}", order[i + 1]) for i in range(59)]
+    pairs += [("solo", "q1"), ("solo", "q2")]
+    edges = spark.createDataFrame(pairs, "user_id STRING, product_id STRING")
+    products = spark.createDataFrame([(p,) for p in order + ["q1", "q2", "q3"]], "product_id STRING")
+    got = {r["product_id"]: (r["component"], r["size"])
+           for r in graph.connected_products(products, edges).collect()}
+    assert got == union_find_components(order + ["q1", "q2", "q3"], pairs)
