@@ -12,9 +12,11 @@ folder, so a restart resumes after the last committed batch:
 * daily capture counts use an event-time watermark, emit each day once when the
   watermark passes its end, and can drain still-open days from the state store
   when a bounded run ends;
-* current-state tables (latest snapshot, top products) merge each batch into a
-  new version of the table, keyed by batch id, so a replayed batch rewrites the
-  same version instead of applying twice.
+* the latest-snapshot table is hash-bucketed by product, and each batch rewrites
+  only the buckets it touches with an idempotent merge, so a replayed batch
+  gives the same table;
+* the top-products report (bounded by ties of the top five per category) is
+  merged into a new version per batch id, so a replay rewrites the same version.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens import specs
 from marketlens.functions.rounding import mean_from_parts, mean_parts
 from marketlens.operators import cleaning, history, reports
-from marketlens.session import path_exists
+from marketlens.session import checkpoint_root, path_exists
 
 RAW_COLUMNS = specs.LISTING_COLUMNS + specs.LANDING_COLUMNS
 
@@ -196,11 +198,55 @@ def merge_into_versions(root: str, merge: Callable[[DataFrame], DataFrame]) -> C
     return apply
 
 
-def start_latest_snapshot(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-                          interval: str = "1 minute") -> StreamingQuery:
-    """Upsert each product's latest silver snapshot; older or late snapshots never overwrite newer ones."""
+BUCKET = "bucket"
+
+
+def merge_into_buckets(root: str, key: str, merge: Callable[[DataFrame], DataFrame],
+                       buckets: int) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function keeping a current-state table of hash buckets of ``key`` below ``root``.
+
+    Each batch is merged with the stored rows of only the buckets it touches,
+    and those bucket partitions are replaced (dynamic partition overwrite).
+    ``merge`` must be idempotent (merging rows already merged changes
+    nothing), so a batch replayed after a stop at any point gives the same table.
+    """
+    def bucket_of(df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        checkpoint_root(spark)
+        changed = bucket_of(merge(batch)).persist()
+        try:
+            touched = [r[BUCKET] for r in changed.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            rows = changed
+            if path_exists(spark, root):
+                stored = spark.read.parquet(root).where(F.col(BUCKET).isin(touched))
+                rows = bucket_of(merge(stored.drop(BUCKET).unionByName(changed.drop(BUCKET)))).checkpoint()
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET).parquet(root))
+        finally:
+            changed.unpersist()
+
+    return apply
+
+
+def read_bucketed(spark: SparkSession, root: str) -> DataFrame:
+    """The current-state table kept by ``merge_into_buckets``, without its bucket column."""
+    return spark.read.parquet(root).drop(BUCKET)
+
+
+def start_latest_snapshot(stream: DataFrame, root: str, checkpoint: str, buckets: int = 64,
+                          available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Upsert each product's latest silver snapshot; older or late snapshots never overwrite newer ones.
+
+    The table is split into ``buckets`` hash buckets of product_id, and a batch
+    rewrites only the buckets of the products it carries.
+    """
     silver = cleaning.silver_listings(stream)
-    apply = merge_into_versions(root, history.latest_snapshot)
+    apply = merge_into_buckets(root, "product_id", history.latest_snapshot, buckets)
     return _writer(silver, checkpoint, available_now, interval).foreachBatch(apply).start()
 
 

@@ -68,7 +68,7 @@ def test_running_reports(spark, source, scratch, name):
 
 def test_latest_snapshot_and_top_products(spark, source, scratch):
     run_in_two_waves(spark, source, f"{scratch}/a", lambda s, ck: S.start_latest_snapshot(s, f"{scratch}/latest", ck))
-    assert same_rows(S.current_version(spark, f"{scratch}/latest"),
+    assert same_rows(S.read_bucketed(spark, f"{scratch}/latest"),
                      history.latest_snapshot(cleaning.silver_listings(source[0])))
     run_in_two_waves(spark, source, f"{scratch}/b", lambda s, ck: S.start_top_products(s, f"{scratch}/top", ck))
     assert same_rows(S.current_version(spark, f"{scratch}/top"),
