@@ -28,6 +28,7 @@ from marketlens.tables import read_table
 
 
 def listing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed listing rows as delivered (all text, plus delivery and capture stamps)."""
     return read_table(spark, folder, "listing_rows")
 
 
@@ -51,6 +52,7 @@ REVIEW_COLUMNS = ("product_id", "delivery_id", "line_no", "captured_at", "user_i
 # ---- parsing and banding, one row per landed record ------------------------------------
 
 def parse_numeric_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices, percentage and rating count parsed from text, one row per landed record."""
     raw = listing_rows(spark, folder)
     return cleaning.landed_measures(raw, {
         "discounted_price": parse_decimal_text("discounted_price", specs.PRICE_TYPE),
@@ -61,54 +63,64 @@ def parse_numeric_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lenient_cast(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating cast from trimmed text (NULL unless it is a number), one row per landed record."""
     raw = listing_rows(spark, folder)
     return cleaning.landed_measures(raw, {"rating": lenient_decimal("rating", specs.RATING_TYPE)})
 
 
 def price_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """List price minus selling price per landed record; negative when sold above list."""
     raw = listing_rows(spark, folder)
     return cleaning.landed_measures(raw, {"price_difference": cleaning.price_difference(
         parse_decimal_text("actual_price"), parse_decimal_text("discounted_price"))})
 
 
 def rating_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating band label per landed record."""
     raw = listing_rows(spark, folder)
     return cleaning.landed_measures(raw, {"rating_bucket": band_label(lenient_decimal("rating"), specs.RATING_BANDS)})
 
 
 def rating_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating-count band label per landed record."""
     raw = listing_rows(spark, folder)
     return cleaning.landed_measures(raw, {"rating_strength": band_label(parse_int_text("rating_count"),
                                                                         specs.STRENGTH_BANDS)})
 
 
 def discount_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Discount band label per landed record."""
     raw = listing_rows(spark, folder)
     return cleaning.landed_measures(raw, {"discount_bucket": band_label(parse_int_text("discount_percentage"),
                                                                         specs.DISCOUNT_BANDS)})
 
 
 def rating_strength_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating-count band score (1-4) per landed record."""
     raw = listing_rows(spark, folder)
     return cleaning.landed_measures(raw, {"rating_strength_score": band_score(parse_int_text("rating_count"),
                                                                               specs.STRENGTH_BANDS)})
 
 
 def rating_bucket_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating band score (1-4) per landed record."""
     raw = listing_rows(spark, folder)
     return cleaning.landed_measures(raw, {"rating_bucket_score": band_score(lenient_decimal("rating"),
                                                                             specs.RATING_BANDS)})
 
 
 def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing rows with product_name renamed product_title in place."""
     return cleaning.rename_columns(listing_rows(spark, folder))
 
 
 def drop_incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed listing rows without a NULL in any column; repeats kept."""
     return cleaning.drop_incomplete_rows(cleaning.parse_measures(listing_rows(spark, folder)))
 
 
 def bronze_replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One copy of each landed record, removing rows a replayed delivery landed twice."""
     return cleaning.distinct_landed(listing_rows(spark, folder))
 
 
@@ -120,32 +132,39 @@ def silver_listings(spark: SparkSession, folder: str) -> DataFrame:
 # ---- gold reports -----------------------------------------------------------------------
 
 def product_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per product: mean rating, peak rating count, lowest price, cheapest row's attributes."""
     return reports.product_summary(silver(spark, folder))
 
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per exact category string: rows and rounded means."""
     return reports.category_summary(silver(spark, folder))
 
 
 def discount_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """How ratings and rating volume vary with the depth of discount."""
     return reports.discount_effectiveness(silver(spark, folder))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, the rows ranked in the top five by rating count and scores, ties kept."""
     return reports.top_products(silver(spark, folder))
 
 
 def category_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every silver row with its dense rank inside its category."""
     return reports.category_dense_rank(silver(spark, folder))
 
 
 # ---- profiling --------------------------------------------------------------------------
 
 def non_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-NULL values per column of the raw listing rows."""
     return profiling.non_null_counts(listing_rows(spark, folder))
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs per column on raw, parsed and complete rows, in one pass."""
     raw = listing_rows(spark, folder)
     parsed = cleaning.parsed_measures(raw)
     parsed_cols = {c: parsed.get(c, F.col(c)) for c in raw.columns}
@@ -160,30 +179,37 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric columns of silver with their types and positions."""
     return profiling.numeric_columns(silver(spark, folder))
 
 
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and exact sum of every numeric silver column."""
     return profiling.numeric_profile(silver(spark, folder))
 
 
 def null_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per parsed column, its NULL count and a pass/fail verdict."""
     return profiling.null_validation(cleaning.parse_measures(listing_rows(spark, folder)))
 
 
 def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """For eight candidate keys of silver, how many key values repeat."""
     return profiling.duplicate_key_audit(silver(spark, folder))
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows repeated in every listing column, with their multiplicity."""
     return profiling.duplicate_rows(silver(spark, folder))
 
 
 def format_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw discounted prices that are not a rupee amount, repeats kept."""
     return profiling.format_violations(listing_rows(spark, folder))
 
 
 def drop_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Why rows are dropped on the way to silver: NULLs per column and alone."""
     return profiling.drop_reason_counts(cleaning.parse_measures(listing_rows(spark, folder)))
 
 
@@ -204,103 +230,127 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---- per-product history ----------------------------------------------------------------
 
 def latest_listing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's latest silver snapshot."""
     return history.latest_snapshot(silver(spark, folder))
 
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's first, last, lowest and highest price and distinct prices."""
     return history.price_history(silver(spark, folder))
 
 
 def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a product's price between consecutive snapshots."""
     return history.price_change_events(silver(spark, folder))
 
 
 def rating_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Each snapshot's rating with the mean of its last three snapshots."""
     return history.rating_moving_average(silver(spark, folder))
 
 
 def rating_count_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's rating-count growth per day between first and last snapshot."""
     return history.rating_count_velocity(silver(spark, folder))
 
 
 # ---- roll-ups, audits and distribution summaries ---------------------------------------
 
 def category_level_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, products and mean rating at every prefix level of the category path."""
     return rollups.category_level_rollup(silver(spark, folder))
 
 
 def discount_band_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per top-level category and discount band, one column per band."""
     return rollups.discount_band_pivot(silver(spark, folder))
 
 
 def rating_discount_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and mean rating count per rating band x discount band, with subtotals."""
     return rollups.rating_discount_cube(silver(spark, folder))
 
 
 def monthly_discount_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """The discount-effectiveness report per capture month."""
     return rollups.monthly_discount_effectiveness(silver(spark, folder))
 
 
 def discount_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings whose stated discount disagrees with their two prices."""
     return audits.discount_consistency_check(silver(spark, folder))
 
 
 def price_above_list_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, listings selling above their list price."""
     return audits.price_above_list_audit(silver(spark, folder))
 
 
 def product_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products filed under more than one category string."""
     return audits.product_category_conflicts(silver(spark, folder))
 
 
 def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles shared by several product ids after case, space and width normalisation."""
     return audits.near_duplicate_titles(silver(spark, folder))
 
 
 def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The products with the most silver rows (ties at the boundary kept)."""
     return audits.heavy_hitter_products(silver(spark, folder))
 
 
 def late_row_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery, how many rows were captured more than a day before landing."""
     return audits.late_row_audit(listing_rows(spark, folder))
 
 
 def approx_distinct_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct products per category (HyperLogLog++)."""
     return sketches.approx_distinct_products(silver(spark, folder))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile price per category."""
     return sketches.approx_price_quantiles(silver(spark, folder))
 
 
 def exact_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact price quartiles per discount band."""
     return sketches.exact_price_quantiles(silver(spark, folder))
 
 
 def top_discounted_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most deeply discounted listing records."""
     return sketches.top_discounted_listings(silver(spark, folder))
 
 
 def stratified_listing_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible 1% sample of silver, the same fraction in every category."""
     return sketches.stratified_sample(silver(spark, folder))
 
 
 # ---- delivered files and bronze ---------------------------------------------------------
 
 def csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered CSV files, one row per CSV record."""
     return read_table(spark, folder, "raw_csv_records")
 
 
 def deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of delivered folders."""
     return read_table(spark, folder, "deliveries")
 
 
 def _bronze_columns(records: DataFrame) -> list[str]:
+    """The bronze columns followed by any other header names the files carry."""
     names = csv.header_names(records)
     return list(bronze.BRONZE_COLUMNS) + [n for n in names if n not in bronze.BRONZE_COLUMNS]
 
 
 def csv_scan_multiline(spark: SparkSession, folder: str) -> DataFrame:
+    """All-string rows of every delivered CSV record, fields matched by each file's header."""
     records = csv_records(spark, folder)
     return csv.parse_records(records, _bronze_columns(records))
 
@@ -314,14 +364,17 @@ def csv_scan_permissive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Column types inferred over the delivered files that carry exactly the expected header."""
     return csv.infer_types_of_matching_files(csv_records(spark, folder), specs.LISTING_COLUMNS)
 
 
 def csv_header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file, columns missing, extra or moved against the expected header."""
     return csv.header_drift(csv_records(spark, folder), specs.LISTING_COLUMNS)
 
 
 def delivery_guard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery, whether its folder holds exactly one file, why not, and the file suffix."""
     return bronze.delivery_guard(deliveries(spark, folder))
 
 
@@ -333,6 +386,7 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_union_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows from CSV deliveries and landed listings stacked by column name."""
     records = csv_records(spark, folder)
     from_csv = csv.parse_records(records, _bronze_columns(records))
     landed = listing_rows(spark, folder).select(*specs.LISTING_COLUMNS, "delivery_id",
@@ -344,15 +398,18 @@ def bronze_union_by_name(spark: SparkSession, folder: str) -> DataFrame:
 # ---- reviewers and review text ----------------------------------------------------------
 
 def reviewer_explode(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per review position of each listing record's reviewer lists."""
     return reviewers.reviewer_explode(distinct_silver(spark, folder, REVIEW_COLUMNS))
 
 
 def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer, distinct products and reviews and first capture time."""
     exploded = reviewers.reviewer_explode(distinct_silver(spark, folder, REVIEW_COLUMNS), carry=("captured_at",))
     return reviewers.reviewer_activity(exploded)
 
 
 def review_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of review titles, with the products using each word."""
     columns = ("product_id", "delivery_id", "line_no", "review_title")
     return reviewers.review_term_frequency(distinct_silver(spark, folder, columns))
 
@@ -360,23 +417,28 @@ def review_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
 # ---- serving tables -----------------------------------------------------------------------
 
 def published_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving copy of the product summary, as found."""
     return read_table(spark, folder, "published_products")
 
 
 def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Label values outside their allowed values in the serving product table."""
     return serving.domain_violations(published_products(spark, folder), specs.PRODUCT_SUMMARY_CONTRACT.domains)
 
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL ranks in the serving top-products table."""
     return serving.not_null_violations(read_table(spark, folder, "published_top_products"),
                                        specs.TOP_PRODUCTS_CONTRACT.required)
 
 
 def conform_to_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """The category summary cast to its serving types, refusing values that do not fit."""
     return serving.conform(reports.category_summary(silver(spark, folder)), specs.CATEGORY_SUMMARY_CONTRACT)
 
 
 def serving_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct serving product rows with how often each was written."""
     return serving.serving_dedup(published_products(spark, folder))
 
 
@@ -384,11 +446,13 @@ UPSERT_RUN_TIME = dt.datetime(2025, 1, 1)
 
 
 def product_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving product table after merging a fresh product summary into it."""
     fresh = reports.product_summary(silver(spark, folder))
     return serving.upsert_product_summary(fresh, published_products(spark, folder), UPSERT_RUN_TIME)
 
 
 def published_vs_fresh_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Products added, removed or changed between the serving table and a fresh summary."""
     fresh = reports.product_summary(silver(spark, folder))
     return serving.published_vs_fresh(fresh, published_products(spark, folder))
 
@@ -425,17 +489,20 @@ def silver_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish the four reports to Parquet and serving tables; rows per sink."""
     root = scratch_path(spark, "gold-publish")
     clean = refresh.build_silver(listing_rows(spark, folder), f"{root}/silver")
     return refresh.publish_gold(clean, f"{root}/gold", f"{root}/serving")
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Ensure tables, land CSV deliveries, build silver, publish gold; rows per layer and sink."""
     root = scratch_path(spark, "full-refresh")
     return refresh.full_refresh(csv_records(spark, folder), deliveries(spark, folder), root)
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh silver and gold delivery by delivery; rows each committed delivery added."""
     root = scratch_path(spark, "incremental-refresh")
     return refresh.incremental_refresh(listing_rows(spark, folder), deliveries(spark, folder), root,
                                        max_deliveries_per_run=8)
@@ -444,25 +511,30 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # ---- graphs and models -----------------------------------------------------------------------
 
 def product_reviewer_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Products grouped into components linked by shared reviewers."""
     records = distinct_silver(spark, folder, REVIEW_COLUMNS)
     edges = graph.reviewer_edges(reviewers.reviewer_explode(records))
     return graph.connected_products(records.select("product_id"), edges)
 
 
 def reviewer_product_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-walk rank of reviewers and products over their graph."""
     edges = graph.reviewer_edges(reviewers.reviewer_explode(distinct_silver(spark, folder, REVIEW_COLUMNS)))
     return graph.random_walk_rank(edges)
 
 
 def rating_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares fit of rating on discount and log rating count, with R squared."""
     return models.rating_regression(silver(spark, folder))
 
 
 def rating_bucket_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out listings with their true and predicted rating band."""
     return models.rating_bucket_classifier(silver(spark, folder))
 
 
 def product_title_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Products clustered by the words of their title and description."""
     return models.product_title_clusters(silver(spark, folder))
 
 

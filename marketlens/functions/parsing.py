@@ -45,6 +45,15 @@ def parse_int_text(c: str | Column, data_type: str = "int") -> Column:
     return _extract(F.regexp_replace(_col(c), r"[^0-9.]", ""), CLEAN_WHOLE).try_cast(data_type)
 
 
+# A literal whose digits are all zeros, whatever its exponent.
+ZERO_LITERAL = r"^[+-]?0+(\.0+)?([eE][+-]?[0-9]+)?$"
+
+
 def lenient_decimal(c: str | Column, data_type: str = "decimal(9,6)") -> Column:
-    """Trimmed text cast to ``data_type`` if it is a decimal literal, else NULL."""
-    return _extract(_col(c), PADDED_DECIMAL).try_cast(data_type)
+    """Trimmed text cast to ``data_type`` if it is a decimal literal, else NULL.
+
+    An all-zero literal is 0 whatever its exponent (Spark's cast reports
+    ``0e40`` as an overflow).
+    """
+    literal = _extract(_col(c), PADDED_DECIMAL)
+    return F.when(literal.rlike(ZERO_LITERAL), F.lit(0).cast(data_type)).otherwise(literal.try_cast(data_type))

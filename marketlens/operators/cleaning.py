@@ -71,8 +71,26 @@ def add_scores(df: DataFrame) -> DataFrame:
     })
 
 
+CONSTRAINT_PROPAGATION = "spark.sql.constraintPropagation.enabled"
+
+
+def limit_constraint_inference(spark) -> None:
+    """Switch off Catalyst's constraint inference for the session.
+
+    The completeness filter is pushed beneath the projection that parses the
+    measures, and for every aliased parse expression the optimizer rewrites its
+    whole set of inferred constraints, roughly doubling it: planning a query on
+    silver then takes seconds and can exhaust a small driver heap.  The rules
+    fed by inferred constraints only add redundant filters here, so results are
+    unchanged.
+    """
+    if spark.conf.get(CONSTRAINT_PROPAGATION, "true") != "false":
+        spark.conf.set(CONSTRAINT_PROPAGATION, "false")
+
+
 def drop_incomplete_rows(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Drop rows with a NULL (or NaN) in any of ``columns`` (default: all); repeats are kept."""
+    limit_constraint_inference(df.sparkSession)
     subset = list(df.columns if columns is None else columns)
     return df.dropna(how="any", subset=subset)
 
@@ -123,8 +141,9 @@ def _duck_int(column: str) -> str:
 
 def _duck_lenient(column: str, data_type: str) -> str:
     trimmed = f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
-    return (f"TRY_CAST(CASE WHEN regexp_full_match({trimmed}, "
-            f"'[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN {trimmed} END AS {data_type})")
+    return (f"CASE WHEN regexp_full_match({trimmed}, '[+-]?0+(\\.0+)?([eE][+-]?[0-9]+)?') THEN CAST(0 AS {data_type}) "
+            f"ELSE TRY_CAST(CASE WHEN regexp_full_match({trimmed}, "
+            f"'[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN {trimmed} END AS {data_type}) END")
 
 
 def _duck_label(column: str, spec: specs.BandSpec) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -41,8 +41,14 @@ def ref_lenient(text):
     t = text.strip(" \t\n\r\f\v")
     if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", t):
         return None
-    value = Decimal(t).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
-    return value if abs(value) < 1000 else None
+    with localcontext() as ctx:
+        ctx.prec = 200
+        ctx.Emax = 10_000
+        value = Decimal(t)
+        if abs(value) >= 1000:
+            return None
+        value = value.quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+    return value + 0 if abs(value) < 1000 else None
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
