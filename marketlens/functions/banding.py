@@ -31,13 +31,3 @@ def band_score(c: str | Column, spec: BandSpec) -> Column:
         score = F.lit(spec.score_of(label))
         expr = F.when(cond, score) if expr is None else expr.when(cond, score)
     return expr.otherwise(F.lit(1))
-
-
-def label_score(c: str | Column, spec: BandSpec) -> Column:
-    """The ordinal of an already computed label column."""
-    column = _col(c)
-    expr = None
-    for label in spec.labels:
-        cond = column == F.lit(label)
-        expr = F.when(cond, spec.score_of(label)) if expr is None else expr.when(cond, spec.score_of(label))
-    return expr

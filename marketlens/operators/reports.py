@@ -14,11 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens import specs
-from marketlens.functions.banding import band_score
 from marketlens.functions.rounding import rounded_mean
 from marketlens.functions.sqltext import duck_rounded_mean
-from marketlens.operators.cleaning import with_silver
+from marketlens.operators.cleaning import add_scores, with_silver
 from marketlens.operators.ordered import with_running_total
 
 ATTRIBUTE_ORDER = ("discounted_price", "actual_price", "discount_percentage", "price_difference",
@@ -73,13 +71,6 @@ def discount_effectiveness(silver: DataFrame) -> DataFrame:
     )
 
 
-def _with_rank_keys(silver: DataFrame) -> DataFrame:
-    return silver.withColumns({
-        "rating_strength_score": band_score("rating_count", specs.STRENGTH_BANDS),
-        "rating_bucket_score": band_score("rating", specs.RATING_BANDS),
-    })
-
-
 def ranked_keys(scored: DataFrame, partition: str = "category",
                 keys: tuple[str, ...] = RANK_KEYS, limit: int | None = None) -> DataFrame:
     """Dense rank of the distinct descending ``keys`` within ``partition``.
@@ -110,7 +101,7 @@ def dense_ranks(scored: DataFrame, partition: str = "category", keys: tuple[str,
 
 def category_dense_rank(silver: DataFrame) -> DataFrame:
     """Every silver row with its dense rank inside its category (rating count, then scores, descending)."""
-    scored = _with_rank_keys(silver)
+    scored = add_scores(silver)
     ranks = dense_ranks(scored)
     joined = scored.join(ranks, on=["category", *RANK_KEYS], how="inner")
     return joined.select("delivery_id", "line_no", "category", "rating_count", "rating_bucket_score", "rank")
@@ -118,7 +109,7 @@ def category_dense_rank(silver: DataFrame) -> DataFrame:
 
 def top_products(silver: DataFrame, k: int = 5) -> DataFrame:
     """Silver rows ranked in the top ``k`` of their category, every tie kept."""
-    scored = _with_rank_keys(silver)
+    scored = add_scores(silver)
     ranks = ranked_keys(scored, limit=k)
     joined = scored.join(ranks, on=["category", *RANK_KEYS], how="inner")
     return joined.select("product_id", "product_title", "category", "rating", "rating_count",

@@ -96,19 +96,6 @@ def conform_checked(df: DataFrame, contract: specs.TableContract) -> DataFrame:
     return df.select(*[cast.alias(name) for name, cast in casts.items()])
 
 
-def check_contract(df: DataFrame, contract: specs.TableContract) -> None:
-    """Raise if required columns hold NULLs or label columns hold values outside their domain."""
-    if contract.required:
-        nulls = {r["column_name"]: r["null_count"] for r in not_null_violations(df, contract.required).collect()}
-        bad = {k: v for k, v in nulls.items() if v}
-        if bad:
-            raise ContractViolation(f"{contract.name}: NULL in required columns {bad}")
-    if contract.domains:
-        sample = domain_violations(df, contract.domains).limit(10).collect()
-        if sample:
-            raise ContractViolation(f"{contract.name}: values outside their domain, e.g. {sample}")
-
-
 def serving_dedup(df: DataFrame) -> DataFrame:
     """One row per distinct full row (NULL equals NULL), with how many copies there were."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
