@@ -9,6 +9,7 @@ on the same input gives the same tables (writes replace, never append).
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,15 +53,17 @@ def publish_gold(silver: DataFrame, gold_root: str, serving_root: str | None = N
     sink with the rows the sink holds afterwards.
     """
     spark = silver.sparkSession
-    written = {}
-    for name, build in REPORT_BUILDERS.items():
+
+    def build_and_check(name: str) -> DataFrame:
         path = f"{gold_root.rstrip('/')}/{name}"
-        parquet.overwrite(build(silver), path)
-        written[name] = spark.read.parquet(path)
-    conformed = {}
-    for name, report in written.items():
-        contract = specs.SERVING_CONTRACTS[name]
-        conformed[name] = serving.conform_checked(report, contract)
+        parquet.overwrite(REPORT_BUILDERS[name](silver), path)
+        return serving.conform_checked(spark.read.parquet(path), specs.SERVING_CONTRACTS[name])
+
+    # The four reports are independent jobs; submitting them together keeps the cluster busy.
+    # Any failure is raised here, before the first serving write.
+    with ThreadPoolExecutor(max_workers=len(REPORT_BUILDERS)) as pool:
+        futures = {name: pool.submit(build_and_check, name) for name in REPORT_BUILDERS}
+        conformed = {name: future.result() for name, future in futures.items()}
     for name, rows in conformed.items():
         if jdbc is not None:
             connection = {k: v for k, v in jdbc.items() if k != "url"}
