@@ -230,3 +230,28 @@ WHERE product_id IN (SELECT product_id FROM published_products)
 
 # DuckDB SQL for published_vs_fresh_diff over views listing_rows and published_products.
 PUBLISHED_VS_FRESH_DIFF_SQL = _published_vs_fresh_sql()
+
+
+def _upsert_sql() -> str:
+    from marketlens.operators.reports import PRODUCT_SUMMARY_SQL
+    rest = ("product_title, category, avg_rating, rating_count, discounted_price, actual_price, discount_percentage, "
+            "price_difference, rating_bucket, rating_strength")
+    order = ", ".join(f"{c.strip()} NULLS LAST" for c in rest.split(","))
+    return f"""
+WITH fresh AS ({PRODUCT_SUMMARY_SQL}),
+latest AS (SELECT * FROM published_products p
+           WHERE published_at = (SELECT max(published_at) FROM published_products q WHERE q.product_id = p.product_id)
+             AND product_id NOT IN (SELECT product_id FROM fresh)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY {order}) AS rn FROM latest)
+SELECT product_id, product_title, category, avg_rating, rating_count, CAST(discounted_price AS FLOAT) AS discounted_price,
+       CAST(actual_price AS FLOAT) AS actual_price, discount_percentage,
+       CAST(price_difference AS FLOAT) AS price_difference, rating_bucket, rating_strength,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS published_at
+FROM fresh
+UNION ALL
+SELECT product_id, {rest}, published_at FROM ranked WHERE rn = 1
+"""
+
+
+# DuckDB SQL for product_summary_upsert (run time 2025-01-01 UTC) over views listing_rows and published_products.
+PRODUCT_SUMMARY_UPSERT_SQL = _upsert_sql()
