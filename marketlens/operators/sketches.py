@@ -61,18 +61,44 @@ def exact_price_quantiles(silver: DataFrame, group: str = "discount_bucket") ->
     return picked.select(*out)
 
 
+def local_top_distinct(df: DataFrame, order: list[tuple[str, bool]], key: list[str], n: int) -> DataFrame:
+    """Each task's first ``n`` distinct rows (by ``key``) in ``order``, as (column, ascending) pairs.
+
+    Every row of the global first ``n`` distinct rows is among the first ``n``
+    distinct rows of each task that holds a copy of it, so the union of these
+    per-task lists (at most n rows per task) contains the exact answer.  Runs as
+    pandas over Arrow batches inside each task, keeping at most n rows between
+    batches; nothing is shuffled.
+    """
+    columns = [c for c, _ in order]
+    ascending = [a for _, a in order]
+
+    def keep_top(batches):
+        import pandas as pd
+        best = None
+        for batch in batches:
+            both = batch if best is None else pd.concat([best, batch], ignore_index=True)
+            best = (both.drop_duplicates(subset=key)
+                    .sort_values(columns, ascending=ascending, kind="mergesort").head(n))
+        if best is not None:
+            yield best
+
+    return df.mapInPandas(keep_top, df.schema)
+
+
 def top_discounted_listings(silver: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most deeply discounted distinct listing records, with their position.
 
-    ``orderBy().limit(n)`` plans as a distributed top-n (each task keeps n rows),
-    so numbering the n survivors in one window is bounded work.
+    Each task first keeps its own top ``n`` distinct records, so only a few
+    rows per task are de-duplicated and sorted globally (``orderBy().limit(n)``
+    then keeps n rows per task as well).
     """
-    order = [F.col("discount_percentage").desc(), F.col("price_difference").desc(),
-             F.col("delivery_id").asc(), F.col("line_no").asc()]
-    records = silver.select("product_id", "delivery_id", "line_no", "discount_percentage",
-                            "price_difference").distinct()
-    top = records.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+    order = [("discount_percentage", False), ("price_difference", False), ("delivery_id", True), ("line_no", True)]
+    sort = [F.col(c).asc() if a else F.col(c).desc() for c, a in order]
+    records = silver.select("product_id", "delivery_id", "line_no", "discount_percentage", "price_difference")
+    candidates = local_top_distinct(records, order, ["delivery_id", "line_no"], n)
+    top = candidates.dropDuplicates(["delivery_id", "line_no"]).orderBy(*sort).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*sort)).cast("int").alias("position"),
                       "product_id", "delivery_id", "line_no", "discount_percentage", "price_difference")
 
 
