@@ -404,7 +404,9 @@ def reviewer_explode(spark: SparkSession, folder: str) -> DataFrame:
 
 def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per reviewer, distinct products and reviews and first capture time."""
-    exploded = reviewers.reviewer_explode(distinct_silver(spark, folder, REVIEW_COLUMNS), carry=("captured_at",))
+    # Distinct counts and the earliest capture do not change with copies of a record, so no de-duplication.
+    records = silver(spark, folder).select(*REVIEW_COLUMNS)
+    exploded = reviewers.reviewer_explode(records, carry=("captured_at",))
     return reviewers.reviewer_activity(exploded)
 
 
@@ -512,14 +514,14 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_reviewer_components(spark: SparkSession, folder: str) -> DataFrame:
     """Products grouped into components linked by shared reviewers."""
-    records = distinct_silver(spark, folder, REVIEW_COLUMNS)
+    records = silver(spark, folder).select(*REVIEW_COLUMNS)
     edges = graph.reviewer_edges(reviewers.reviewer_explode(records))
     return graph.connected_products(records.select("product_id"), edges)
 
 
 def reviewer_product_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Random-walk rank of reviewers and products over their graph."""
-    edges = graph.reviewer_edges(reviewers.reviewer_explode(distinct_silver(spark, folder, REVIEW_COLUMNS)))
+    edges = graph.reviewer_edges(reviewers.reviewer_explode(silver(spark, folder).select(*REVIEW_COLUMNS)))
     return graph.random_walk_rank(edges)
 
 
