@@ -190,3 +190,31 @@ SELECT l.delivery_id, coalesce(s.n, 0) AS silver_rows, l.landed_at
 FROM (SELECT delivery_id, max(landed_at) AS landed_at FROM listing_rows GROUP BY delivery_id) l
 LEFT JOIN (SELECT delivery_id, count(*) AS n FROM silver GROUP BY delivery_id) s USING (delivery_id)
 """)
+
+
+def _full_refresh_sql() -> str:
+    from marketlens.operators.cleaning import _duck_decimal, _duck_int, _duck_label, _duck_lenient
+    from marketlens.sources.bronze import BRONZE_INGEST_SQL
+    listing = [specs.RENAMES.get(c, c) for c in specs.LISTING_COLUMNS]
+    parsed = f"""
+  SELECT product_id, product_name AS product_title, category,
+         {_duck_decimal('discounted_price', 'DECIMAL(18,2)')} AS discounted_price,
+         {_duck_decimal('actual_price', 'DECIMAL(18,2)')} AS actual_price,
+         {_duck_int('discount_percentage')} AS discount_percentage,
+         {_duck_lenient('rating', 'DECIMAL(9,6)')} AS rating,
+         {_duck_int('rating_count')} AS rating_count,
+         about_product, user_id, user_name, review_id, review_title, review_content, img_link, product_link,
+         seller_note, delivery_id, record_no
+  FROM bronze"""
+    silver = f"""
+  SELECT *, {_duck_label('rating', specs.RATING_BANDS)} AS rating_bucket,
+         {_duck_label('discount_percentage', specs.DISCOUNT_BANDS)} AS discount_bucket
+  FROM ({parsed}) p WHERE {' AND '.join(f'{c} IS NOT NULL' for c in listing)}"""
+    counts = [("bronze", "parquet", "SELECT count(*) FROM bronze"), ("silver", "parquet", "SELECT count(*) FROM silver")]
+    counts += [(name, sink, sql) for name, sql in _REPORT_COUNT_SQL.items() for sink in ("parquet", "serving")]
+    body = "\nUNION ALL\n".join(f"SELECT '{r}' AS report, '{k}' AS sink, ({q}) AS row_count" for r, k, q in counts)
+    return f"WITH bronze AS ({BRONZE_INGEST_SQL}),\nsilver AS ({silver})\n{body}"
+
+
+# DuckDB SQL for full_refresh (rows per layer and sink) over views raw_csv_records and deliveries.
+FULL_REFRESH_SQL = _full_refresh_sql()
