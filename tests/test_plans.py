@@ -50,3 +50,21 @@ def test_ordered_window_never_partitions_by_product_alone(spark, tables):
     text = plan(E.price_change_events(spark, f"{tables}/sf0.01"))
     assert "hashpartitioning(_part" in text
     assert not re.search(r"hashpartitioning\(product_id#\d+, \d+\)", text)
+
+
+def test_dense_ranks_and_quartiles_window_per_range_partition(spark, tables):
+    import re
+    folder = f"{tables}/sf0.01"
+    for query, row_column in ((E.category_dense_rank, "rating_count"), (E.exact_price_quantiles, "discounted_price")):
+        text = plan(query(spark, folder))
+        windows = re.findall(r"windowspecdefinition\(([^)]*)", text)
+        row_level = [w for w in windows if row_column in w]
+        assert row_level, text
+        # Windows over rows are keyed by range partition first; the others run on one row per partition.
+        assert all(w.startswith("_part") for w in row_level)
+
+
+def test_top_discounted_listings_shuffles_only_candidates(spark, tables):
+    text = plan(E.top_discounted_listings(spark, f"{tables}/sf0.01"))
+    assert "MapInPandas" in text or "MapInArrow" in text
+    assert "TakeOrderedAndProject" in text
