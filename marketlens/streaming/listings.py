@@ -267,3 +267,18 @@ def start_top_products(stream: DataFrame, root: str, checkpoint: str, k: int = 5
 
     return _writer(candidates, checkpoint, available_now, interval).foreachBatch(
         merge_into_versions(root, merge)).start()
+
+
+# DuckDB SQL for the daily capture counts over view listing_rows: one batch per delivery in
+# (landed_at, delivery_id) order; a row is late when its day ends 48 hours or more before the
+# latest capture of earlier batches.
+DAILY_CAPTURE_COUNTS_SQL = """
+WITH d AS (SELECT delivery_id, max(landed_at) AS l, max(captured_at) AS m FROM listing_rows GROUP BY 1),
+o AS (SELECT delivery_id, max(m) OVER (ORDER BY l, delivery_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS prev_m FROM d),
+r AS (SELECT product_id, date_trunc('day', timezone('UTC', captured_at)) AS ws, timezone('UTC', prev_m) AS prev_m
+      FROM listing_rows JOIN o USING (delivery_id))
+SELECT ws AS window_start, ws + INTERVAL 1 DAY AS window_end, count(*) AS rows, count(DISTINCT product_id) AS products
+FROM r WHERE prev_m IS NULL OR ws + INTERVAL 1 DAY > prev_m - INTERVAL 48 HOURS
+GROUP BY 1, 2
+"""

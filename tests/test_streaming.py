@@ -75,10 +75,11 @@ def test_latest_snapshot_and_top_products(spark, source, scratch):
                      reports.top_products(cleaning.silver_listings(source[0])))
 
 
-def test_daily_counts_drop_late_rows(spark, source, scratch):
+def test_daily_counts_drop_late_rows(spark, source, scratch, tables):
+    from tests.oracle import assert_same
     run_in_two_waves(spark, source, scratch,
                      lambda s, ck: S.start_daily_capture_counts(s, f"{scratch}/days", ck))
     days = S.daily_capture_counts(spark, f"{scratch}/days", f"{scratch}/checkpoint")
-    raw = source[0]
-    assert days.agg(F.sum("rows")).first()[0] <= raw.count()
-    assert days.count() == days.select("window_start").distinct().count()
+    assert days.agg(F.sum("rows")).first()[0] <= source[0].count()
+    assert_same(days.select("window_start", "window_end", "rows", "products"), f"{tables}/odd",
+                S.DAILY_CAPTURE_COUNTS_SQL)
