@@ -136,3 +136,11 @@ def test_upsert_serving_table_in_place(spark, tables, scratch):
     second = sorted(map(tuple, serving.upsert_serving_table(spark, path, fresh, when).collect()), key=str)
     assert first == second
     assert len(first) == len({r[0] for r in first})
+
+
+def test_jdbc_write_failure_names_the_table(spark):
+    from marketlens.sources import jdbc
+    df = spark.createDataFrame([(1,)], "x INT")
+    # No database is involved: no JDBC driver accepts this made-up URL, so the write fails at once.
+    with pytest.raises(jdbc.SinkError, match="category_summary"):
+        jdbc.write_table(df, "jdbc:unknown-vendor://nowhere/db", "category_summary")
