@@ -543,3 +543,9 @@ def product_title_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def rating_bucket_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of the rating-band classifier next to always guessing the most common band."""
     return models.classifier_accuracy(models.rating_bucket_classifier(silver(spark, folder)))
+
+
+def product_title_cluster_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most frequent title terms of each title cluster, to name the clusters."""
+    clean = silver(spark, folder)
+    return models.cluster_terms(clean, models.product_title_clusters(clean))

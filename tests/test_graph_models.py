@@ -124,3 +124,18 @@ def test_components_on_a_long_chain(spark):
     got = {r["product_id"]: (r["component"], r["size"])
            for r in graph.connected_products(products, edges).collect()}
     assert got == union_find_components(order + ["q1", "q2", "q3"], pairs)
+
+
+def test_cluster_terms_name_clusters(spark):
+    rows = []
+    for i in range(30):
+        title = "steel kitchen knife set" if i % 2 else "wireless bluetooth speaker"
+        rows.append(listing_row(f"P{i:03d}", title, "c", "₹1", "₹2", "5%", "4", "1", line_no=i, texts=title))
+    silver = cleaning.silver_listings(frame(spark, rows))
+    clusters = models.product_title_clusters(silver, k=2)
+    terms = {}
+    for r in models.cluster_terms(silver, clusters, top=3).collect():
+        terms.setdefault(r["cluster"], []).append((r["rank"], r["term"], r["products"]))
+    assert sorted(sorted(t[1] for t in v) for v in terms.values()) == [
+        ["bluetooth", "speaker", "wireless"], ["kitchen", "knife", "set"]]
+    assert all(p == 15 for v in terms.values() for _, _, p in v)
