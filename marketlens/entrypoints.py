@@ -444,7 +444,7 @@ def serving_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return serving.serving_dedup(published_products(spark, folder))
 
 
-UPSERT_RUN_TIME = dt.datetime(2025, 1, 1)
+UPSERT_RUN_TIME = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def product_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -468,7 +468,7 @@ def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     return parquet.round_trip_profile(spark.read.parquet(path))
 
 
-OVERWRITE_CUTOFF = dt.datetime(2024, 7, 1)
+OVERWRITE_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:
