@@ -22,7 +22,7 @@ def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, naive_is_local=False):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -36,14 +36,15 @@ def _norm(v):
     if isinstance(v, int):
         return float(v)
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
+        # Spark returns naive datetimes in the process's local time; DuckDB's naive ones are UTC.
+        if v.tzinfo is not None or naive_is_local:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     return v
 
 
-def normalise(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def normalise(rows, naive_is_local=False) -> Counter:
+    return Counter(tuple(_norm(v, naive_is_local) for v in r) for r in rows)
 
 
 def assert_same(df, folder: str, sql: str) -> None:
@@ -51,7 +52,7 @@ def assert_same(df, folder: str, sql: str) -> None:
     spark_rows = [tuple(r) for r in df.collect()]
     cols, expected = duck_rows(folder, sql)
     assert list(df.columns) == cols, (df.columns, cols)
-    got, want = normalise(spark_rows), normalise(expected)
+    got, want = normalise(spark_rows, naive_is_local=True), normalise(expected)
     if got != want:
         missing = list((want - got).elements())[:5]
         extra = list((got - want).elements())[:5]
