@@ -3,11 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm.exact_copies import exact_copies
+from marketlens.llm.packing import packed_documents
+from marketlens.llm.tokens import piece_tokens
 from marketlens.tables import read_table
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The copy that stays for every document whose text others repeat."""
     return exact_copies(read_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and the digest of the text they decode to."""
+    tokens = piece_tokens(read_table(spark, folder, "documents"))
+    return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("ids", 256).alias("ids_sha256"),
+                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    return packed_documents(read_table(spark, folder, "documents"))

@@ -59,6 +59,13 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         first = end
 
 
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span ``codes[start:end]`` of well-mixed 64-bit codes, equal for equal content anywhere."""
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * _powers(BASE, len(codes)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(BASE_INVERSE, len(codes) + 1)[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and for every text the position of its first word (one more at the end)."""
     gap = np.ones(len(data) + 2, dtype=bool)
@@ -72,10 +79,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     before = inner[inner > 0] - 1
     end[before] = ~gap[1:-1][before]
     starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers(BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(BASE_INVERSE, len(data) + 1)[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return span_hashes(_BYTE_CODES[data], starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
