@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.exact_copies import exact_copies
+from marketlens.llm.labelled import held_out
 from marketlens.llm.packing import packed_documents
+from marketlens.llm.quality import fit_quality, quality_scores
 from marketlens.llm.tokens import piece_tokens
+from marketlens.llm.toxicity import fit_toxicity, toxicity_scores
 from marketlens.tables import read_table
 
 
@@ -27,3 +30,20 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return packed_documents(read_table(spark, folder, "documents"))
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones outside the held-out third."""
+    docs = read_table(spark, folder, "documents")
+    return _predictions(quality_scores(docs, fit_quality(docs, read_table(spark, folder, "labels"))), 0.5)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, with a lexicon extended from the labelled ones outside the held-out third."""
+    docs = read_table(spark, folder, "documents")
+    return _predictions(toxicity_scores(docs, fit_toxicity(docs, read_table(spark, folder, "labels"))), 0.7)
