@@ -45,3 +45,14 @@ def with_might_contain(rows: DataFrame, words: DataFrame, key: Column, name: str
         hits.append(F.expr(f"coalesce(shiftright(_bits{k}, cast(_slot{k} % 64 as int)) & 1, 0) = 1"))
     extra = [f"_{part}{k}" for k in (0, 1) for part in ("word", "bits", "slot")]
     return out.withColumn(name, hits[0] & hits[1]).drop(*extra)
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Left join with a table that matches few rows: only rows that may match are shuffled.
+
+    ``few`` has each key once.  ``rows`` is read twice, which costs less than shuffling it when it
+    carries long texts.
+    """
+    probed = with_might_contain(rows, keys_of(few, F.col(key)), F.col(key), "_likely")
+    joined = probed.where("_likely").drop("_likely").join(few, key, "left")
+    return joined.unionByName(probed.where("not _likely").drop("_likely"), allowMissingColumns=True)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm import disclosure, secrets
 from marketlens.llm.exact_copies import exact_copies
 from marketlens.llm.labelled import held_out
 from marketlens.llm.packing import packed_documents
 from marketlens.llm.quality import fit_quality, quality_scores
+from marketlens.llm.spans import count_of, joined
 from marketlens.llm.tokens import piece_tokens
 from marketlens.llm.toxicity import fit_toxicity, toxicity_scores
 from marketlens.tables import read_table
@@ -47,3 +49,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, with a lexicon extended from the labelled ones outside the held-out third."""
     docs = read_table(spark, folder, "documents")
     return _predictions(toxicity_scores(docs, fit_toxicity(docs, read_table(spark, folder, "labels"))), 0.7)
+
+
+def _span_columns(found: DataFrame, kinds: tuple) -> DataFrame:
+    base = joined(F.col("base"))
+    return found.select("doc_id", *[count_of(F.col("base"), k.name).alias(f"n_{k.name}") for k in kinds],
+                        F.sha2(base, 256).alias("base_sha256"), joined(F.concat("base", "added")).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data or terms that reveal it."""
+    return _span_columns(disclosure.find_personal_data(read_table(spark, folder, "documents")), disclosure.KINDS)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials."""
+    return _span_columns(secrets.find_secrets(read_table(spark, folder, "documents")), secrets.KINDS)
