@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.llm import disclosure, secrets
 from marketlens.llm.exact_copies import exact_copies
 from marketlens.llm.labelled import held_out
+from marketlens.llm.near_copies import near_copies
 from marketlens.llm.packing import packed_documents
 from marketlens.llm.quality import fit_quality, quality_scores
 from marketlens.llm.spans import count_of, joined
@@ -65,3 +66,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds credentials."""
     return _span_columns(secrets.find_secrets(read_table(spark, folder, "documents")), secrets.KINDS)
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies(read_table(spark, folder, "documents"))
