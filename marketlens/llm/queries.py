@@ -11,6 +11,7 @@ from marketlens.llm.labelled import held_out
 from marketlens.llm.near_copies import near_copies
 from marketlens.llm.packing import packed_documents
 from marketlens.llm.quality import fit_quality, quality_scores
+from marketlens.llm.repeated_lines import without_repeated_lines
 from marketlens.llm.spans import count_of, joined
 from marketlens.llm.tokens import piece_tokens
 from marketlens.llm.toxicity import fit_toxicity, toxicity_scores
@@ -71,3 +72,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_copies(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one has already."""
+    return without_repeated_lines(read_table(spark, folder, "documents"))
