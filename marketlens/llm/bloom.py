@@ -56,3 +56,21 @@ def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     probed = with_might_contain(rows, keys_of(few, F.col(key)), F.col(key), "_likely")
     joined = probed.where("_likely").drop("_likely").join(few, key, "left")
     return joined.unionByName(probed.where("not _likely").drop("_likely"), allowMissingColumns=True)
+
+
+def by_content(docs: DataFrame) -> DataFrame:
+    """Documents as ``row``, ``doc_id``, ``text`` and ``document``, which holds all their columns.
+
+    ``row`` tells rows apart by what they contain, so a task that runs again finds the same keys;
+    rows repeated in full share it.
+    """
+    docs = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.col("text").cast("string").alias("text"))
+    return docs.select(F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("row"), "doc_id", "text", "document")
+
+
+def with_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """The original columns of :func:`by_content` rows, with ``columns`` in place of or after them."""
+    names = rows.schema["document"].dataType.names
+    kept = [columns.get(n, F.col("document")[n]).alias(n) for n in names]
+    return rows.select(*kept, *[c.alias(n) for n, c in columns.items() if n not in names])

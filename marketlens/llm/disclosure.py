@@ -64,18 +64,16 @@ def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float, suppor
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
-    """Personal data of every document: ``doc_id``, ``text``, ``base`` and ``added`` spans.
+    """Every document with all its columns and two more, ``base`` and ``added`` spans of personal data.
 
     ``base`` spans are e-mail and network addresses, payment cards and telephone numbers.  ``added``
     spans are terms that reveal one of these entities (see :func:`revealing_terms`), wherever they
     stand outside base spans.  A null text counts as empty; rows repeated in full each keep their
-    row; an empty table gives no rows; other columns are ignored.
+    row; an empty table gives no rows; columns named ``base`` or ``added`` are replaced.
     """
     checkpoint_root(docs.sparkSession)
     text = F.col("text")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(text.cast("string"), F.lit("")).alias("text"))
-    # Rows are told apart by content, so a task that runs again finds the same keys.
-    docs = docs.select(F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("row"), "doc_id", "text")
+    docs = bloom.by_content(docs).withColumn("text", F.coalesce("text", F.lit("")))
     found = docs.select("row", "doc_id", "text", F.concat(*[kind_spans(text, kind) for kind in KINDS]).alias("base"))
     found = found.where(F.size("base") > 0).select("row", "base", F.transform("base", lambda s: F.struct(
         s["value"].alias("entity"), _nearby(text, s).alias("words"))).alias("nearby")).checkpoint()
@@ -90,8 +88,8 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int =
     touches = lambda span: F.exists(base, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
     added = F.when(F.col("terms").isNull(), none).otherwise(
         F.filter(pattern_spans(text, "term", pattern), lambda s: ~touches(s)))
-    return bloom.join_few(docs, marked, "row").select(
-        "doc_id", "text", in_order(base, [k.name for k in KINDS], by_start=False).alias("base"), added.alias("added"))
+    return bloom.with_columns(bloom.join_few(docs, marked, "row"), added=added,
+                              base=in_order(base, [k.name for k in KINDS], by_start=False))
 
 
 def sanitised(text: Column, base: Column, added: Column) -> Column:

@@ -9,6 +9,7 @@ from marketlens.llm import disclosure, secrets
 from marketlens.llm.exact_copies import exact_copies
 from marketlens.llm.labelled import held_out
 from marketlens.llm.near_copies import near_copies
+from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.packing import packed_documents
 from marketlens.llm.quality import fit_quality, quality_scores
 from marketlens.llm.repeated_lines import without_repeated_lines
@@ -76,4 +77,11 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier one has already."""
-    return without_repeated_lines(read_table(spark, folder, "documents"))
+    cleaned = without_repeated_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "n_removed")
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))

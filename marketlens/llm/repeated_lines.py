@@ -88,19 +88,18 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = 2, min_characters: int = 30) -> DataFrame:
-    """Documents without lines that stand elsewhere already: ``doc_id``, ``text``, ``n_lines``, ``n_removed``.
+    """Documents without lines that stand elsewhere already, with all their columns and ``n_removed``.
 
     Lines are the parts of a text between line feeds; those of ``min_characters`` or more take part.
     Equal lines, and lines that a chain of at most ``edits`` edits each connects, form a group, of
     which only the first stays: that of the smallest ``doc_id``, then the earliest in its text.
     Shorter lines always stay.
 
-    A null text stays null and has no lines; rows repeated in full are treated alike, so their lines
-    stay or go together; an empty table gives no rows; other columns are ignored.
+    A null text stays null; rows repeated in full are treated alike, so their lines
+    stay or go together; an empty table gives no rows; a column named ``n_removed`` is replaced.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    docs = docs.select(F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("row"), "doc_id", "text")
+    docs = bloom.by_content(docs)
     lines = docs.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.where(F.length("line") >= min_characters).withColumn("id", F.xxhash64("line"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "at")
@@ -116,7 +115,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, min_characters: int
     removed = removed.groupBy("row").agg(F.collect_set("at").alias("removed")).checkpoint()
     parts = F.split("text", "\n")
     kept = F.filter(parts, lambda line, at: ~F.array_contains("removed", at))
-    return bloom.join_few(docs, removed, "row").select(
-        "doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size(parts), F.lit(0)).cast("long").alias("n_lines"),
-        F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("n_removed"))
+    return bloom.with_columns(
+        bloom.join_few(docs, removed, "row"),
+        text=F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+        n_removed=F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long"))

@@ -33,6 +33,17 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array, np.ndarray, np.ndarr
     return docs.select(*carry, F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
 
 
+def filter_texts(docs: DataFrame, keep: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, for whose texts ``keep(data, offsets)`` is true."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text"))
+            for first, end, data, offsets in text_blocks(texts, BLOCK_BYTES):
+                yield batch.slice(first, end - first).filter(pa.array(np.asarray(keep(data, offsets), bool)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Runs of ``values`` (``offsets`` in items) as one Arrow array of byte strings, without copying."""
     width = values.dtype.itemsize

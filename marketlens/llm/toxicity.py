@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.labelled import training_sample
-from marketlens.llm.text_blocks import map_texts
+from marketlens.llm.text_blocks import filter_texts, map_texts
 
 #: Word beginnings that insult people, with their weights; fitting adds those of the corpus's own languages.
 INSULTS = {
@@ -179,7 +179,15 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     repeated in full are scored each; an empty table gives no rows; other columns are ignored.
     """
     def score(ids, data, offsets):
-        density = np.array([weight_density(text, model) for text in folded(data, offsets)], float)
-        return {"doc_id": ids, "score": model.probability(density)}
+        return {"doc_id": ids, "score": _scores(model, data, offsets)}
 
     return map_texts(docs.withColumn("doc_id", F.col("doc_id").cast("long")), score, "doc_id long, score double")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+    return filter_texts(docs, lambda data, offsets: _scores(model, data, offsets) < threshold)
+
+
+def _scores(model: ToxicityModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return model.probability(np.array([weight_density(text, model) for text in folded(data, offsets)], float))
