@@ -16,9 +16,12 @@ from marketlens.llm import bloom
 from marketlens.operators.components import connected_components
 from marketlens.session import checkpoint_root
 
-#: Lines that meet under one key are compared pairwise up to this many; more are posted again by
-#: what is left of them without the shared segment.
-CROWD = 16
+#: Up to this many lines that meet under one key are compared pairwise, by their letter counts first.
+#: More are posted again by what is left of them without the shared segment.
+CROWD = 4_000
+
+#: Characters whose number in a line is compared modulo 2.
+LETTERS = "abcdefghijklmnopqrstuvwxyz ,.-1é"
 
 
 def _segments(length: Column, edits: int) -> list[tuple[bool, Column, Column, Column, Column]]:
@@ -35,53 +38,69 @@ def _segments(length: Column, edits: int) -> list[tuple[bool, Column, Column, Co
     return out
 
 
-def _posts(lines: DataFrame, edits: int) -> DataFrame:
-    """Every line (``id``, ``parent``, ``rest``) under each of its keys."""
-    entries = []
+def _keys(edits: int) -> tuple[Column, Column]:
+    """All keys of a line (``parent``, ``rest``, ``length``), and what each stands for, in the same order."""
+    keys, entries = [], []
     for own, number, whole, start, size in _segments(F.col("length"), edits):
-        key = F.xxhash64("parent", number, whole, F.substring("rest", start + 1, size))
-        entries.append(F.struct(key.alias("key"), F.lit(own).alias("own"), start.alias("start"), size.alias("size")))
-    return lines.withColumn("length", F.length("rest")).select("id", "rest", F.explode(F.array(*entries)).alias("post")).select(
-        "id", "rest", "post.*")
+        keys.append(F.xxhash64("parent", number, whole, F.substring("rest", start + 1, size)))
+        entries.append(F.struct(F.lit(own).alias("own"), start.alias("start"), size.alias("size")))
+    return F.array(*keys), F.array(*entries)
+
+
+def _odd_letters(text: Column) -> Column:
+    """One bit per letter, set if the text has an odd number of it.  An edit flips two bits at most."""
+    bits = [F.shiftleft((F.length(text) - F.length(F.replace(text, F.lit(c), F.lit("")))).cast("long").bitwiseAND(F.lit(1).cast("long")), i)
+            for i, c in enumerate(LETTERS)]
+    return reduce(lambda x, y: x.bitwiseOR(y), bits)
 
 
-def _pairs_within(members: DataFrame) -> DataFrame:
-    """Pairs of lines under one key, at least one by its own segment."""
-    one = members.where("own").select("key", F.col("id").alias("a"))
-    two = members.select("key", F.col("id").alias("b"))
-    return one.join(two, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def _pairs_within(members: DataFrame, edits: int) -> DataFrame:
+    """Pairs of lines under one key, at least one by its own segment, whose letters can be edited into each other."""
+    members = members.withColumn("odd", _odd_letters(F.col("rest")))
+    one = members.where("own").select("key", F.col("id").alias("a"), F.col("odd").alias("odd_a"))
+    two = members.select(F.col("key").alias("key_b"), F.col("id").alias("b"), F.col("odd").alias("odd_b"))
+    close = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
+    pairs = one.join(two, (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & close)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs of different lines within ``edits`` edits: ``a`` and ``b``, the ids of ``lines`` (``id``, ``line``).
+    """Pairs of lines within ``edits`` edits: ``a`` and ``b``, the ids of ``lines`` (``id``, ``line``, each once).
 
     Keys under which exactly two lines meet give their pair at once.  The members of other keys are
-    fetched in a second pass that a Bloom filter thins out; a crowded key (say, lines with a common
-    beginning) is divided by posting the rest of its lines in the same way, until the lines under a
-    key are few or the rests are too short to cut.
+    fetched in a second pass that a Bloom filter thins out, and compared by their letters before a
+    pair is made.  A crowded key (say, very many lines with a common beginning) is divided by posting
+    the rest of its lines in the same way, until the lines under a key are few enough or the rests
+    too short to cut.
     """
     current = lines.select("id", F.lit(0).cast("long").alias("parent"), F.col("line").alias("rest"))
+    posted, entries = _keys(edits)
+    own = [i for i, entry in enumerate(_segments(F.lit(0), edits)) if entry[0]]
     found = []
     while True:
-        posts = _posts(current, edits)
-        keys = posts.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"),
-                                        F.max("own").alias("own")).where("a < b and own").checkpoint()
+        measured = current.withColumn("length", F.length("rest"))
+        keys = measured.select("id", F.posexplode(posted).alias("entry", "key")).groupBy("key").agg(
+            F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"), F.max(F.col("entry").isin(own)).alias("own"))
+        keys = keys.where("a < b and own").checkpoint()
         found.append(keys.where("n = 2").select("a", "b"))
-        several = keys.where("n > 2").select("key")
-        members = bloom.with_might_contain(posts, bloom.keys_of(several, F.col("key")), F.col("key"), "likely")
-        rest = F.concat(F.substring("rest", F.lit(1), F.col("start")), F.substring("rest", F.col("start") + F.col("size") + 1, F.length("rest")))
-        members = members.where("likely").select("key", "id", "own", rest.alias("rest")).join(several, "key", "left_semi")
-        members = members.groupBy("key", "id").agg(F.max("own").alias("own"), F.first("rest").alias("rest")).checkpoint()
-        sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min(F.length("rest")).alias("shortest"))
-        crowded = sizes.where((F.col("n") > CROWD) & (F.col("shortest") >= 3 * (edits + 1))).select("key").checkpoint()
-        found.append(_pairs_within(members.join(crowded, "key", "left_anti")))
-        if crowded.isEmpty():
+        several = keys.where("n > 2").select("key", "n")
+        posts = measured.select("*", F.posexplode(posted).alias("entry", "key"))
+        members = bloom.with_might_contain(posts, bloom.keys_of(several, F.col("key")), F.col("key"), "likely").where("likely")
+        members = members.withColumn("entry", F.element_at(entries, F.col("entry") + 1))
+        rest = F.concat(F.substring("rest", F.lit(1), F.col("entry.start")),
+                        F.substring("rest", F.col("entry.start") + F.col("entry.size") + 1, F.length("rest")))
+        members = members.select("key", "id", "entry.own", rest.alias("rest")).join(several, "key").checkpoint()
+        crowded = (F.col("n") > CROWD) & (F.length("rest") >= 3 * (edits + 1))
+        # Lines of one key differ in length by few characters, so they are told apart by key, not one by one.
+        large = members.groupBy("key").agg(F.min(crowded).alias("crowded")).where("crowded").select("key").checkpoint()
+        found.append(_pairs_within(members.join(large, "key", "left_anti"), edits))
+        if large.isEmpty():
             break
-        current = members.join(crowded, "key", "left_semi").select("id", F.col("key").alias("parent"), "rest")
+        current = members.join(large, "key", "left_semi").select("id", F.col("key").alias("parent"), "rest")
     pairs = reduce(DataFrame.unionByName, found).distinct().checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = bloom.with_might_contain(lines, bloom.keys_of(ids, F.col("id")), F.col("id"), "likely").where("likely")
-    texts = texts.join(ids, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")).checkpoint()
+    texts = texts.join(ids, "id", "left_semi").select("id", "line").checkpoint()
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("one")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("line").alias("two")), "b")
     return both.where(F.levenshtein("one", "two", edits) >= 0).select("a", "b")
@@ -104,7 +123,11 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, min_characters: int
     lines = lines.where(F.length("line") >= min_characters).withColumn("id", F.xxhash64("line"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "at")
     distinct = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")).checkpoint()
-    groups = connected_components(similar_lines(lines.select("id", "line"), edits)).withColumnRenamed("node", "id").checkpoint()
+    repeated = distinct.where("n > 1").select("id")
+    once = bloom.with_might_contain(lines.select("id", "line"), bloom.keys_of(repeated, F.col("id")), F.col("id"), "likely")
+    again = once.where("likely").groupBy("id").agg(F.first("line").alias("line")).checkpoint()
+    once = once.where("not likely").select("id", "line").unionByName(again)
+    groups = connected_components(similar_lines(once, edits)).withColumnRenamed("node", "id").checkpoint()
     joined = distinct.join(groups, "id", "left").where("n > 1 or component is not null")
     joined = joined.select("id", "first", F.coalesce("component", "id").alias("component"))
     firsts = joined.groupBy("component").agg(F.min("first").alias("stays"))
