@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.components import connected_components
 from marketlens.session import checkpoint_root
 
 
@@ -19,37 +20,21 @@ def reviewer_edges(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("user_id").isNotNull()).select("user_id", "product_id").distinct()
 
 
-def connected_products(products: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_products(products: DataFrame, edges: DataFrame) -> DataFrame:
     """Each product's component (its smallest product_id) and component size.
 
-    Min-label propagation across the bipartite graph: a user takes the smallest
-    label of its products, a product the smallest label among itself and its
-    users.  Each round then jumps pointers (a product takes its label's label),
-    so long chains of reviewers converge in about log(diameter) rounds instead
-    of diameter rounds.  It stops when no label changes.
+    The products of a reviewer are linked to the smallest of them, which keeps
+    one link per reviewed product; the links' connected components are the
+    sets of products that chains of shared reviewers connect.
     """
     checkpoint_root(products.sparkSession)
-    edges = edges.select("user_id", "product_id").persist()
-    labels = products.select("product_id").distinct().withColumn("label", F.col("product_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        user_min = (edges.join(labels, "product_id").groupBy("user_id").agg(F.min("label").alias("user_label")))
-        offered = (edges.join(user_min, "user_id").groupBy("product_id").agg(F.min("user_label").alias("offer")))
-        hooked = (labels.join(offered, "product_id", "left")
-                  .select("product_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                          (F.col("offer") < F.col("label")).alias("_moved")))
-        parents = hooked.select(F.col("product_id").alias("label"), F.col("label").alias("_grand"))
-        updated = (hooked.join(parents, "label", "left")
-                   .select("product_id", F.least("label", F.coalesce("_grand", "label")).alias("label"),
-                           (F.col("_moved") | (F.col("_grand") < F.col("label"))).alias("_moved")))
-        updated = updated.checkpoint()
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if not moved:
-            break
-    edges.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("product_id", F.col("label").alias("component"), "size")
+    edges = edges.select("user_id", "product_id").checkpoint()
+    first = edges.groupBy("user_id").agg(F.min("product_id").alias("first_product"))
+    component = connected_components(edges.join(first, "user_id").select("product_id", "first_product"))
+    labels = (products.select("product_id").distinct().join(component.withColumnRenamed("node", "product_id"), "product_id", "left")
+              .select("product_id", F.coalesce("component", "product_id").alias("component")).checkpoint())
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("product_id", "component", "size")
 
 
 def random_walk_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
@@ -58,9 +43,10 @@ def random_walk_rank(edges: DataFrame, damping: float = 0.85, tolerance: float =
 
     s(v) = (1 - damping) / N + damping * sum over neighbours m of s(m) / degree(m),
     iterated from the uniform vector until no score changes by more than
-    ``tolerance`` of itself between two rounds (every node has a neighbour, so
-    scores keep summing to 1).  Each round is one join of the edge list with the
-    scores and one aggregation; the scores are checkpointed at every check.
+    ``tolerance`` of itself between two checks, ``check_every`` rounds apart
+    (every node has a neighbour, so scores keep summing to 1).  Each round is one
+    join of the edge list with the scores and one aggregation; the scores are
+    checkpointed at every check.  Raises if that takes more than ``max_rounds``.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -75,17 +61,18 @@ def random_walk_rank(edges: DataFrame, damping: float = 0.85, tolerance: float =
     base = (1.0 - damping) / n
     scores = degree.select(F.col("src_kind").alias("kind"), F.col("src").alias("node"),
                            F.lit(1.0 / n).alias("score")).checkpoint()
+    previous = scores
     for round_no in range(1, max_rounds + 1):
         updated = (links.join(scores.withColumnsRenamed({"kind": "src_kind", "node": "src"}), ["src_kind", "src"])
                    .groupBy(F.col("dst_kind").alias("kind"), F.col("dst").alias("node"))
                    .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("share"))).alias("score")))
         if round_no % check_every == 0:
-            previous = scores
             scores = updated.checkpoint()
             change = (scores.join(previous.withColumnRenamed("score", "old"), ["kind", "node"])
                       .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0])
-            if change is not None and change < tolerance:
-                break
+            if change is None or change < tolerance:
+                return scores.select("node", "kind", "score")
+            previous = scores
         else:
             scores = updated
-    return scores.select("node", "kind", "score")
+    raise RuntimeError(f"scores still change after {max_rounds} rounds")

@@ -139,3 +139,26 @@ def test_cluster_terms_name_clusters(spark):
     assert sorted(sorted(t[1] for t in v) for v in terms.values()) == [
         ["bluetooth", "speaker", "wireless"], ["kitchen", "knife", "set"]]
     assert all(p == 15 for v in terms.values() for _, _, p in v)
+
+
+def test_components_of_a_shuffled_chain(spark):
+    import random
+    order = list(range(1000))
+    random.Random(3).shuffle(order)
+    rows = [(f"u{i}", f"p{order[j]:04}") for i in range(999) for j in (i, i + 1)]
+    edges = spark.createDataFrame(rows, "user_id STRING, product_id STRING")
+    got = graph.connected_products(edges, edges).select("component", "size").distinct().collect()
+    assert [tuple(r) for r in got] == [("p0000", 1000)]
+
+
+def test_rank_raises_when_it_does_not_settle(spark):
+    edges = spark.createDataFrame([("u1", "p1"), ("u1", "p2"), ("u2", "p2")], "user_id STRING, product_id STRING")
+    with pytest.raises(RuntimeError, match="after 5 rounds"):
+        graph.random_walk_rank(edges, max_rounds=5)
+
+
+def test_classifier_is_judged_on_unseen_products(spark, tables):
+    silver = E.silver(spark, f"{tables}/sf0.01")
+    frame = models._model_frame(silver)
+    sides = frame.groupBy("product_id").agg(F.count_distinct(F.col("_u") < 0.2).alias("sides"))
+    assert sides.where("sides > 1").isEmpty()
