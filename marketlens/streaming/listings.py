@@ -12,16 +12,16 @@ folder, so a restart resumes after the last committed batch:
 * daily capture counts use an event-time watermark, emit each day once when the
   watermark passes its end, and can drain still-open days from the state store
   when a bounded run ends;
-* the latest-snapshot table is hash-bucketed by product, and each batch rewrites
-  only the buckets it touches with an idempotent merge, so a replayed batch
-  gives the same table;
-* the top-products report (bounded by ties of the top five per category) is
-  merged into a new version per batch id, so a replay rewrites the same version.
+* the latest-snapshot table and the top-products report are merged on reading:
+  each batch adds a folder with its own merged rows, named by its batch id so
+  that a replay replaces it, and now and then all folders so far are merged
+  into one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,9 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens import specs
 from marketlens.functions.rounding import mean_from_parts, mean_parts
 from marketlens.operators import cleaning, history, reports
-from marketlens.session import checkpoint_root, path_exists
+from marketlens.session import path_exists
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 RAW_COLUMNS = specs.LISTING_COLUMNS + specs.LANDING_COLUMNS
 
@@ -55,15 +57,30 @@ def start_silver(stream: DataFrame, sink: str, checkpoint: str, available_now: b
     return _writer(silver, checkpoint, available_now, interval).format("parquet").outputMode("append").start(sink)
 
 
-def start_dedup(stream: DataFrame, sink: str, checkpoint: str, keep_for: str = "7 days",
-                available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Pass each landed record (delivery_id, line_no) once; replays of it are dropped.
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A setting for queries started within the block; the session's own value comes back afterwards."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def start_dedup(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                interval: str = "1 minute") -> StreamingQuery:
+    """Pass each landed record (delivery_id, line_no) once; replays of it are dropped, however late they come.
 
-    Copies of a record share ``landed_at``, so keying on it lets the watermark
-    retire seen keys ``keep_for`` after their delivery landed.
+    Seen keys are never forgotten, so they are kept in RocksDB, on local disk and
+    in the checkpoint rather than in memory.
     """
-    deduped = stream.withWatermark("landed_at", keep_for).dropDuplicates(["delivery_id", "line_no", "landed_at"])
-    return _writer(deduped, checkpoint, available_now, interval).format("parquet").outputMode("append").start(sink)
+    deduped = stream.dropDuplicates(["delivery_id", "line_no"])
+    with session_setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+        return _writer(deduped, checkpoint, available_now, interval).format("parquet").outputMode("append").start(sink)
 
 
 # Running reports: group key, exact mean parts (column, scale, places), and whether to count rows.
@@ -125,18 +142,9 @@ def start_daily_capture_counts(stream: DataFrame, sink: str, checkpoint: str, de
     against the watermark of the current batch (the latest capture of all
     earlier batches minus ``delay``).
     """
-    spark = stream.sparkSession
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
+    with session_setting(stream.sparkSession, "spark.sql.streaming.statefulOperator.allowMultiple", "false"):
         counts = daily_product_counts(stream, delay)
         return _writer(counts, checkpoint, available_now, interval).format("parquet").outputMode("append").start(sink)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
 
 
 def open_day_products(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -165,108 +173,84 @@ def daily_capture_counts(spark: SparkSession, sink: str, checkpoint: str | None
                                                           F.count(F.lit(1)).alias("products"))
 
 
-def _version_numbers(spark: SparkSession, root: str) -> list[int]:
-    if not path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(path)]
-    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()
-                  and path_exists(spark, f"{root}/{n}/_SUCCESS"))
+def _complete_folders(spark: SparkSession, root: str, kind: str) -> list[int]:
+    """Batch ids N of the completely written folders ``root/kind=N``, ascending."""
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{kind}=*/_SUCCESS"))
+    return sorted(int(s.getPath().getParent().getName().split("=")[1]) for s in done)
 
 
-def current_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest complete version of a merged state table, if any."""
-    versions = _version_numbers(spark, root)
-    return spark.read.parquet(f"{root}/v={versions[-1]}") if versions else None
+def merged_rows(spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame], upto: int | None = None) -> DataFrame:
+    """The table kept by ``add_batches`` below ``root``, with the batches up to ``upto`` (default: all)."""
+    bases = [n for n in _complete_folders(spark, root, "base") if upto is None or n <= upto]
+    batches = [n for n in _complete_folders(spark, root, "batch")
+               if n > (bases[-1] if bases else -1) and (upto is None or n <= upto)]
+    paths = [f"{root}/base={n}" for n in bases[-1:]] + [f"{root}/batch={n}" for n in batches]
+    return merge(spark.read.parquet(*paths))
 
 
-def merge_into_versions(root: str, merge: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function: state version N = merge(version before N, plus batch N).
+def add_batches(root: str, merge: Callable[[DataFrame], DataFrame], merge_every: int) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that keeps a merged table below ``root``.
 
-    Writing version N replaces any partial earlier attempt of the same batch,
-    so replaying a batch after a restart gives the same table.
+    A batch writes only its own merged rows, to a folder of its own.  Every
+    ``merge_every`` batches all rows so far become one base folder; folders that
+    this run wrote and no reader needs any more are removed a round later.
+    ``merge`` must be idempotent, so a batch replayed after a stop at any point
+    gives the same table.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [v for v in _version_numbers(spark, root) if v < batch_id]
-        rows = batch if not earlier else spark.read.parquet(f"{root}/v={earlier[-1]}").unionByName(
-            batch, allowMissingColumns=True)
-        merge(rows).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-
-    return apply
-
-
-BUCKET = "bucket"
-
-
-def merge_into_buckets(root: str, key: str, merge: Callable[[DataFrame], DataFrame],
-                       buckets: int) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function keeping a current-state table of hash buckets of ``key`` below ``root``.
-
-    Each batch is merged with the stored rows of only the buckets it touches,
-    and those bucket partitions are replaced (dynamic partition overwrite).
-    ``merge`` must be idempotent (merging rows already merged changes
-    nothing), so a batch replayed after a stop at any point gives the same table.
-    """
-    def bucket_of(df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    written: list[str] = []
+    outdated: list[str] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checkpoint_root(spark)
-        changed = bucket_of(merge(batch)).persist()
-        try:
-            touched = [r[BUCKET] for r in changed.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            rows = changed
-            if path_exists(spark, root):
-                stored = spark.read.parquet(root).where(F.col(BUCKET).isin(touched))
-                rows = bucket_of(merge(stored.drop(BUCKET).unionByName(changed.drop(BUCKET)))).checkpoint()
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(root))
-        finally:
-            changed.unpersist()
+        merge(batch).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        written.append(f"{root}/batch={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            merged_rows(spark, root, merge, batch_id).write.mode("overwrite").parquet(f"{root}/base={batch_id}")
+            for folder in outdated:
+                path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            outdated[:] = written
+            written[:] = [f"{root}/base={batch_id}"]
 
     return apply
 
 
-def read_bucketed(spark: SparkSession, root: str) -> DataFrame:
-    """The current-state table kept by ``merge_into_buckets``, without its bucket column."""
-    return spark.read.parquet(root).drop(BUCKET)
-
-
-def start_latest_snapshot(stream: DataFrame, root: str, checkpoint: str, buckets: int = 64,
+def start_latest_snapshot(stream: DataFrame, root: str, checkpoint: str, merge_every: int = 50,
                           available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Upsert each product's latest silver snapshot; older or late snapshots never overwrite newer ones.
-
-    The table is split into ``buckets`` hash buckets of product_id, and a batch
-    rewrites only the buckets of the products it carries.
-    """
+    """Keep each product's latest silver snapshot; older or late snapshots never replace newer ones."""
     silver = cleaning.silver_listings(stream)
-    apply = merge_into_buckets(root, "product_id", history.latest_snapshot, buckets)
-    return _writer(silver, checkpoint, available_now, interval).foreachBatch(apply).start()
+    return _writer(silver, checkpoint, available_now, interval).foreachBatch(
+        add_batches(root, history.latest_snapshot, merge_every)).start()
+
+
+def latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The table that ``start_latest_snapshot`` keeps."""
+    return merged_rows(spark, root, history.latest_snapshot)
 
 
 TOP_COLUMNS = ("product_id", "product_title", "category", "rating", "rating_count", "discounted_price")
 
 
-def start_top_products(stream: DataFrame, root: str, checkpoint: str, k: int = 5, available_now: bool = True,
-                       interval: str = "1 minute") -> StreamingQuery:
+def _top(k: int) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: reports.top_products(rows.select(*TOP_COLUMNS), k)
+
+
+def start_top_products(stream: DataFrame, root: str, checkpoint: str, k: int = 5, merge_every: int = 50,
+                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Keep the per-category top-k report over all rows so far.
 
-    A row outside the top k of the rows seen so far can never return to it, so
-    each batch is ranked together with the current report only.
+    A row outside the top k of its batch can never be in the report, so each
+    batch keeps only its own top k.
     """
     candidates = cleaning.silver_listings(stream).select(*TOP_COLUMNS)
+    return _writer(candidates, checkpoint, available_now, interval).foreachBatch(
+        add_batches(root, _top(k), merge_every)).start()
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return reports.top_products(rows.select(*TOP_COLUMNS), k)
 
-    return _writer(candidates, checkpoint, available_now, interval).foreachBatch(
-        merge_into_versions(root, merge)).start()
+def top_products_so_far(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The report that ``start_top_products`` keeps."""
+    return merged_rows(spark, root, _top(k))
 
 
 # DuckDB SQL for the daily capture counts over view listing_rows: one batch per delivery in

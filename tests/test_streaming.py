@@ -67,11 +67,11 @@ def test_running_reports(spark, source, scratch, name):
 
 
 def test_latest_snapshot_and_top_products(spark, source, scratch):
-    run_in_two_waves(spark, source, f"{scratch}/a", lambda s, ck: S.start_latest_snapshot(s, f"{scratch}/latest", ck))
-    assert same_rows(S.read_bucketed(spark, f"{scratch}/latest"),
+    run_in_two_waves(spark, source, f"{scratch}/a", lambda s, ck: S.start_latest_snapshot(s, f"{scratch}/latest", ck, merge_every=2))
+    assert same_rows(S.latest_snapshots(spark, f"{scratch}/latest"),
                      history.latest_snapshot(cleaning.silver_listings(source[0])))
     run_in_two_waves(spark, source, f"{scratch}/b", lambda s, ck: S.start_top_products(s, f"{scratch}/top", ck))
-    assert same_rows(S.current_version(spark, f"{scratch}/top"),
+    assert same_rows(S.top_products_so_far(spark, f"{scratch}/top"),
                      reports.top_products(cleaning.silver_listings(source[0])))
 
 
@@ -83,3 +83,34 @@ def test_daily_counts_drop_late_rows(spark, source, scratch, tables):
     assert days.agg(F.sum("rows")).first()[0] <= source[0].count()
     assert_same(days.select("window_start", "window_end", "rows", "products"), f"{tables}/odd",
                 S.DAILY_CAPTURE_COUNTS_SQL)
+
+
+def test_dedup_stream_keeps_records_read_late(spark, source, scratch):
+    raw, order = source
+    landing = f"{scratch}/landing"
+    first = raw.where(F.col("delivery_id") == order[-1])
+    # Made up: the same delivery again, and another whose landing time is a year earlier.
+    late = first.withColumns({"delivery_id": F.lit(-1).cast("long"), "landed_at": F.col("landed_at") - F.expr("INTERVAL 365 DAYS")})
+    for part in (first, first, late):
+        part.coalesce(1).write.mode("append").partitionBy("delivery_id").parquet(landing)
+        S.start_dedup(S.listing_stream(spark, landing, raw.schema), f"{scratch}/rows", f"{scratch}/checkpoint").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/rows")
+    assert got.count() == 2 * cleaning.distinct_landed(first).count()
+
+
+def test_interrupted_batch_leaves_the_table_readable(spark, scratch):
+    merge = history_of_numbers
+    apply = S.add_batches(scratch, merge, merge_every=3)
+    for n in range(8):
+        apply(spark.createDataFrame([(n % 3, n)], "k INT, v INT"), n)
+        # A batch that stopped half-way has no success marker and is not read.
+        spark.createDataFrame([(9, 9)], "k INT, v INT").write.parquet(f"{scratch}/batch={n + 100}")
+        os.remove(f"{scratch}/batch={n + 100}/_SUCCESS")
+        assert sorted(map(tuple, S.merged_rows(spark, scratch, merge).collect())) == sorted(
+            {k: (k, v) for v in range(n + 1) for k in [v % 3]}.values())
+    apply(spark.createDataFrame([(1, 7)], "k INT, v INT"), 7)
+    assert S.merged_rows(spark, scratch, merge).count() == 3
+
+
+def history_of_numbers(rows):
+    return rows.groupBy("k").agg(F.max("v").alias("v"))
