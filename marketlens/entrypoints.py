@@ -22,7 +22,7 @@ from marketlens.operators import (audits, cleaning, graph, history, models, prof
                                   serving, sketches)
 from marketlens.plans import refresh
 from marketlens.session import scratch_path
-from marketlens.sources import bronze, parquet
+from marketlens.sources import bronze, parquet, versions
 from marketlens.sources import csv_records as csv
 from marketlens.tables import read_table
 
@@ -164,18 +164,13 @@ def non_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """NULLs per column on raw, parsed and complete rows, in one pass."""
+    """NULLs per column on raw and parsed rows, in one pass, and on the rows left after dropping incomplete ones."""
     raw = listing_rows(spark, folder)
     parsed = cleaning.parsed_measures(raw)
     parsed_cols = {c: parsed.get(c, F.col(c)) for c in raw.columns}
-    complete = None
-    for expr in parsed_cols.values():
-        complete = expr.isNotNull() if complete is None else (complete & expr.isNotNull())
-    return profiling.staged_null_counts(raw, {
-        "raw": ({c: F.col(c) for c in raw.columns}, None),
-        "parsed": (parsed_cols, None),
-        "complete": (parsed_cols, complete),
-    })
+    before = profiling.staged_null_counts(raw, {"raw": {c: F.col(c) for c in raw.columns}, "parsed": parsed_cols})
+    complete = profiling.null_counts(cleaning.drop_incomplete_rows(cleaning.parse_measures(raw)))
+    return before.unionByName(complete.withColumn("stage", F.lit("complete")))
 
 
 def numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,9 +353,12 @@ def csv_scan_multiline(spark: SparkSession, folder: str) -> DataFrame:
 def csv_scan_permissive(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with padded or cut values; malformed ones flagged and also written to a quarantine folder."""
     records = csv_records(spark, folder)
-    rows = csv.parse_records(records, _bronze_columns(records), corrupt_column="corrupt_record")
+    columns = _bronze_columns(records)
+    path = scratch_path(spark, "permissive-scan")
+    bronze.write_bronze(csv.parse_records(records, columns, corrupt_column=bronze.CORRUPT_RECORD), path)
+    rows = bronze.read_bronze(spark, path, (*columns, bronze.CORRUPT_RECORD))
     bronze.write_quarantine(rows, scratch_path(spark, "quarantine"))
-    return rows
+    return rows.select(*columns, "delivery_id", "record_no", bronze.CORRUPT_RECORD)
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,8 +438,10 @@ def conform_to_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serving_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct serving product rows with how often each was written."""
-    return serving.serving_dedup(published_products(spark, folder))
+    """The serving product table without repeated rows, and how often each was written."""
+    table = scratch_path(spark, "serving-dedup")
+    versions.replace(published_products(spark, folder), table)
+    return serving.dedup_table(spark, table)
 
 
 UPSERT_RUN_TIME = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -449,8 +449,9 @@ UPSERT_RUN_TIME = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 def product_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The serving product table after merging a fresh product summary into it."""
-    fresh = reports.product_summary(silver(spark, folder))
-    return serving.upsert_product_summary(fresh, published_products(spark, folder), UPSERT_RUN_TIME)
+    table = scratch_path(spark, "serving-upsert")
+    versions.replace(published_products(spark, folder), table)
+    return serving.upsert_serving_table(spark, table, reports.product_summary(silver(spark, folder)), UPSERT_RUN_TIME)
 
 
 def published_vs_fresh_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -504,10 +505,9 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh silver and gold delivery by delivery; rows each committed delivery added."""
+    """Refresh silver and gold from the deliveries not yet processed; rows each committed delivery added."""
     root = scratch_path(spark, "incremental-refresh")
-    return refresh.incremental_refresh(listing_rows(spark, folder), deliveries(spark, folder), root,
-                                       max_deliveries_per_run=8)
+    return refresh.incremental_refresh(listing_rows(spark, folder), deliveries(spark, folder), root)
 
 
 # ---- graphs and models -----------------------------------------------------------------------

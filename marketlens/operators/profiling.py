@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from marketlens.operators.cleaning import PARSED_LISTINGS_SQL, with_silver
 
 # A well-formed price: the rupee sign, digits or commas, optionally a dot and digits.
-RUPEE_PRICE = r"^₹[0-9,]+(\.[0-9]+)?$"
+RUPEE_PRICE = r"^₹[0-9,]+(\.[0-9]+)?\z"
 
 # Candidate keys audited for duplicates, each a tuple of column names.
 CANDIDATE_KEYS = (
@@ -54,19 +54,15 @@ def null_counts(df: DataFrame) -> DataFrame:
     return unpivot_wide(wide, df.columns, ["null_count"])
 
 
-def staged_null_counts(df: DataFrame, stages: Mapping[str, tuple[Mapping[str, F.Column], F.Column | None]]
-                       ) -> DataFrame:
+def staged_null_counts(df: DataFrame, stages: Mapping[str, Mapping[str, F.Column]]) -> DataFrame:
     """NULL counts of several stages of one table, in one pass over ``df``.
 
-    ``stages`` maps a stage name to ``(columns, keep)``: the stage's columns as
-    expressions over ``df``, and an optional filter that says which rows the
-    stage still holds.
+    ``stages`` maps a stage name to the stage's columns as expressions over ``df``.
     """
     aggs, labels = [], []
-    for s_index, (stage, (columns, keep)) in enumerate(stages.items()):
+    for s_index, (stage, columns) in enumerate(stages.items()):
         for name, expr in columns.items():
-            is_null = expr.isNull() if keep is None else (expr.isNull() & keep)
-            aggs.append(F.count_if(is_null).alias(f"n{s_index}__{name}"))
+            aggs.append(F.count_if(expr.isNull()).alias(f"n{s_index}__{name}"))
             labels.append((stage, name, f"n{s_index}__{name}"))
     wide = df.agg(*aggs)
     structs = [F.struct(F.lit(stage).alias("stage"), F.lit(name).alias("column_name"),
@@ -112,6 +108,12 @@ def _key_label(key: Sequence[str]) -> str:
     return ",".join(key)
 
 
+def _digest(df: DataFrame, column: str) -> F.Column:
+    """The column, or the digest of its text if it is a string (NULL stays NULL)."""
+    c = F.col(_quoted(column))
+    return (F.unhex(F.sha2(c, 256)) if isinstance(df.schema[column].dataType, T.StringType) else c).alias(column)
+
+
 def duplicate_key_audit(df: DataFrame, keys: Iterable[Sequence[str]] = CANDIDATE_KEYS) -> DataFrame:
     """Per candidate key, how many distinct key values are held by two or more rows.
 
@@ -120,7 +122,8 @@ def duplicate_key_audit(df: DataFrame, keys: Iterable[Sequence[str]] = CANDIDATE
     """
     keys = [tuple(k) for k in keys]
     columns = list(dict.fromkeys(c for k in keys for c in k))
-    projected = df.select(*columns)
+    # Text is compared by digest, so long values are not copied into every grouping set.
+    projected = df.select(*[_digest(df, c) for c in columns])
     width = len(columns)
 
     def gid(key: Sequence[str]) -> int:
@@ -144,7 +147,9 @@ def duplicate_rows(df: DataFrame, ignore: Iterable[str] = ("delivery_id", "line_
     """Value combinations (all columns but ``ignore``) that occur twice or more, with their count."""
     ignore = set(ignore)
     compared = [c for c in df.columns if c not in ignore]
-    counted = df.groupBy(*compared).agg(F.count(F.lit(1)).alias("count"))
+    # Columns that are reported stay as they are; all other text is grouped by digest.
+    slim = df.select(*[F.col(_quoted(c)) if c in report else _digest(df, c) for c in compared])
+    counted = slim.groupBy(*compared).agg(F.count(F.lit(1)).alias("count"))
     return counted.where(F.col("count") >= 2).select(*report, "count")
 
 

@@ -1,7 +1,7 @@
 """Serving tables: contracts, checks, conforming casts, de-duplication, upsert and diff.
 
-A serving table is a Parquet dataset at a path with a declared contract
-(``marketlens.specs.TableContract``).  Checks return violation rows (empty when
+A serving table is a versioned Parquet table (``marketlens.sources.versions``) with a
+declared contract (``marketlens.specs.TableContract``).  Checks return violation rows (empty when
 clean) so they can gate a write; ``conform`` raises instead of letting a value
 wrap or vanish.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens import specs
 from marketlens.session import checkpoint_root
+from marketlens.sources import versions
 
 
 class ContractViolation(ValueError):
@@ -22,9 +23,17 @@ class ContractViolation(ValueError):
 
 
 def ensure_table(spark: SparkSession, path: str, contract: specs.TableContract) -> DataFrame:
-    """Create the table at ``path`` with its declared columns if absent; existing rows are kept."""
-    spark.createDataFrame([], contract.schema).write.mode("ignore").parquet(path)
-    return spark.read.schema(contract.schema).parquet(path)
+    """Create the table at ``path`` with its declared columns if absent; existing rows are kept.
+
+    Raises if the stored columns are not the declared ones.
+    """
+    if versions.current_path(spark, path) is None:
+        versions.replace(spark.createDataFrame([], contract.schema), path)
+    table = versions.read(spark, path)
+    declared = [(f.name, f.dataType) for f in contract.schema.fields]
+    if [(f.name, f.dataType) for f in table.schema.fields] != declared:
+        raise ContractViolation(f"{contract.name}: the stored columns are {table.schema.simpleString()}")
+    return table
 
 
 def ensure_tables(spark: SparkSession, root: str,
@@ -35,7 +44,7 @@ def ensure_tables(spark: SparkSession, root: str,
     for name, contract in contracts.items():
         table = ensure_table(spark, f"{root.rstrip('/')}/{name}", contract)
         parts.append(table.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.lit(len(contract.schema.fields)).alias("column_count"), "row_count"))
+            F.lit(name).alias("table_name"), F.lit(len(table.columns)).alias("column_count"), "row_count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -71,6 +80,8 @@ def conform(df: DataFrame, contract: specs.TableContract) -> DataFrame:
     """
     casts = {f.name: F.col(f.name).try_cast(f.dataType) for f in contract.schema.fields}
     lost = [F.count_if(F.col(name).isNotNull() & cast.isNull()).alias(name) for name, cast in casts.items()]
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()  # checked and returned, but computed once
     counts = df.agg(*lost).first().asDict()
     bad = {k: v for k, v in counts.items() if v}
     if bad:
@@ -101,21 +112,13 @@ def serving_dedup(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def replace_rows(df: DataFrame, path: str) -> None:
-    """Overwrite the dataset at ``path`` with ``df``, even when ``df`` is computed from it.
-
-    The rows are first materialised in the checkpoint folder (cutting the
-    lineage back to ``path``), so the overwrite never reads what it deletes.
-    """
-    checkpoint_root(df.sparkSession)
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-
-
 def dedup_table(spark: SparkSession, path: str) -> DataFrame:
-    """Replace the serving table's rows by one copy of each distinct row."""
-    table = spark.read.parquet(path)
-    replace_rows(table.distinct(), path)
-    return spark.read.parquet(path)
+    """Replace the serving table's rows by one copy of each distinct row; return them with their copies."""
+    counted = serving_dedup(versions.read(spark, path))
+    checkpoint_root(spark)
+    counted = counted.checkpoint()
+    versions.replace(counted.drop("copies"), path)
+    return counted
 
 
 def _nulls_last(columns: list[str]) -> F.Column:
@@ -146,15 +149,12 @@ def upsert_product_summary(fresh: DataFrame, published: DataFrame, run_time: dt.
 
 
 def upsert_serving_table(spark: SparkSession, path: str, fresh: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """Merge a fresh product summary into the serving table at ``path`` and replace its rows.
+    """Merge a fresh product summary into the serving table at ``path``, replacing its rows in one step.
 
-    The merged rows are materialised in the checkpoint folder before the table
-    is overwritten, so the overwrite never reads what it replaces.  Rerunning
-    with the same input leaves the same rows.
+    Rerunning with the same input leaves the same rows.
     """
-    merged = upsert_product_summary(fresh, spark.read.parquet(path), run_time)
-    replace_rows(merged, path)
-    return spark.read.parquet(path)
+    versions.replace(upsert_product_summary(fresh, versions.read(spark, path), run_time), path)
+    return versions.read(spark, path)
 
 
 def published_vs_fresh(fresh: DataFrame, published: DataFrame) -> DataFrame:

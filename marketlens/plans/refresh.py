@@ -2,23 +2,28 @@
 
 Each layer is written once and read back by the next, so no layer is computed
 twice; counts come from ``Observation`` metrics collected during the writes,
-not from extra jobs.  Every job stops at its first failure and raises; a rerun
-on the same input gives the same tables (writes replace, never append).
+not from extra jobs.  Every job raises at its first failure.  Reports and serving
+tables are versioned (``marketlens.sources.versions``): new contents are written
+and checked beside the old ones, and only when all are good do they take their
+place, so a failure leaves every published table as it was and a rerun on the
+same input gives the same tables.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens import specs
 from marketlens.operators import cleaning, reports, serving
-from marketlens.session import checkpoint_root, path_exists
-from marketlens.sources import bronze, parquet
+from marketlens.session import checkpoint_root
+from marketlens.sources import bronze, parquet, versions
 from marketlens.sources import jdbc as jdbc_sink
 
 log = logging.getLogger(__name__)
@@ -42,41 +47,42 @@ def build_silver(raw: DataFrame, silver_path: str, complete_columns: Sequence[st
 
 def publish_gold(silver: DataFrame, gold_root: str, serving_root: str | None = None,
                  jdbc: dict | None = None) -> DataFrame:
-    """Build the four reports, write each to Parquet, then to its serving table.
+    """Build the four reports and publish each as a Parquet table and a serving table.
 
-    All four contracts are checked on the written reports before the first
-    serving write.  Serving tables keep their declared column types (counts as
-    INT, prices as FLOAT) and have their rows replaced: Parquet tables below
+    All four are written as new versions below ``gold_root`` and their contracts
+    checked before anything is published; if one fails, nothing changes.
+    Serving tables keep their declared column types (counts as INT, prices as
+    FLOAT) and have their rows replaced: versioned Parquet tables below
     ``serving_root``, or database tables when ``jdbc`` gives ``url`` (and
     optionally ``user``, ``password``, ``driver``), written from the Parquet
     reports so no report is computed twice.  Returns one row per report and
     sink with the rows the sink holds afterwards.
     """
     spark = silver.sparkSession
+    gold_root = gold_root.rstrip("/")
 
-    def build_and_check(name: str) -> DataFrame:
-        path = f"{gold_root.rstrip('/')}/{name}"
-        parquet.overwrite(REPORT_BUILDERS[name](silver), path)
-        return serving.conform_checked(spark.read.parquet(path), specs.SERVING_CONTRACTS[name])
+    def build_and_check(name: str) -> tuple[tuple[str, str], DataFrame]:
+        written = versions.write(REPORT_BUILDERS[name](silver), f"{gold_root}/{name}")
+        return written, serving.conform_checked(spark.read.parquet("/".join(written)), specs.SERVING_CONTRACTS[name])
 
     # The four reports are independent jobs; submitting them together keeps the cluster busy.
-    # Any failure is raised here, before the first serving write.
     with ThreadPoolExecutor(max_workers=len(REPORT_BUILDERS)) as pool:
         futures = {name: pool.submit(build_and_check, name) for name in REPORT_BUILDERS}
-        conformed = {name: future.result() for name, future in futures.items()}
-    for name, rows in conformed.items():
-        if jdbc is not None:
-            connection = {k: v for k, v in jdbc.items() if k != "url"}
+        built = {name: future.result() for name, future in futures.items()}
+    ready = [written for written, _ in built.values()]
+    if serving_root is not None:
+        serving.ensure_tables(spark, serving_root).collect()
+        ready += [versions.write(rows, f"{serving_root.rstrip('/')}/{name}") for name, (_, rows) in built.items()]
+    if jdbc is not None:
+        connection = {k: v for k, v in jdbc.items() if k != "url"}
+        for name, (_, rows) in built.items():
             jdbc_sink.write_table(rows, jdbc["url"], name, mode="overwrite", **connection)
-        if serving_root is not None:
-            path = f"{serving_root.rstrip('/')}/{name}"
-            serving.ensure_table(spark, path, specs.SERVING_CONTRACTS[name])
-            rows.write.mode("overwrite").parquet(path)
+    versions.switch(spark, ready)
     counts = []
     for name in REPORT_BUILDERS:
-        counts.append(_count(spark.read.parquet(f"{gold_root.rstrip('/')}/{name}"), name, "parquet"))
+        counts.append(_count(versions.read(spark, f"{gold_root}/{name}"), name, "parquet"))
         if serving_root is not None:
-            counts.append(_count(spark.read.parquet(f"{serving_root.rstrip('/')}/{name}"), name, "serving"))
+            counts.append(_count(versions.read(spark, f"{serving_root.rstrip('/')}/{name}"), name, "serving"))
         if jdbc is not None:
             reader = {k: v for k, v in jdbc.items() if k in ("user", "password", "driver")}
             counts.append(_count(jdbc_sink.read_table(spark, jdbc["url"], name, **reader), name, "serving"))
@@ -109,67 +115,63 @@ def full_refresh(records: DataFrame, deliveries: DataFrame, root: str, expected_
     landed = bronze.ingest(records, deliveries, f"{root}/bronze", f"{root}/quarantine", expected_files)
     silver = silver_from_bronze(landed, f"{root}/silver")
     gold = publish_gold(silver, f"{root}/gold", f"{root}/serving")
-    layers = [_count(spark.read.parquet(f"{root}/bronze"), "bronze", "parquet"),
+    layers = [_count(landed, "bronze", "parquet"),
               _count(spark.read.parquet(f"{root}/silver"), "silver", "parquet")]
     return _union(layers).unionByName(gold)
 
 
-def _committed(spark: SparkSession, log_path: str) -> DataFrame:
-    schema = "delivery_id BIGINT, silver_rows BIGINT, landed_at TIMESTAMP, run_id STRING"
-    if not path_exists(spark, log_path):
+COMMIT_SCHEMA = "delivery_id BIGINT, silver_rows BIGINT, landed_at TIMESTAMP, run STRING"
+
+
+def committed_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery processed so far, with its silver rows and the run that wrote them."""
+    return versions.read(spark, f"{root.rstrip('/')}/commits", T.StructType.fromDDL(COMMIT_SCHEMA))
+
+
+def committed_silver(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The silver rows of all committed runs (each run has a folder of its own)."""
+    runs = [r["run"] for r in committed_deliveries(spark, root).where("silver_rows > 0").select("run").distinct().collect()]
+    if not runs:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(log_path)
+    return spark.read.schema(schema).parquet(*[f"{root.rstrip('/')}/silver/{run}" for run in sorted(runs)])
 
 
-def incremental_run(raw: DataFrame, deliveries: DataFrame, root: str, max_deliveries: int | None = None,
-                    run_id: str = "run") -> int:
-    """Process the next uncommitted deliveries (in delivered_at, delivery_id order); return how many.
+def incremental_refresh(raw: DataFrame, deliveries: DataFrame, root: str, max_deliveries: int | None = None) -> DataFrame:
+    """Add the silver rows of all deliveries not yet processed and rebuild the reports; return the commit log.
 
-    Silver is partitioned by delivery and written with dynamic partition
-    overwrite, then the deliveries are appended to the commit log.  A run that
-    stops before the log append is redone by the next run, whose overwrite
-    replaces any partial partitions, so rows are never doubled or lost.
+    One run takes everything pending, in (delivered_at, delivery_id) order up to
+    ``max_deliveries`` if given.  It writes its silver rows to a folder of its
+    own; the commit log, replaced in one step, is what makes them count.  A run
+    that stops before that leaves a folder nobody reads, and the next run starts
+    over.  The reports note the log they were built from, so a run that stops
+    after the commit has them rebuilt by the next one, even if nothing is pending.
     """
     spark = raw.sparkSession
     root = root.rstrip("/")
-    log_path = f"{root}/commit_log"
-    committed = _committed(spark, log_path).select("delivery_id").distinct()
-    present = raw.select("delivery_id").distinct()
-    pending = (present.join(committed, "delivery_id", "left_anti")
-               .join(deliveries.select("delivery_id", "delivered_at"), "delivery_id", "left")
-               .orderBy(F.col("delivered_at").asc_nulls_last(), "delivery_id"))
-    if max_deliveries is not None:
-        pending = pending.limit(max_deliveries)
     checkpoint_root(spark)
-    chosen = pending.select("delivery_id").checkpoint()
-    count = chosen.count()
-    if not count:
-        return 0
-    rows = raw.join(chosen, "delivery_id", "left_semi")
-    clean = cleaning.silver_listings(rows)
-    parquet.overwrite_partitions(clean, f"{root}/silver", ["delivery_id"])
-    written = spark.read.parquet(f"{root}/silver").join(chosen, "delivery_id", "left_semi")
-    per_delivery = written.groupBy(F.col("delivery_id").cast("bigint").alias("delivery_id")).agg(
-        F.count(F.lit(1)).alias("silver_rows"))
-    landed = rows.groupBy("delivery_id").agg(F.max("landed_at").alias("landed_at"))
-    entry = (landed.join(per_delivery, "delivery_id", "left")
-             .select("delivery_id", F.coalesce("silver_rows", F.lit(0)).cast("bigint").alias("silver_rows"),
-                     "landed_at", F.lit(run_id).alias("run_id")))
-    entry.write.mode("append").parquet(log_path)
-    silver = spark.read.parquet(f"{root}/silver")
-    for name, build in REPORT_BUILDERS.items():
-        parquet.overwrite(build(silver), f"{root}/gold/{name}")
-    return count
-
-
-def incremental_refresh(raw: DataFrame, deliveries: DataFrame, root: str,
-                        max_deliveries_per_run: int | None = None) -> DataFrame:
-    """Run incremental refreshes until every delivery is committed; return the commit log."""
-    run = 0
-    while incremental_run(raw, deliveries, root, max_deliveries_per_run, run_id=f"run-{run}"):
-        run += 1
-    log_rows = _committed(raw.sparkSession, f"{root.rstrip('/')}/commit_log")
-    return log_rows.select("delivery_id", "silver_rows", "landed_at")
+    done = committed_deliveries(spark, root)
+    pending = (raw.groupBy("delivery_id").agg(F.max("landed_at").alias("landed_at"))
+               .join(done.select("delivery_id"), "delivery_id", "left_anti"))
+    if max_deliveries is not None:
+        order = deliveries.groupBy("delivery_id").agg(F.min("delivered_at").alias("delivered_at"))
+        pending = (pending.join(order, "delivery_id", "left")
+                   .orderBy(F.col("delivered_at").asc_nulls_last(), "delivery_id").limit(max_deliveries).drop("delivered_at"))
+    pending = pending.checkpoint()
+    schema = cleaning.silver_listings(raw).schema
+    if not pending.isEmpty():
+        run = f"run-{uuid.uuid4().hex[:16]}"
+        clean = cleaning.silver_listings(raw.join(pending.select("delivery_id"), "delivery_id", "left_semi").select(*raw.columns))
+        clean.write.parquet(f"{root}/silver/{run}")
+        added = spark.read.schema(schema).parquet(f"{root}/silver/{run}").groupBy("delivery_id").agg(F.count(F.lit(1)).alias("silver_rows"))
+        entries = pending.join(added, "delivery_id", "left").select(
+            "delivery_id", F.coalesce("silver_rows", F.lit(0)).cast("bigint").alias("silver_rows"), "landed_at", F.lit(run).alias("run"))
+        versions.replace(done.unionByName(entries), f"{root}/commits")
+    log_version = versions.current_path(spark, f"{root}/commits")
+    built_from = versions.read(spark, f"{root}/gold/built_from", T.StructType.fromDDL("log STRING")).first()
+    if log_version is not None and (built_from is None or built_from["log"] != log_version):
+        publish_gold(committed_silver(spark, root, schema), f"{root}/gold")
+        versions.replace(spark.createDataFrame([(log_version,)], "log STRING"), f"{root}/gold/built_from")
+    return committed_deliveries(spark, root).select("delivery_id", "silver_rows", "landed_at")
 
 
 _REPORT_COUNT_SQL = {

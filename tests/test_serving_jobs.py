@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from marketlens import entrypoints as E
 from marketlens import specs
 from marketlens.operators import cleaning, reports, serving
 from marketlens.plans import refresh
-from marketlens.sources import parquet
+from marketlens.sources import parquet, versions
 
 
 def test_conform_raises_on_overflow(spark):
@@ -37,15 +36,18 @@ def test_ensure_table_keeps_rows(spark, scratch):
     path = f"{scratch}/category_summary"
     contract = specs.CATEGORY_SUMMARY_CONTRACT
     assert serving.ensure_table(spark, path, contract).count() == 0
-    spark.createDataFrame([("c", 1, 1.0, 1.0, 1.0, 1.0)], contract.schema).write.mode("append").parquet(path)
+    versions.replace(spark.createDataFrame([("c", 1, 1.0, 1.0, 1.0, 1.0)], contract.schema), path)
     assert serving.ensure_table(spark, path, contract).count() == 1
+    versions.replace(spark.createDataFrame([(1,)], "other INT"), path)
+    with pytest.raises(serving.ContractViolation, match="stored columns"):
+        serving.ensure_table(spark, path, contract)
 
 
 def test_dedup_table_in_place(spark, scratch):
     path = f"{scratch}/served"
-    spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (2, None), (3, "b")], "k INT, v STRING") \
-        .write.parquet(path)
-    assert sorted(serving.dedup_table(spark, path).collect()) == [(1, "a"), (2, None), (3, "b")]
+    versions.replace(spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (2, None), (3, "b")], "k INT, v STRING"), path)
+    assert sorted(serving.dedup_table(spark, path).collect()) == [(1, "a", 2), (2, None, 2), (3, "b", 1)]
+    assert sorted(versions.read(spark, path).collect()) == [(1, "a"), (2, None), (3, "b")]
 
 
 def test_upsert_is_idempotent(spark, tables):
@@ -75,7 +77,7 @@ def test_gold_publish_twice_gives_same_tables(spark, tables, scratch):
     counts = {(r["report"], r["sink"]): r["row_count"] for r in first}
     for name in refresh.REPORT_BUILDERS:
         assert counts[(name, "parquet")] == counts[(name, "serving")]
-    served = spark.read.parquet(f"{scratch}/serving/category_summary")
+    served = versions.read(spark, f"{scratch}/serving/category_summary")
     assert [f.dataType.simpleString() for f in served.schema.fields] == \
         [f.dataType.simpleString() for f in specs.CATEGORY_SUMMARY_CONTRACT.schema.fields]
 
@@ -97,24 +99,63 @@ def test_full_refresh_layers_agree(spark, tables, scratch):
     assert again == out
 
 
-def test_incremental_refresh_resumes_without_doubling(spark, tables, scratch):
-    folder = f"{tables}/sf0.01"
-    raw = E.listing_rows(spark, folder)
-    deliveries = E.deliveries(spark, folder)
-    # A run that stopped after writing silver but before committing: its partitions exist, the log does not.
-    first = [r["delivery_id"] for r in raw.select("delivery_id").distinct().orderBy("delivery_id").limit(1).collect()]
-    partial = cleaning.silver_listings(raw.where(F.col("delivery_id").isin(first)))
-    parquet.overwrite_partitions(partial, f"{scratch}/silver", ["delivery_id"])
-    assert refresh.incremental_run(raw, deliveries, scratch, max_deliveries=1, run_id="a") == 1
-    log = refresh.incremental_refresh(raw, deliveries, scratch, max_deliveries_per_run=1)
-    held = spark.read.parquet(f"{scratch}/silver")
+def test_failing_report_leaves_published_tables(spark, tables, scratch, monkeypatch):
+    silver = E.silver(spark, f"{tables}/sf0.001")
+    refresh.publish_gold(silver, f"{scratch}/gold", f"{scratch}/serving").collect()
+    before = {name: versions.current_path(spark, f"{scratch}/{layer}/{name}") for name in refresh.REPORT_BUILDERS for layer in ("gold", "serving")}
+
+    def broken(rows):
+        raise ValueError("made up for the test")
+
+    monkeypatch.setitem(refresh.REPORT_BUILDERS, "top_products", broken)
+    with pytest.raises(ValueError, match="made up"):
+        refresh.publish_gold(silver.limit(5), f"{scratch}/gold", f"{scratch}/serving")
+    assert before == {name: versions.current_path(spark, f"{scratch}/{layer}/{name}") for name in before for layer in ("gold", "serving")}
+
+
+def test_table_stays_when_a_write_stops_before_the_switch(spark, scratch):
+    table = f"{scratch}/t"
+    versions.replace(spark.range(3), table)
+    versions.write(versions.read(spark, table).where("id > 0"), table)
+    assert versions.read(spark, table).count() == 3
+    versions.replace(versions.read(spark, table).where("id > 0"), table)
+    assert versions.read(spark, table).count() == 2
+
+
+def test_incremental_refresh_resumes_after_any_stop(spark, tables, scratch, monkeypatch):
+    folder = f"{tables}/sf0.001"
+    raw, deliveries = E.listing_rows(spark, folder), E.deliveries(spark, folder)
     expected = cleaning.silver_listings(raw)
-    assert held.count() == expected.count()
-    per = {r["delivery_id"]: r["silver_rows"] for r in log.collect()}
-    want = {r["delivery_id"]: r["count"] for r in expected.groupBy("delivery_id").count().collect()}
-    assert {k: v for k, v in per.items() if v} == want
-    assert refresh.incremental_run(raw, deliveries, scratch) == 0
-    assert os.path.isdir(f"{scratch}/gold/product_summary")
+    original = versions.replace
+
+    def stop_at(name):
+        def replace(df, table):
+            if table.endswith(name):
+                raise InterruptedError(name)
+            original(df, table)
+        return replace
+
+    # Stopped after the silver write, after the commit, and after the reports.
+    for name in ("commits", "built_from"):
+        monkeypatch.setattr(versions, "replace", stop_at(name))
+        with pytest.raises(InterruptedError):
+            refresh.incremental_refresh(raw, deliveries, scratch, max_deliveries=3)
+    monkeypatch.setattr(versions, "replace", original)
+    refresh.incremental_refresh(raw, deliveries, scratch, max_deliveries=3)
+    commits = refresh.incremental_refresh(raw, deliveries, scratch)
+    held = refresh.committed_silver(spark, scratch, expected.schema)
+    assert held.count() == expected.count() and held.exceptAll(expected).isEmpty()
+    assert {r["delivery_id"]: r["silver_rows"] for r in commits.where("silver_rows > 0").collect()} == {
+        r["delivery_id"]: r["count"] for r in expected.groupBy("delivery_id").count().collect()}
+    assert versions.read(spark, f"{scratch}/gold/product_summary").count() == reports.product_summary(expected).count()
+
+
+def test_incremental_refresh_when_every_row_is_dropped(spark, tables, scratch):
+    raw = E.listing_rows(spark, f"{tables}/sf0.001").withColumn("rating", F.lit(None).cast("string"))
+    commits = refresh.incremental_refresh(raw, E.deliveries(spark, f"{tables}/sf0.001"), scratch)
+    assert commits.count() == raw.select("delivery_id").distinct().count()
+    assert commits.where("silver_rows > 0").isEmpty()
+    assert versions.read(spark, f"{scratch}/gold/top_products").isEmpty()
 
 
 def test_conform_checked_reports_nulls_and_domains(spark):
@@ -129,7 +170,7 @@ def test_conform_checked_reports_nulls_and_domains(spark):
 def test_upsert_serving_table_in_place(spark, tables, scratch):
     folder = f"{tables}/odd"
     path = f"{scratch}/product_summary"
-    E.published_products(spark, folder).write.parquet(path)
+    versions.replace(E.published_products(spark, folder), path)
     fresh = reports.product_summary(E.silver(spark, folder))
     when = dt.datetime(2025, 1, 1)
     first = sorted(map(tuple, serving.upsert_serving_table(spark, path, fresh, when).collect()), key=str)
