@@ -13,11 +13,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _whole_quotient(numerator: Column, denominator: Column) -> Column:
+    """Integer division of exact decimals; NULL where the result would not fit a BIGINT."""
+    fits = numerator.cast("double") < denominator.cast("double") * F.lit(9.2e18)
+    return F.when(fits, F.call_function("div", numerator, denominator))
+
+
 def _half_up_mean(total: Column, n: Column, scale: int, places: int) -> Column:
     """``total / n`` half up to ``places`` as DOUBLE, for a ``total`` with ``scale`` fractional digits."""
     unit, step = 10 ** scale, 10 ** places
     scaled = (F.abs(total) * F.lit(unit)).cast("decimal(38,0)")
-    whole = F.call_function("div", (scaled * F.lit(2 * step) + n * F.lit(unit)).cast("decimal(38,0)"),
+    whole = _whole_quotient((scaled * F.lit(2 * step) + n * F.lit(unit)).cast("decimal(38,0)"),
                             (n * F.lit(2 * unit)).cast("decimal(38,0)"))
     return F.when(n > 0, F.signum(total) * whole / F.lit(step)).cast("double")
 
@@ -32,13 +38,14 @@ def half_up_quotient(numerator: Column, denominator: Column, places: int) -> Col
     """``numerator / denominator`` rounded half up (away from zero) to ``places``, exactly.
 
     Both arguments must be exact integers (unscaled decimals or integer columns).
-    The result is a DECIMAL(38, places); NULL when the denominator is 0.
+    The result is a DECIMAL(38, places); NULL when the denominator is 0 or
+    the quotient times 10^places does not fit a BIGINT.
     """
     num = numerator.cast("decimal(38,0)")
     den = denominator.cast("decimal(38,0)")
     step = 10 ** places
     twice = (F.abs(num) * F.lit(2 * step) + F.abs(den)).cast("decimal(38,0)")
-    whole = F.call_function("div", twice, (F.abs(den) * F.lit(2)).cast("decimal(38,0)"))
+    whole = _whole_quotient(twice, (F.abs(den) * F.lit(2)).cast("decimal(38,0)"))
     signed = (whole * F.signum(num).cast("int") * F.signum(den).cast("int")).cast("decimal(38,0)")
     scaled = signed * F.lit(1).cast(f"decimal(38,{places})") / F.lit(step) if places else signed
     return F.when(den != 0, scaled.cast(f"decimal(38,{places})"))

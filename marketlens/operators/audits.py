@@ -3,8 +3,6 @@ near-duplicate titles, heavy-hitter products and late arrivals."""
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,15 +45,10 @@ def product_category_conflicts(silver: DataFrame) -> DataFrame:
                     (F.col("_rows") + F.col("_main.neg_n")).alias("variant_rows")))
 
 
-def normal_title_text(title: str | None) -> str | None:
-    """NFKC form, lower case, white-space runs as one space, trimmed."""
-    if title is None:
-        return None
-    return " ".join(unicodedata.normalize("NFKC", title).lower().split())
-
-
 def normal_title(titles: F.Column) -> F.Column:
-    """Vectorised ``normal_title_text`` as a pandas UDF (Spark has no built-in NFKC normalisation).
+    """NFKC form, lower case, white-space runs as one space, trimmed.
+
+    A pandas UDF, as Spark has no built-in NFKC normalisation.
 
     The function is built here so it is shipped to executors by value and needs
     no installed package there.

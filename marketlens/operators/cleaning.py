@@ -41,8 +41,18 @@ def parsed_measures(df: DataFrame) -> dict[str, Column]:
 
 
 def parse_measures(df: DataFrame) -> DataFrame:
-    """Replace the measure text columns by their parsed values, in place."""
-    return df.withColumns(parsed_measures(df))
+    """Replace the measure text columns by their parsed values, in place.
+
+    The values pass through a one-element generator rather than a projection.  To the optimizer they
+    are then plain columns: filters on them are not rewritten into filters on the long parse
+    expressions, from which constraint inference would derive exponentially many more.
+    """
+    parsed = parsed_measures(df)
+    if not parsed:
+        return df
+    one = F.array(F.struct(*[c.alias(f"_parsed_{name}") for name, c in parsed.items()]))
+    wide = df.select("*", F.inline(one))
+    return wide.select(*[F.col(f"_parsed_{c}").alias(c) if c in parsed else F.col(f"`{c}`") for c in df.columns])
 
 
 def price_difference(actual: str | Column = "actual_price",
@@ -71,26 +81,8 @@ def add_scores(df: DataFrame) -> DataFrame:
     })
 
 
-CONSTRAINT_PROPAGATION = "spark.sql.constraintPropagation.enabled"
-
-
-def limit_constraint_inference(spark) -> None:
-    """Switch off Catalyst's constraint inference for the session.
-
-    The completeness filter is pushed beneath the projection that parses the
-    measures, and for every aliased parse expression the optimizer rewrites its
-    whole set of inferred constraints, roughly doubling it: planning a query on
-    silver then takes seconds and can exhaust a small driver heap.  The rules
-    fed by inferred constraints only add redundant filters here, so results are
-    unchanged.
-    """
-    if spark.conf.get(CONSTRAINT_PROPAGATION, "true") != "false":
-        spark.conf.set(CONSTRAINT_PROPAGATION, "false")
-
-
 def drop_incomplete_rows(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Drop rows with a NULL (or NaN) in any of ``columns`` (default: all); repeats are kept."""
-    limit_constraint_inference(df.sparkSession)
     subset = list(df.columns if columns is None else columns)
     return df.dropna(how="any", subset=subset)
 
@@ -101,8 +93,7 @@ def silver_listings(raw: DataFrame, complete_columns: Iterable[str] | None = Non
     ``complete_columns`` names the columns whose NULLs drop a row; by default
     every column does.  Bookkeeping columns such as a corrupt-record flag should
     be left out of it.  The drop runs before the labels are derived (labels are
-    never NULL, and price_difference is NULL exactly when a price is), so the
-    filter that Spark pushes towards the scan stays small.
+    never NULL, and price_difference is NULL exactly when a price is).
     """
     typed = parse_measures(rename_columns(raw))
     subset = list(typed.columns if complete_columns is None else complete_columns)

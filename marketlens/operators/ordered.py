@@ -51,11 +51,14 @@ def with_preceding(df: DataFrame, key: str, order: Sequence[str], values: Sequen
                    (local["_part"] == bounds["_part"]) & (local[key] == bounds["_last_key"]))
              .select(local["_part"].alias("_from_part"), local[key].alias("_carry_key"),
                      F.struct(*[local[c] for c in order + values]).alias("_row")))
-    prefix = (bounds.select("_part", "_first_key")
-              .join(F.broadcast(carry), (F.col("_carry_key") == F.col("_first_key"))
-                    & (F.col("_from_part") < F.col("_part")))
-              .groupBy("_part", "_first_key")
-              .agg(F.slice(F.sort_array(F.collect_list("_row"), asc=False), 1, k).alias("_carried")))
+    # Each partition asks, just before its own carried rows, for the k rows before it.  Between two
+    # carried rows of a key stands one question at most, so 2k places back hold them.
+    questions = bounds.select(F.col("_first_key").alias("_carry_key"), F.col("_part").alias("_from_part"),
+                              F.lit(0).alias("_asked"))
+    places = questions.unionByName(carry.withColumn("_asked", F.lit(1)), allowMissingColumns=True)
+    before = Window.partitionBy("_carry_key").orderBy("_from_part", "_asked", "_row").rowsBetween(-2 * k, -1)
+    prefix = (places.withColumn("_carried", F.slice(F.reverse(F.collect_list("_row").over(before)), 1, k))
+              .where("_asked = 0").select(F.col("_from_part").alias("_part"), F.col("_carry_key").alias("_first_key"), "_carried"))
 
     joined = local.join(F.broadcast(prefix),
                         (local["_part"] == prefix["_part"]) & (local[key] == prefix["_first_key"]), "left")

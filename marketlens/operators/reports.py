@@ -2,11 +2,9 @@
 
 Aggregations are plain ``groupBy().agg()`` with partial (map-side) aggregation,
 so a hot product or category is combined inside each task before the shuffle.
-Ranking avoids a window over all rows of a category: the distinct ranking keys
-are aggregated first, ranked (top products keep only ranks up to k before the
-shuffle; full ranks use a range-partitioned running count), and joined back;
-adaptive execution broadcasts the ranked-key table when its measured size allows
-and splits skewed join partitions otherwise.
+Top products trim every category to its first ranks before the shuffle.  Full ranks
+avoid a window over all rows of a category: the distinct ranking keys are
+aggregated, ranked with a range-partitioned running count, and joined back.
 """
 
 from __future__ import annotations
@@ -71,22 +69,6 @@ def discount_effectiveness(silver: DataFrame) -> DataFrame:
     )
 
 
-def ranked_keys(scored: DataFrame, partition: str = "category",
-                keys: tuple[str, ...] = RANK_KEYS, limit: int | None = None) -> DataFrame:
-    """Dense rank of the distinct descending ``keys`` within ``partition``.
-
-    Works on distinct keys, not rows, so a category with many repeated rows costs
-    one row per distinct key.  With ``limit`` only ranks up to it are kept, and
-    Spark trims candidates before the shuffle (WindowGroupLimit).
-    """
-    distinct = scored.select(partition, *keys).distinct()
-    order = Window.partitionBy(partition).orderBy(*[F.col(k).desc() for k in keys])
-    ranked = distinct.withColumn("rank", F.dense_rank().over(order).cast("int"))
-    if limit is not None:
-        ranked = ranked.where(F.col("rank") <= F.lit(limit))
-    return ranked
-
-
 def dense_ranks(scored: DataFrame, partition: str = "category", keys: tuple[str, ...] = RANK_KEYS) -> DataFrame:
     """Dense rank of every distinct descending key within ``partition``, skew-safe.
 
@@ -108,12 +90,16 @@ def category_dense_rank(silver: DataFrame) -> DataFrame:
 
 
 def top_products(silver: DataFrame, k: int = 5) -> DataFrame:
-    """Silver rows ranked in the top ``k`` of their category, every tie kept."""
-    scored = add_scores(silver)
-    ranks = ranked_keys(scored, limit=k)
-    joined = scored.join(ranks, on=["category", *RANK_KEYS], how="inner")
-    return joined.select("product_id", "product_title", "category", "rating", "rating_count",
-                         "discounted_price", "rank")
+    """Silver rows ranked in the top ``k`` of their category, every tie kept.
+
+    Rows are ranked directly: every task drops rows outside its own top ``k`` of a category before
+    the only shuffle (WindowGroupLimit).
+    """
+    columns = ("product_id", "product_title", "category", "rating", "rating_count", "discounted_price")
+    order = Window.partitionBy("category").orderBy(*[F.col(c).desc() for c in RANK_KEYS])
+    ranked = add_scores(silver).select(*columns, *[c for c in RANK_KEYS if c not in columns],
+                                       F.dense_rank().over(order).cast("int").alias("rank"))
+    return ranked.where(F.col("rank") <= k).select(*columns, "rank")
 
 
 _PRODUCT_ROWS = """

@@ -57,8 +57,9 @@ def rating_discount_cube(silver: DataFrame) -> DataFrame:
 
 
 def capture_month(c: str = "captured_at") -> F.Column:
-    """'YYYY-MM' of a timestamp in the session time zone (UTC)."""
-    return F.date_format(F.col(c), "yyyy-MM")
+    """'YYYY-MM' of a timestamp in UTC, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c)) / 86_400).cast("int"))
+    return F.substring(day.cast("string"), 1, 7)
 
 
 def monthly_discount_effectiveness(silver: DataFrame) -> DataFrame:

@@ -11,15 +11,15 @@ from marketlens.operators.ordered import with_running_total
 QUARTILES = (("q1", "0.25"), ("median", "0.5"), ("q3", "0.75"))
 
 
-def approx_distinct_products(silver: DataFrame, group: str = "category", rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct products per group (relative standard deviation ``rsd``).
+def approx_distinct_products(silver: DataFrame, group: str = "category", log_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct products per group, from ``2 ** log_registers`` registers.
 
-    The sketch is a fixed-size partial aggregate, so the estimate costs the same
-    whatever the group's size.  With rsd 0.02 a 10% error is five standard
-    deviations.
+    The sketch is a partial aggregate of bounded size.  It lists the values of small groups, which
+    makes their counts exact; for large ones the standard error is under 1%.
     """
     return silver.groupBy(group).agg(
-        F.greatest(F.approx_count_distinct("product_id", rsd), F.lit(1)).cast("bigint").alias("est_products"))
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("product_id", F.lit(log_registers))), F.lit(1))
+        .cast("bigint").alias("est_products"))
 
 
 def approx_price_quantiles(silver: DataFrame, group: str = "category", accuracy: int = 10_000) -> DataFrame:
@@ -61,44 +61,21 @@ def exact_price_quantiles(silver: DataFrame, group: str = "discount_bucket") ->
     return picked.select(*out)
 
 
-def local_top_distinct(df: DataFrame, order: list[tuple[str, bool]], key: list[str], n: int) -> DataFrame:
-    """Each task's first ``n`` distinct rows (by ``key``) in ``order``, as (column, ascending) pairs.
-
-    Every row of the global first ``n`` distinct rows is among the first ``n``
-    distinct rows of each task that holds a copy of it, so the union of these
-    per-task lists (at most n rows per task) contains the exact answer.  Runs as
-    pandas over Arrow batches inside each task, keeping at most n rows between
-    batches; nothing is shuffled.
-    """
-    columns = [c for c, _ in order]
-    ascending = [a for _, a in order]
-
-    def keep_top(batches):
-        import pandas as pd
-        best = None
-        for batch in batches:
-            both = batch if best is None else pd.concat([best, batch], ignore_index=True)
-            best = (both.drop_duplicates(subset=key)
-                    .sort_values(columns, ascending=ascending, kind="mergesort").head(n))
-        if best is not None:
-            yield best
-
-    return df.mapInPandas(keep_top, df.schema)
-
-
 def top_discounted_listings(silver: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most deeply discounted distinct listing records, with their position.
 
-    Each task first keeps its own top ``n`` distinct records, so only a few
-    rows per task are de-duplicated and sorted globally (``orderBy().limit(n)``
-    then keeps n rows per task as well).
+    Distinct records are first counted per discount to find the lowest one that can still matter;
+    only records from there up are de-duplicated and sorted.
     """
-    order = [("discount_percentage", False), ("price_difference", False), ("delivery_id", True), ("line_no", True)]
-    sort = [F.col(c).asc() if a else F.col(c).desc() for c, a in order]
+    order = [F.desc("discount_percentage"), F.desc("price_difference"), F.asc("delivery_id"), F.asc("line_no")]
     records = silver.select("product_id", "delivery_id", "line_no", "discount_percentage", "price_difference")
-    candidates = local_top_distinct(records, order, ["delivery_id", "line_no"], n)
-    top = candidates.dropDuplicates(["delivery_id", "line_no"]).orderBy(*sort).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*sort)).cast("int").alias("position"),
+    per_discount = records.groupBy("discount_percentage").agg(F.count_distinct("delivery_id", "line_no").alias("records"))
+    higher = Window.orderBy(F.desc("discount_percentage")).rowsBetween(Window.unboundedPreceding, -1)
+    needed = per_discount.withColumn("above", F.coalesce(F.sum("records").over(higher), F.lit(0))).where(F.col("above") < n)
+    cut = needed.agg(F.min("discount_percentage")).first()[0]
+    top = (records.where(F.col("discount_percentage") >= F.lit(cut))
+           .dropDuplicates(["delivery_id", "line_no"]).orderBy(*order).limit(n))
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
                       "product_id", "delivery_id", "line_no", "discount_percentage", "price_difference")
 
 

@@ -14,9 +14,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
-    # Null filters over many parsed columns make constraint inference grow very large;
-    # the rules it feeds add nothing to these plans.
-    "spark.sql.constraintPropagation.enabled": "false",
     "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
 }

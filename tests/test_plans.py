@@ -32,6 +32,8 @@ def test_reports_shuffle_once(spark, tables):
 def test_top_products_limits_ranks_before_the_shuffle(spark, tables):
     text = plan(E.top_products(spark, f"{tables}/sf0.01"))
     assert "WindowGroupLimit" in text
+    assert text.count("FileScan") == 1 and text.count("Exchange") == 1
+    assert text.index("WindowGroupLimit", text.index("Exchange")) > 0  # trimmed below the shuffle
 
 
 def test_profile_columns_pruned_at_the_scan(spark, tables):
@@ -64,7 +66,6 @@ def test_dense_ranks_and_quartiles_window_per_range_partition(spark, tables):
         assert all(w.startswith("_part") for w in row_level)
 
 
-def test_top_discounted_listings_shuffles_only_candidates(spark, tables):
+def test_top_discounted_listings_sorts_only_candidates(spark, tables):
     text = plan(E.top_discounted_listings(spark, f"{tables}/sf0.01"))
-    assert "MapInPandas" in text or "MapInArrow" in text
-    assert "TakeOrderedAndProject" in text
+    assert "TakeOrderedAndProject" in text and "Python" not in text

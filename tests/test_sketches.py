@@ -94,17 +94,20 @@ def test_heavy_hitters_keep_ties_at_the_boundary(spark):
     assert got == {"A": (5, 1, 0.416667), "B": (3, 2, 0.25), "C": (3, 2, 0.25)}
 
 
-def test_local_top_distinct_with_copies_across_partitions(spark):
+def test_top_discounts_with_copies_across_partitions(spark):
     import random
     rng = random.Random(5)
     rows = [(f"P{i % 13}", i, 1, rng.randint(0, 60), i % 7) for i in range(300)]
     rows += [r for r in rows if r[3] > 50] * 3
     rng.shuffle(rows)
-    df = spark.createDataFrame(rows, "product_id STRING, delivery_id INT, line_no INT, pct INT, diff INT")
-    df = df.repartition(11)
-    order = [("pct", False), ("diff", False), ("delivery_id", True), ("line_no", True)]
-    got = sketches.local_top_distinct(df, order, ["delivery_id", "line_no"], 10).dropDuplicates(
-        ["delivery_id", "line_no"]).collect()
+    df = spark.createDataFrame(rows, "product_id STRING, delivery_id INT, line_no INT, discount_percentage INT, price_difference INT")
+    got = sketches.top_discounted_listings(df.repartition(11), 10).orderBy("position").collect()
     ranked = sorted(set(rows), key=lambda r: (-r[3], -r[4], r[1], r[2]))[:10]
-    top = sorted(got, key=lambda r: (-r["pct"], -r["diff"], r["delivery_id"], r["line_no"]))[:10]
-    assert [tuple(r) for r in top] == ranked
+    assert [tuple(r) for r in got] == [(i, *row) for i, row in enumerate(ranked, 1)]
+    assert sketches.top_discounted_listings(df.limit(0), 10).count() == 0
+
+
+def test_distinct_estimates_of_small_groups_are_exact(spark):
+    df = spark.range(27_000).selectExpr("cast(id % 3000 as string) as category", "cast(id as string) as product_id")
+    rows = sketches.approx_distinct_products(df)
+    assert rows.where("abs(est_products - 9) > 0.9").count() == 0
