@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlens import specs
 from marketlens.functions.banding import band_label, band_score
 from marketlens.functions.parsing import lenient_decimal, parse_decimal_text, parse_int_text
-from marketlens.operators import (audits, cleaning, graph, history, models, profiling, reports, reviewers, rollups,
+from marketlens.operators import (alerts, audits, cleaning, graph, history, models, profiling, reports, reviewers, rollups,
                                   serving, sketches)
 from marketlens.plans import refresh
 from marketlens.session import scratch_path
@@ -229,6 +229,11 @@ def latest_listing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return history.latest_snapshot(silver(spark, folder))
 
 
+def discount_engagement_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings gained per day and change of rating while each discount band applied to a product."""
+    return history.discount_engagement_effect(silver(spark, folder))
+
+
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's first, last, lowest and highest price and distinct prices."""
     return history.price_history(silver(spark, folder))
@@ -393,6 +398,15 @@ def bronze_union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.union_by_name([from_csv.select(*columns), landed], columns)
 
 
+def delivery_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per delivery and column against earlier deliveries; alerts also go to a folder of their own."""
+    checked = scratch_path(spark, "delivery-quality")
+    alerts.delivery_quality(listing_rows(spark, folder)).write.parquet(checked)
+    result = spark.read.parquet(checked)
+    result.where("alert").write.parquet(scratch_path(spark, "delivery-alerts"))
+    return result
+
+
 # ---- reviewers and review text ----------------------------------------------------------
 
 def reviewer_explode(spark: SparkSession, folder: str) -> DataFrame:

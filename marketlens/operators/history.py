@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.rounding import half_up_quotient, unscaled
+from marketlens.functions.rounding import half_up_quotient, rounded_mean, unscaled
+from marketlens.functions.sqltext import duck_rounded_mean
 from marketlens.operators.cleaning import with_distinct_silver, with_silver
 from marketlens.operators.ordered import with_preceding
 
@@ -97,6 +98,43 @@ def rating_count_velocity(silver: DataFrame) -> DataFrame:
                     ((F.col("_last.rating_count") - F.col("_first.rating_count")) / days).alias("per_day")))
 
 
+def discount_engagement_effect(silver: DataFrame) -> DataFrame:
+    """Per discount band: ratings gained per day and change of rating while it applied to a product.
+
+    Two consecutive snapshots of a product bound an interval, which belongs to
+    the earlier one's band.  Of snapshots taken at the same moment the last
+    landed counts.
+    """
+    state = F.max(F.struct("delivery_id", "line_no", "discount_bucket", "rating", "rating_count")).alias("_s")
+    moments = silver.groupBy("product_id", "captured_at").agg(state).select(
+        "product_id", "captured_at", F.unix_micros("captured_at").alias("at"), "_s.*")
+    values = ["at", "discount_bucket", "rating", "rating_count"]
+    before = F.element_at("preceding", 1)
+    intervals = with_preceding(moments, "product_id", ["captured_at"], values, 1).where(F.size("preceding") > 0).select(
+        "product_id", before["discount_bucket"].alias("discount_bucket"),
+        (F.col("at") - before["at"]).alias("micros"),
+        (F.col("rating_count").cast("long") - before["rating_count"]).alias("gained"),
+        (F.col("rating") - before["rating"]).cast("decimal(10,6)").alias("change"))
+    days = F.sum("micros") / F.lit(86_400_000_000.0)
+    return intervals.groupBy("discount_bucket").agg(
+        F.count_distinct("product_id").alias("products"), F.count(F.lit(1)).alias("intervals"), days.alias("days"),
+        F.sum("gained").alias("ratings_gained"), (F.sum("gained") / days).alias("ratings_per_day"),
+        rounded_mean("change", 6, 4).alias("avg_rating_change"))
+
+
+# DuckDB SQL for the discount engagement effect over view listing_rows.
+DISCOUNT_ENGAGEMENT_EFFECT_SQL = with_distinct_silver(f"""
+SELECT discount_bucket, count(DISTINCT product_id) AS products, count(*) AS intervals, sum(micros) / 86400000000.0 AS days,
+       CAST(sum(gained) AS BIGINT) AS ratings_gained, sum(gained) / (sum(micros) / 86400000000.0) AS ratings_per_day,
+       {duck_rounded_mean('change', 6, 4)} AS avg_rating_change
+FROM (SELECT product_id, discount_bucket, epoch_us(lead(captured_at) OVER w) - epoch_us(captured_at) AS micros,
+             lead(rating_count) OVER w - rating_count AS gained, lead(rating) OVER w - rating AS change
+      FROM (SELECT DISTINCT ON (product_id, captured_at) * FROM silver
+            ORDER BY product_id, captured_at, delivery_id DESC, line_no DESC)
+      WINDOW w AS (PARTITION BY product_id ORDER BY captured_at))
+WHERE micros IS NOT NULL GROUP BY 1
+""")
+
 _ALL = ("product_id, product_title, category, discounted_price, actual_price, discount_percentage, rating, "
         "rating_count, about_product, user_id, user_name, review_id, review_title, review_content, img_link, "
         "product_link, delivery_id, line_no, captured_at, landed_at, price_difference, rating_bucket, "
