@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("listing_rows", "raw_csv_records", "deliveries", "published_products", "published_top_products")
+TABLES = ("listing_rows", "raw_csv_records", "deliveries", "published_products", "published_top_products",
+          "documents")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
