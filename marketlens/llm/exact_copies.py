@@ -46,3 +46,17 @@ def exact_copies(docs: DataFrame) -> DataFrame:
                                                            "group_size", "text_sha256")
     return alone.unionByName(compared).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+
+
+# DuckDB SQL for the copies of every document over view documents.
+DOCUMENT_COPIES_SQL = r"""
+WITH digests AS (
+  SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+         sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+  FROM documents),
+grouped AS (
+  SELECT *, first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY n_chars DESC, doc_id NULLS LAST) AS keep_id,
+         count(*) OVER (PARTITION BY text_sha256) AS group_size
+  FROM digests)
+SELECT doc_id, keep_id, group_size, doc_id IS NOT DISTINCT FROM keep_id AS kept, text_sha256 FROM grouped
+"""

@@ -11,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketlens.llm.exact_copies import exact_copies
+from marketlens.llm.exact_copies import DOCUMENT_COPIES_SQL, exact_copies
 from marketlens.llm.near_copies import near_copies
 from marketlens.llm.repeated_lines import similar_lines, without_repeated_lines
 from marketlens.llm.shingles import shingle_hashes, text_blocks
+from marketlens.llm.queries import document_copies
+from tests.oracle import assert_same
 from tests.llm.texts import ODD, clashing, documents, prose
 
 
@@ -67,6 +69,11 @@ def test_exact_copies_keep_the_longest(spark):
     assert exact_copies(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exact_copies_match_duckdb_sql(spark, tables, folder):
+    assert_same(document_copies(spark, f"{tables}/{folder}"), f"{tables}/{folder}", DOCUMENT_COPIES_SQL)
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
 def test_near_copies_match_all_pairs(spark, size, percent):
     base = [prose(i, 60 + 5 * i) for i in range(12)]
