@@ -41,7 +41,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
                                                F.lit(1).cast("long").alias("group_size"), "text_sha256")
     suspects = probed.where("suspect").select("doc_id", "text_sha256", "n_chars")
     first = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id").alias("keep_id")))
-    groups = suspects.groupBy("text_sha256").agg(first.alias("first"), F.count("*").alias("group_size"))
+    # Written out, so the join below is between two plain shuffles and a large group can be split.
+    groups = suspects.groupBy("text_sha256").agg(first.alias("first"), F.count("*").alias("group_size")).checkpoint()
     compared = suspects.join(groups, "text_sha256").select("doc_id", F.col("first.keep_id").alias("keep_id"),
                                                            "group_size", "text_sha256")
     return alone.unionByName(compared).select(
