@@ -120,6 +120,29 @@ def build_graph(vectors: np.ndarray, degree: int = 24, beam: int = 48, relax: fl
     return edges, entry
 
 
+def near_equal_groups(vectors: np.ndarray) -> np.ndarray:
+    """For every vector the one that stands for it in the graph.
+
+    Vectors much closer to each other than neighbours usually are would fill a search's whole beam
+    and keep it from going on.  Each is represented by the first one within half the distance that
+    separates nearest neighbours at the 90th percentile.
+    """
+    norm = np.einsum("nd,nd->n", vectors, vectors)
+    nearest = np.empty(len(vectors), vectors.dtype)
+    for at in range(0, len(vectors), QUERY_BATCH):
+        part = np.arange(at, min(at + QUERY_BATCH, len(vectors)))
+        square = norm[part][:, None] + norm - 2 * vectors[part] @ vectors.T
+        square[np.arange(len(part)), part] = np.inf
+        nearest[part] = square.min(axis=1)
+    radius = np.quantile(nearest, 0.9) / 4 if len(vectors) > 1 else 0
+    head = np.full(len(vectors), -1)
+    for i in range(len(vectors)):
+        if head[i] < 0:
+            head[(head < 0) & (norm + norm[i] - 2 * vectors @ vectors[i] <= radius)] = i
+            head[i] = i
+    return head
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, beam: int = 96) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -127,7 +150,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, beam
     precision, ties go to the smaller ``vec_id``, and a vector is no neighbour of its own id.
     Equal vectors are one node of the graph: of each the ``k + 1`` smallest ids are kept, as no
     other can be among the ``k`` nearest.  Distinct vectors are dealt at random into shards of about
-    ``SHARD_VECTORS``; every shard builds its graph in one task, and blocks of as many queries search
+    ``SHARD_VECTORS``, and nearly equal ones share a node there; every shard builds its graph in one task, and blocks of as many queries search
     it.
 
     Vectors that are null, zero or hold null or non-finite components take no part, nor do null ids;
@@ -155,12 +178,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, beam
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         points = np.stack(shard["embedding"].to_numpy()).astype(np.float64)
-        edges, entry = build_graph(points.astype(np.float32))
+        head = near_equal_groups(points.astype(np.float32))
+        edges, entry = build_graph(points[np.unique(head)].astype(np.float32))
         return pd.DataFrame({"shard": shard["shard"].iloc[:1], "entry": entry, "points": [points.tobytes()],
-                             "edges": [edges.astype(np.int32).tobytes()], "ids": [shard["ids"].tolist()]})
+                             "head": [head.astype(np.int32).tobytes()], "edges": [edges.astype(np.int32).tobytes()],
+                             "ids": [shard["ids"].tolist()]})
 
     graphs = dealt.groupBy("shard").applyInPandas(
-        build, "shard int, entry int, points binary, edges binary, ids array<array<long>>").checkpoint()
+        build, "shard int, entry int, points binary, head binary, edges binary, ids array<array<long>>").checkpoint()
     asked = usable(queries).where(fits)
     blocks = max(1, -(-asked.count() // SHARD_VECTORS))
     asked = asked.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
@@ -173,15 +198,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, beam
             graph = graph.iloc[0]
             ids = graph["ids"]
             exact = np.frombuffer(graph["points"]).reshape(len(ids), -1)
-            rough = exact.astype(np.float32)
-            edges = np.frombuffer(graph["edges"], np.int32).reshape(len(ids), -1)
+            heads, of_head = np.unique(np.frombuffer(graph["head"], np.int32), return_inverse=True)
+            members = np.split(np.argsort(of_head, kind="stable"), np.cumsum(np.bincount(of_head))[:-1])
+            rough = exact[heads].astype(np.float32)
+            edges = np.frombuffer(graph["edges"], np.int32).reshape(len(heads), -1)
             for at in range(0, len(asked), QUERY_BATCH):
                 part = asked.iloc[at:at + QUERY_BATCH]
                 points = np.stack(part["embedding"].to_numpy()).astype(np.float64)
                 found, _ = beam_search(rough, edges, graph["entry"], points.astype(np.float32), max(beam, k + 1))
                 for query, point, row in zip(part["vec_id"].tolist(), points, found):
-                    row = row[row >= 0]
+                    row = np.concatenate([members[h] for h in row[row >= 0]])
                     score = np.sqrt(((exact[row] - point) ** 2).sum(axis=1))
+                    if len(row) > k + 1:
+                        close = score <= np.partition(score, k)[k]
+                        row, score = row[close], score[close]
                     near = sorted((s, i) for s, r in zip(score.tolist(), row.tolist()) for i in ids[r] if i != query)
                     out += [(query, i, s) for s, i in near[:k]]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype(
