@@ -54,3 +54,18 @@ def test_odd_vectors_take_no_part(spark):
     assert [(r["query_id"], r["vec_id"]) for r in got] == [(1, 2), (1, 8), (2, 8), (2, 1), (8, 2), (8, 1)]
     assert nearest_neighbours(table.limit(0), table).count() == 0
     assert nearest_neighbours(table.where("vec_id = 1"), table.where("vec_id = 1")).count() == 0
+
+
+def test_recall_beside_a_crowd_of_nearly_equal_vectors(spark):
+    r = np.random.default_rng(8)
+    points = r.normal(size=(1600, 32))
+    points[::2] = points[0] + 1e-3 * r.normal(size=(800, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    rows = nearest_neighbours(table, table.where("vec_id % 100 = 1")).collect()
+    hits = 0
+    for q in range(1, 1600, 100):
+        score = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        score[q] = np.inf
+        hits += len({x["vec_id"] for x in rows if x["query_id"] == q} & set(np.argsort(score)[:10].tolist()))
+    assert hits >= 0.95 * 160
