@@ -33,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without repeated lines; one that consisted of nothing else goes."""
     cleaned = without_repeated_lines(docs)
-    something = (F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0)
+    something = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
     return _with_text(cleaned.where(something).select(*docs.columns), F.col("text"))
 
 

@@ -109,10 +109,10 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, edits: int = 2, min_characters: int = 30) -> DataFrame:
     """Documents without lines that stand elsewhere already, with all their columns and ``n_removed``.
 
-    Lines are the parts of a text between line feeds; those of ``min_characters`` or more take part.
-    Equal lines, and lines that a chain of at most ``edits`` edits each connects, form a group, of
-    which only the first stays: that of the smallest ``doc_id``, then the earliest in its text.
-    Shorter lines always stay.
+    Lines are the parts of a text between line feeds.  Equal lines, and lines of ``min_characters``
+    or more that a chain of at most ``edits`` edits each connects, form a group, of which only the
+    first stays: that of the smallest ``doc_id``, then the earliest in its text.  Shorter lines must
+    be equal, since a few edits make another word of them.  Blank lines part paragraphs and always stay.
 
     A null text stays null; rows repeated in full are treated alike, so their lines
     stay or go together; an empty table gives no rows; a column named ``n_removed`` is replaced.
@@ -120,11 +120,12 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, min_characters: int
     checkpoint_root(docs.sparkSession)
     docs = bloom.by_content(docs)
     lines = docs.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.where(F.length("line") >= min_characters).withColumn("id", F.xxhash64("line"))
+    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "at")
     distinct = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")).checkpoint()
     repeated = distinct.where("n > 1").select("id")
-    once = bloom.with_might_contain(lines.select("id", "line"), bloom.keys_of(repeated, F.col("id")), F.col("id"), "likely")
+    long = lines.where(F.length("line") >= min_characters).select("id", "line")
+    once = bloom.with_might_contain(long, bloom.keys_of(repeated, F.col("id")), F.col("id"), "likely")
     again = once.where("likely").groupBy("id").agg(F.first("line").alias("line")).checkpoint()
     once = once.where("not likely").select("id", "line").unionByName(again)
     groups = connected_components(similar_lines(once, edits)).withColumnRenamed("node", "id").checkpoint()

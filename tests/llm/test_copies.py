@@ -128,7 +128,13 @@ def test_repeated_lines_stay_once(spark):
     docs = documents(spark, [(1, f"{one}\nshort\n{two}"), (2, f"short\n{one}!"), (3, f"{two}\n{two}"), (4, None), (5, "short"),
                              (6, f"{one.upper()}")])
     got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in without_repeated_lines(clashing(docs)).collect()}
-    assert got == {1: (f"{one}\nshort\n{two}", 0), 2: ("short", 1), 3: ("", 2), 4: (None, 0), 5: ("short", 0), 6: (one.upper(), 0)}
+    assert got == {1: (f"{one}\nshort\n{two}", 0), 2: ("", 2), 3: ("", 2), 4: (None, 0), 5: ("", 1), 6: (one.upper(), 0)}
+
+
+def test_short_lines_must_be_equal(spark):
+    docs = documents(spark, [(1, "All rights reserved.\n\nred"), (2, "blue\n\nAll rights reserved."), (3, "All rights reserved!\n\nrod")])
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in without_repeated_lines(docs).collect()}
+    assert got == {1: ("All rights reserved.\n\nred", 0), 2: ("blue\n", 1), 3: ("All rights reserved!\n\nrod", 0)}
 
 
 def test_repeated_lines_take_odd_rows(spark):

@@ -26,3 +26,10 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert kept["personal_data"][204].endswith("[EMAIL]")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == set(kept["personal_data"])
+
+
+def test_copies_of_short_lines_leave_no_remnant(spark):
+    text = f"{prose(1, 20)}\n\nAll rights reserved."
+    docs = documents(spark, [(1, text), (2, text), (3, None), (4, "")])
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert got == {1: text, 3: None, 4: ""}
