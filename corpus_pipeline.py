@@ -38,12 +38,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares at least 80% of its five-word shingles."""
-    groups = near_copies(docs, words=5, percent=80)
-    copies = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
+    """One row of each group that shares at least 80% of its five-word shingles, also where ids repeat or are missing."""
     rows = bloom.by_content(docs)
-    marked = bloom.join_few(rows, copies.select("doc_id", F.lit(True).alias("copy")).checkpoint(), "doc_id")
-    return bloom.with_columns(marked.where("copy is null"))
+    groups = near_copies(rows, words=5, percent=80, by_row=True).where("component is not null").checkpoint()
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
+    firsts = groups.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    several = groups.join(firsts, "component").select("row", (F.col("row") == F.col("first.row")).alias("stays")).distinct()
+    marked = bloom.join_few(rows, several.checkpoint(), "row")
+    # Rows of one id and text share their key, so of those that stay one is picked.
+    one = marked.where("stays").groupBy("row").agg(F.min_by("document", F.xxhash64("document")).alias("document"))
+    return bloom.with_columns(marked.where("stays is null")).unionByName(bloom.with_columns(one))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

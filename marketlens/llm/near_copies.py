@@ -86,7 +86,7 @@ def linked_sets(shingles: list[np.ndarray], signature: np.ndarray, percent: int)
     return links
 
 
-def near_copies(docs: DataFrame, words: int = 3, percent: int = 85) -> DataFrame:
+def near_copies(docs: DataFrame, words: int = 3, percent: int = 85, by_row: bool = False) -> DataFrame:
     """Groups of near copies, one row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
     A document is its set of distinct ``words``-word shingles, without regard to the case of A-Z;
@@ -102,17 +102,23 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 85) -> DataFrame
     Texts without words and null texts are linked with nothing; rows repeated in full are near
     copies of each other; a null ``doc_id`` is its own component only if nothing else is linked with
     it; an empty table gives no rows; other columns are ignored.
+
+    With ``by_row``, ``docs`` has a string ``row`` that tells its rows apart where ``doc_id`` does
+    not.  It is returned too, with ``component``, which tells groups apart in the same way and is
+    null for a text without words.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    names = ("doc_id", "row") if by_row else ("doc_id",)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *names[1:])
 
     def sign(ids, data, offsets):
         hashes, first = shingle_hashes(data, offsets, words)
         values = signatures(hashes, first).astype("<u4")
-        return {"doc_id": ids, "n_shingles": pa.array(np.diff(first), pa.int64()), "set_id": _set_ids(hashes, first),
+        return {**(ids if by_row else {"doc_id": ids}), "n_shingles": pa.array(np.diff(first), pa.int64()), "set_id": _set_ids(hashes, first),
                 "signature": binary_array(values.reshape(-1), COORDINATES * np.arange(len(first)))}
 
-    signed = map_texts(docs, sign, "doc_id long, n_shingles long, set_id binary, signature binary").checkpoint()
+    schema = f"doc_id long, {'row string, ' if by_row else ''}n_shingles long, set_id binary, signature binary"
+    signed = map_texts(docs, sign, schema, names).checkpoint()
     classes = signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     coordinate = F.transform(F.sequence(F.lit(0), F.lit(PREFIX - 1)),
@@ -153,7 +159,8 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 85) -> DataFrame
     firsts = classes.select("set_id", "first_id").join(component, "set_id", "left")
     firsts = firsts.withColumn("component", F.coalesce("component", "set_id"))
     lowest = firsts.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    firsts = firsts.join(lowest, "component").select("set_id", "component_id").checkpoint()
-    out = signed.where("n_shingles > 0").select("doc_id", "n_shingles", "set_id").join(firsts, "set_id").drop("set_id").unionByName(
-        signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
-    return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    firsts = firsts.join(lowest, "component").select("set_id", "component_id", "component").checkpoint()
+    out = signed.where("n_shingles > 0").select(*names, "n_shingles", "set_id").join(firsts, "set_id").drop("set_id").unionByName(
+        signed.where("n_shingles = 0").select(*names, "n_shingles", F.col("doc_id").alias("component_id")), allowMissingColumns=True)
+    return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+                      *(("row", "component") if by_row else ()))

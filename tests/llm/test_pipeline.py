@@ -33,3 +33,11 @@ def test_copies_of_short_lines_leave_no_remnant(spark):
     docs = documents(spark, [(1, text), (2, text), (3, None), (4, "")])
     got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
     assert got == {1: text, 3: None, 4: ""}
+
+
+def test_one_row_stays_of_near_copies_whatever_their_ids(spark):
+    a, b, c, d, e = (prose(i, 60) for i in range(5))
+    docs = documents(spark, [(1, a), (1, a), (2, b), (2, f"{b} end"), (None, c), (None, c), (None, f"{c} end"), (3, d), (3, e),
+                             (4, None), (4, None)])
+    got = [(r["doc_id"], (r["text"] or "").removesuffix(" end")) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (2, b), (None, c), (3, d), (3, e), (4, ""), (4, "")], key=str)
