@@ -27,19 +27,6 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda value: F.length(_digits(value)).between(9, 15)),
 )
 
-#: Words on either side of an entity that count as its surroundings, and the text read for them.
-NEAR_WORDS, NEAR_CHARACTERS = 4, 80
-
-
-def _nearby(text: Column, span: Column) -> Column:
-    """The whole words next to an entity."""
-    before = F.substring(text, F.greatest(span["start"] - NEAR_CHARACTERS, F.lit(0)) + 1,
-                         F.least(span["start"], F.lit(NEAR_CHARACTERS)))
-    after = F.substring(text, span["end"] + 1, F.lit(NEAR_CHARACTERS))
-    words = lambda part: F.filter(F.split(part, r"\s+"), lambda w: F.length(w) > 0)
-    return F.array_distinct(F.concat(F.reverse(F.slice(F.reverse(words(before)), 1, NEAR_WORDS)),
-                                     F.slice(words(after), 1, NEAR_WORDS)))
-
 
 def _words(docs: DataFrame) -> DataFrame:
     """Every distinct word of every document."""
@@ -49,18 +36,26 @@ def _words(docs: DataFrame) -> DataFrame:
 def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float, support: int) -> DataFrame:
     """Terms whose presence makes one entity at least ``disclosure`` likely: ``term`` and ``share``.
 
-    The share is the number of documents where the term stands next to the entity over all documents
-    that hold it; there must be ``support`` of the former.  Only terms seen next to an entity are
-    counted: a Bloom filter of them thins out the corpus's words before any shuffle.
+    ``found`` has the ``entities`` of every ``row`` that holds any.  The share is the number of
+    documents that hold both the term and the entity, wherever they stand, over all documents that
+    hold the term; ``support`` different ones must hold both.  A term in so many documents that no
+    entity beside it can reach the share is left out before pairs are counted.
     """
-    near = found.select("row", F.explode("nearby").alias("near"))
-    near = near.select("row", F.sha2("near.entity", 256).alias("entity"), F.explode("near.words").alias("term")).distinct()
-    together = near.groupBy("term", "entity").count().where(F.col("count") >= support)
-    together = together.groupBy("term").agg(F.max("count").alias("together")).checkpoint()
-    words = bloom.with_might_contain(_words(docs), bloom.keys_of(together, F.col("term")), F.col("term"), "likely")
+    entities = found.select("row", F.explode("entities").alias("entity")).groupBy("row", F.sha2("entity", 256).alias("entity")).agg(
+        F.count("*").alias("copies"))
+    common = entities.groupBy("entity").agg(F.count("*").alias("rows"), F.sum("copies").alias("holders")).where(F.col("rows") >= support)
+    entities = entities.join(common.drop("rows"), "entity").checkpoint()
+    rows = entities.groupBy("row").agg(F.max("holders").alias("most"))
+    beside = bloom.with_might_contain(docs, bloom.keys_of(rows, F.col("row")), F.col("row"), "likely").where("likely")
+    beside = _words(beside).distinct().join(rows, "row").checkpoint()
+    terms = beside.groupBy("term").agg(F.count("*").alias("rows"), F.max("most").alias("most")).where(F.col("rows") >= support).checkpoint()
+    words = bloom.with_might_contain(_words(docs), bloom.keys_of(terms, F.col("term")), F.col("term"), "likely")
     totals = words.where("likely").groupBy("term").agg(F.count("*").alias("total"))
-    share = F.least(F.col("together") / F.col("total"), F.lit(1.0))
-    return together.join(totals, "term").select("term", share.alias("share")).where(F.col("share") >= disclosure)
+    terms = terms.join(totals, "term").where(F.col("most") / F.col("total") >= disclosure).select("term", "total").checkpoint()
+    pairs = beside.select("row", "term").join(terms, "term").join(entities, "row").where(F.col("holders") / F.col("total") >= disclosure)
+    together = pairs.groupBy("term", "entity", "total").agg(F.count("*").alias("rows"), F.sum("copies").alias("together"))
+    together = together.where(F.col("rows") >= support).withColumn("share", F.col("together") / F.col("total"))
+    return together.where(F.col("share") >= disclosure).groupBy("term").agg(F.max("share").alias("share"))
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
@@ -75,8 +70,8 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int =
     text = F.col("text")
     docs = bloom.by_content(docs).withColumn("text", F.coalesce("text", F.lit("")))
     found = docs.select("row", "doc_id", "text", F.concat(*[kind_spans(text, kind) for kind in KINDS]).alias("base"))
-    found = found.where(F.size("base") > 0).select("row", "base", F.transform("base", lambda s: F.struct(
-        s["value"].alias("entity"), _nearby(text, s).alias("words"))).alias("nearby")).checkpoint()
+    found = found.where(F.size("base") > 0).select(
+        "row", "base", F.array_distinct(F.transform("base", lambda s: s["value"])).alias("entities")).checkpoint()
     terms = revealing_terms(found, docs, disclosure, support).select("term").checkpoint()
     hits = bloom.with_might_contain(_words(docs), bloom.keys_of(terms, F.col("term")), F.col("term"), "likely")
     hits = hits.where("likely").join(terms, "term", "left_semi").groupBy("row").agg(F.collect_set("term").alias("terms"))
