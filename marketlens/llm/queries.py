@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.llm import disclosure, secrets
 from marketlens.llm.exact_copies import exact_copies
 from marketlens.llm.labelled import held_out
+from marketlens.llm.manifest import dataset_manifest, folded, path_digest, row_digest
 from marketlens.llm.near_copies import near_copies
 from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.packing import packed_documents
@@ -85,3 +86,19 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, among all others."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+#: What a manifest covers of every document, in this order.
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def documents_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest and proof of every document, and whether a fifth of them is noticed once its texts are lower-cased."""
+    docs = read_table(spark, folder, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    lowered = row_digest(*[F.translate("text", capitals, capitals.lower()) if c == "text" else F.col(c) for c in MANIFEST_COLUMNS])
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, lowered)
+    manifest = dataset_manifest(docs, "doc_id", "source", MANIFEST_COLUMNS, changed=changed)
+    result = manifest.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
+                             folded(F.coalesce("changed", "leaf"), F.col("path")).alias("folded_root"))
+    return result.withColumn("verified", F.col("folded_root") == F.col("root"))
