@@ -9,6 +9,7 @@ from marketlens.llm import disclosure, secrets
 from marketlens.llm.exact_copies import exact_copies
 from marketlens.llm.labelled import held_out
 from marketlens.llm.manifest import dataset_manifest, folded, path_digest, row_digest
+from marketlens.llm.mixing import mixed
 from marketlens.llm.near_copies import near_copies
 from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.packing import packed_documents
@@ -102,3 +103,8 @@ def documents_manifest(spark: SparkSession, folder: str) -> DataFrame:
     result = manifest.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
                              folded(F.coalesce("changed", "leaf"), F.col("path")).alias("folded_root"))
     return result.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into a mix with weighted sources."""
+    return mixed(read_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
