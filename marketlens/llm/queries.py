@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.packing import packed_documents
 from marketlens.llm.quality import fit_quality, quality_scores
 from marketlens.llm.repeated_lines import without_repeated_lines
+from marketlens.llm.skew import join_groups
 from marketlens.llm.spans import count_of, joined
 from marketlens.llm.tokens import piece_tokens
 from marketlens.llm.toxicity import fit_toxicity, toxicity_scores
+from marketlens.llm.vector_codes import vector_codes
 from marketlens.tables import read_table
 
 
@@ -108,3 +112,15 @@ def documents_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix with weighted sources."""
     return mixed(read_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all vectors, with the error of each, that of all vectors of its label, and the codebooks' digest."""
+    coded, books = vector_codes(read_table(spark, folder, "embeddings"), carry=("label",))
+    label = F.coalesce(F.concat(F.lit("="), F.col("label").cast("string")), F.lit(""))
+    coded = coded.select("vec_id", "codes", "error", label.alias("label")).checkpoint()
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("members")).checkpoint()
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return join_groups(coded, labels, "label", "members").select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
