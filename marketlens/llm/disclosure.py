@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,21 +32,33 @@ KINDS = (
 
 def _words(docs: DataFrame) -> DataFrame:
     """Every distinct word of every document."""
-    return docs.select("row", F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("term"))
+    words = F.array_remove(F.array_distinct(F.split("text", r"\s+")), "")
+    return docs.select("row", F.explode(words).alias("term"))
 
 
-def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float, support: int) -> DataFrame:
-    """Terms whose presence makes one entity at least ``disclosure`` likely: ``term`` and ``share``.
+def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float, support: int, bits: float) -> DataFrame:
+    """Terms whose presence gives an entity away: ``term`` and ``share``.
 
     ``found`` has the ``entities`` of every ``row`` that holds any.  The share is the number of
     documents that hold both the term and the entity, wherever they stand, over all documents that
-    hold the term; ``support`` different ones must hold both.  A term in so many documents that no
-    entity beside it can reach the share is left out before pairs are counted.
+    hold the term.  It must reach ``disclosure``, and ``support`` different documents must hold both.
+
+    A term says nothing about an entity that most documents hold anyway, such as the address in a
+    site's footer.  So what the term tells, log2(share / share of the entity in all documents), must also
+
+    * be ``bits`` at least,
+    * be half of what the pair itself would tell at least (normalised pointwise mutual information), so
+      that words of a whole site don't count as its address, and
+    * over the documents that show it, outweigh the number of terms looked at, or chance would do.
+
+    Entities and terms that cannot reach these bounds are left out before pairs are counted.
     """
+    n_docs = docs.count()
     entities = found.select("row", F.explode("entities").alias("entity")).groupBy("row", F.sha2("entity", 256).alias("entity")).agg(
         F.count("*").alias("copies"))
     common = entities.groupBy("entity").agg(F.count("*").alias("rows"), F.sum("copies").alias("holders")).where(F.col("rows") >= support)
-    entities = entities.join(common.drop("rows"), "entity").checkpoint()
+    telling = F.log2(F.lit(n_docs) / F.col("holders")) >= bits
+    entities = entities.join(common.where(telling).drop("rows"), "entity").checkpoint()
     rows = entities.groupBy("row").agg(F.max("holders").alias("most"))
     beside = bloom.with_might_contain(docs, bloom.keys_of(rows, F.col("row")), F.col("row"), "likely").where("likely")
     beside = _words(beside).distinct().join(rows, "row").checkpoint()
@@ -52,13 +66,16 @@ def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float, suppor
     words = bloom.with_might_contain(_words(docs), bloom.keys_of(terms, F.col("term")), F.col("term"), "likely")
     totals = words.where("likely").groupBy("term").agg(F.count("*").alias("total"))
     terms = terms.join(totals, "term").where(F.col("most") / F.col("total") >= disclosure).select("term", "total").checkpoint()
+    n_terms = terms.count()
     pairs = beside.select("row", "term").join(terms, "term").join(entities, "row").where(F.col("holders") / F.col("total") >= disclosure)
-    together = pairs.groupBy("term", "entity", "total").agg(F.count("*").alias("rows"), F.sum("copies").alias("together"))
+    together = pairs.groupBy("term", "entity", "total", "holders").agg(F.count("*").alias("rows"), F.sum("copies").alias("together"))
     together = together.where(F.col("rows") >= support).withColumn("share", F.col("together") / F.col("total"))
-    return together.where(F.col("share") >= disclosure).groupBy("term").agg(F.max("share").alias("share"))
+    gain = F.log2(F.col("share") * n_docs / F.col("holders"))
+    telling = (gain >= bits) & (2 * gain >= F.log2(F.lit(n_docs) / F.col("together"))) & (F.col("rows") * gain >= math.log2(max(n_terms, 1)))
+    return together.where((F.col("share") >= disclosure) & telling).groupBy("term").agg(F.max("share").alias("share"))
 
 
-def find_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int = 3, bits: float = 1.75) -> DataFrame:
     """Every document with all its columns and two more, ``base`` and ``added`` spans of personal data.
 
     ``base`` spans are e-mail and network addresses, payment cards and telephone numbers.  ``added``
@@ -72,7 +89,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int =
     found = docs.select("row", "doc_id", "text", F.concat(*[kind_spans(text, kind) for kind in KINDS]).alias("base"))
     found = found.where(F.size("base") > 0).select(
         "row", "base", F.array_distinct(F.transform("base", lambda s: s["value"])).alias("entities")).checkpoint()
-    terms = revealing_terms(found, docs, disclosure, support).select("term").checkpoint()
+    terms = revealing_terms(found, docs, disclosure, support, bits).select("term").checkpoint()
     hits = bloom.with_might_contain(_words(docs), bloom.keys_of(terms, F.col("term")), F.col("term"), "likely")
     hits = hits.where("likely").join(terms, "term", "left_semi").groupBy("row").agg(F.collect_set("term").alias("terms"))
     marked = found.select("row", "base").dropDuplicates(["row"]).join(hits, "row", "full").checkpoint()

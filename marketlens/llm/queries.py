@@ -60,10 +60,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(toxicity_scores(docs, fit_toxicity(docs, read_table(spark, folder, "labels"))), 0.7)
 
 
-def _span_columns(found: DataFrame, kinds: tuple) -> DataFrame:
+def _span_columns(found: DataFrame, kinds: tuple, *more: str) -> DataFrame:
     base = joined(F.col("base"))
     return found.select("doc_id", *[count_of(F.col("base"), k.name).alias(f"n_{k.name}") for k in kinds],
-                        F.sha2(base, 256).alias("base_sha256"), joined(F.concat("base", "added")).alias("spans"))
+                        F.sha2(base, 256).alias("base_sha256"), joined(F.concat("base", "added")).alias("spans"), *more)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +72,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document holds credentials."""
-    return _span_columns(secrets.find_secrets(read_table(spark, folder, "documents")), secrets.KINDS)
+    """Where every document holds credentials, and how many of them look ``live``: few sources hold the same value."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    return _span_columns(found, secrets.KINDS, "live")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

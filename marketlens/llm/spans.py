@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
+#: Spans that are gathered together before they join the rest.
+GROUP = 256
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -24,14 +27,20 @@ class Kind:
     accept: Callable[[Column], Column] = lambda value: F.lit(True)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` and functions inside it refer to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def pattern_spans(text: Column, name: str, pattern: Column) -> Column:
     """All leftmost non-overlapping matches in order.
 
-    The texts between the matches, in turn with the matches themselves, give every position.
+    The texts between the matches, in turn with the matches themselves, give every position.  Spans
+    are gathered in groups, since adding to an array copies it.
     """
     parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    none = F.array().cast(f"array<{SPAN}>")
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
@@ -40,7 +49,17 @@ def pattern_spans(text: Column, name: str, pattern: Column) -> Column:
         return F.when(part["value"].isNull(), state).otherwise(
             F.struct(end.alias("at"), F.array_append(state["spans"], span.cast(SPAN)).alias("spans")))
 
-    return F.aggregate(parts, empty, step, lambda state: state["spans"])
+    def group(state: Column, members: Column) -> Column:
+        return F.aggregate(members, F.struct(state["at"].alias("at"), none.alias("spans")), step, lambda own: F.struct(
+            own["at"].alias("at"), F.array_append(state["groups"], own["spans"]).alias("groups")))
+
+    def spans(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(GROUP))
+        empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("groups"))
+        groups = F.transform(firsts, lambda first: F.slice(parts, first, GROUP))
+        return F.flatten(F.aggregate(groups, empty, group, lambda state: state["groups"]))
+
+    return bound(parts, spans)
 
 
 def kind_spans(text: Column, kind: Kind) -> Column:
@@ -73,16 +92,30 @@ def in_order(spans: Column, kinds: list[str], by_start: bool) -> Column:
 
 
 def replaced(text: Column, spans: Column, substitute: Callable[[Column], Column]) -> Column:
-    """``text`` with every span replaced; of spans that overlap only the first (and longest) counts."""
+    """``text`` with every span replaced; of spans that overlap only the first (and longest) counts.
+
+    Every group of spans works on its own section of the text, as looking up a place takes time in
+    proportion to what lies before it.
+    """
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("last"),
                                                                  substitute(s).alias("new"))))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(state: Column, s: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return F.when(s["start"] < state["at"], state).otherwise(
-            F.struct((-s["last"]).alias("at"), F.concat(state["parts"], F.array(between, s["new"])).alias("parts")))
+    def group(state: Column, members: Column) -> Column:
+        def step(own: Column, s: Column, section: Column) -> Column:
+            between = F.substring(section, own["at"] - state["at"] + 1, s["start"] - own["at"])
+            return F.when(s["start"] < own["at"], own).otherwise(
+                F.struct((-s["last"]).alias("at"), F.concat(own["parts"], F.array(between, s["new"])).alias("parts")))
+
+        end = -F.array_min(F.transform(members, lambda s: s["last"]))
+        first = F.struct(state["at"].alias("at"), F.array().cast("array<string>").alias("parts"))
+        return bound(F.substring(text, state["at"] + 1, end - state["at"]), lambda section: F.aggregate(
+            members, first, lambda own, s: step(own, s, section), lambda own: F.struct(
+                own["at"].alias("at"), F.array_append(state["parts"], F.array_join(own["parts"], "")).alias("parts"))))
+
+    def out(ordered: Column) -> Column:
+        groups = F.transform(F.sequence(F.lit(1), F.greatest(F.size(ordered), F.lit(1)), F.lit(GROUP)), lambda k: F.slice(ordered, k, GROUP))
+        return F.aggregate(groups, start, group, lambda state: F.concat(
+            F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
 
-    out = F.aggregate(ordered, start, step, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, out).otherwise(text)
+    return F.when(F.size(spans) > 0, bound(ordered, out)).otherwise(text)
