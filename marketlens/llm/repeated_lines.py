@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import bloom
+from marketlens.llm.spans import bound
 from marketlens.operators.components import connected_components
 from marketlens.session import checkpoint_root
 
@@ -20,6 +21,13 @@ from marketlens.session import checkpoint_root
 #: More are posted again by what is left of them without the shared segment.
 CROWD = 4_000
 
+#: Where more lines meet under one key, they are linked to a few of them first, and only pairs that
+#: this leaves apart are compared.
+FEW = 128
+
+#: Lines of a key that others are linked to first.
+CENTRES = 16
+
 #: Characters whose number in a line is compared modulo 2.
 LETTERS = "abcdefghijklmnopqrstuvwxyz ,.-1é"
 
@@ -54,6 +62,10 @@ def _odd_letters(text: Column) -> Column:
     return reduce(lambda x, y: x.bitwiseOR(y), bits)
 
 
+def _pair(a: Column, b: Column) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
 def _pairs_within(members: DataFrame, edits: int) -> DataFrame:
     """Pairs of lines under one key, at least one by its own segment, whose letters can be edited into each other."""
     members = members.withColumn("odd", _odd_letters(F.col("rest")))
@@ -61,12 +73,42 @@ def _pairs_within(members: DataFrame, edits: int) -> DataFrame:
     two = members.select(F.col("key").alias("key_b"), F.col("id").alias("b"), F.col("odd").alias("odd_b"))
     close = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
     pairs = one.join(two, (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & close)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pairs.select(*_pair(F.col("a"), F.col("b")))
+
+
+def _links_within(members: DataFrame, edits: int) -> DataFrame:
+    """Pairs that connect what :func:`_pairs_within` would, for keys under which many lines meet.
+
+    Lines are compared with the centres of their key.  Centres that have a line in common belong
+    together, and so do all their lines, which need no further comparing among themselves.
+    """
+    bucket = F.pmod(F.xxhash64("id"), F.lit(CENTRES)).alias("bucket")
+    centres = members.groupBy("key", bucket).agg(F.min(F.struct("id", "rest")).alias("centre"))
+    centres = centres.groupBy("key").agg(F.collect_list("centre").alias("centres"))
+    near = F.transform("centres", lambda c, i: F.when(F.levenshtein(F.col("rest"), c["rest"], edits) >= 0, i))
+    near = members.join(centres, "key").withColumn("near", F.array_compact(near))
+    mask = F.expr("aggregate(near, 0L, (m, i) -> m | shiftleft(1L, i))")
+    near = near.select("key", "id", "own", "rest", _odd_letters(F.col("rest")).alias("odd"), mask.alias("mask"),
+                       F.transform("near", lambda i: F.element_at("centres", i + 1)["id"]).alias("linked")).checkpoint()
+    links = near.select("id", F.explode("linked").alias("centre")).where("id <> centre").select(*_pair(F.col("id"), F.col("centre")))
+
+    holds = lambda i: F.col("mask").bitwiseAND(F.lit(1 << i)) != 0
+    merged = near.groupBy("key").agg(F.array(*[F.coalesce(F.bit_or(F.when(holds(i), F.col("mask"))), F.lit(0).cast("long")) for i in range(CENTRES)]).alias("merged"))
+    wider = "aggregate(sequence(0, {n}), {m}, (m, i) -> m | if(({m} & shiftleft(1L, i)) <> 0, merged[i], 0L))"
+    near = near.join(merged, "key").withColumn("mask", F.expr(wider.format(n=CENTRES - 1, m="mask")))
+    near = near.withColumn("mask", F.expr(wider.format(n=CENTRES - 1, m="mask"))).drop("merged", "linked").checkpoint()
+    one = near.where("own").select("key", F.col("id").alias("a"), F.col("odd").alias("odd_a"), F.col("mask").alias("mask_a"), F.col("rest").alias("rest_a"))
+    two = near.select(F.col("key").alias("key_b"), F.col("id").alias("b"), F.col("odd").alias("odd_b"), F.col("mask").alias("mask_b"), F.col("rest").alias("rest_b"))
+    apart = (F.col("mask_a").bitwiseAND(F.col("mask_b")) == 0) & (F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits)
+    others = one.join(two, (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & apart & (F.levenshtein("rest_a", "rest_b", edits) >= 0))
+    return links.unionByName(others.select(*_pair(F.col("a"), F.col("b"))))
 
 
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs of lines within ``edits`` edits: ``a`` and ``b``, the ids of ``lines`` (``id``, ``line``, each once).
 
+    Where many lines are close to each other, only as many of their pairs are given as connect them.
+
     Keys under which exactly two lines meet give their pair at once.  The members of other keys are
     fetched in a second pass that a Bloom filter thins out, and compared by their letters before a
     pair is made.  A crowded key (say, very many lines with a common beginning) is divided by posting
@@ -93,7 +135,9 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
         crowded = (F.col("n") > CROWD) & (F.length("rest") >= 3 * (edits + 1))
         # Lines of one key differ in length by few characters, so they are told apart by key, not one by one.
         large = members.groupBy("key").agg(F.min(crowded).alias("crowded")).where("crowded").select("key").checkpoint()
-        found.append(_pairs_within(members.join(large, "key", "left_anti"), edits))
+        undivided = members.join(large, "key", "left_anti")
+        found.append(_pairs_within(undivided.where(F.col("n") <= FEW), edits))
+        found.append(_links_within(undivided.where(F.col("n") > FEW), edits))
         if large.isEmpty():
             break
         current = members.join(large, "key", "left_semi").select("id", F.col("key").alias("parent"), "rest")
@@ -136,9 +180,11 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, min_characters: int
     likely = bloom.with_might_contain(lines.drop("line"), bloom.keys_of(repeats, F.col("id")), F.col("id"), "likely")
     removed = likely.where("likely").join(repeats, "id").where(
         (F.col("row") != F.col("stays.row")) | (F.col("at") != F.col("stays.at")))
-    removed = removed.groupBy("row").agg(F.collect_set("at").alias("removed")).checkpoint()
-    parts = F.split("text", "\n")
-    kept = F.filter(parts, lambda line, at: ~F.array_contains("removed", at))
+    removed = removed.groupBy("row").agg(F.sort_array(F.collect_set("at")).alias("removed")).checkpoint()
+    # What stays are the runs of lines before, between and after the removed ones.
+    ends = F.concat(F.array(F.lit(-1)), "removed")
+    kept = bound(F.struct(F.split("text", "\n").alias("lines"), ends.alias("ends")), lambda t: F.flatten(F.transform(
+        t["ends"], lambda end, k: F.slice(t["lines"], end + 2, F.coalesce(F.get(t["ends"], k + 1), F.size(t["lines"])) - end - 1))))
     return bloom.with_columns(
         bloom.join_few(docs, removed, "row"),
         text=F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),

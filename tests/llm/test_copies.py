@@ -13,6 +13,7 @@ import pytest
 
 from marketlens.llm.exact_copies import DOCUMENT_COPIES_SQL, exact_copies
 from marketlens.llm.near_copies import near_copies
+from marketlens.llm import repeated_lines
 from marketlens.llm.repeated_lines import similar_lines, without_repeated_lines
 from marketlens.llm.shingles import shingle_hashes, text_blocks
 from marketlens.llm.queries import document_copies
@@ -123,6 +124,31 @@ def test_similar_lines_match_all_pairs(spark):
     assert want and got == want
 
 
+@pytest.mark.parametrize(("few", "crowd"), [(3, 4_000), (3, 30), (0, 4_000)])
+def test_crowded_lines_are_connected_as_by_all_pairs(spark, monkeypatch, few, crowd):
+    monkeypatch.setattr(repeated_lines, "FEW", few)
+    monkeypatch.setattr(repeated_lines, "CROWD", crowd)
+    r = random.Random(few + crowd)
+    start = prose(1, 5)
+    # Numbered lines form one large group; words with a few letters changed form small ones.
+    lines = {f"{start} {r.randrange(1000):03d}" for _ in range(150)}
+    lines |= {start + " " + "".join(r.choice("abcd") for _ in range(r.randrange(5, 9))) for _ in range(80)}
+    lines = sorted(lines)
+    table = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    got = {(p["a"], p["b"]) for p in similar_lines(table, 2).collect()}
+    close = {(i, j) for i, j in combinations(range(len(lines)), 2)
+             if abs(len(lines[i]) - len(lines[j])) <= 2 and edit_distance(lines[i], lines[j]) <= 2}
+    assert got <= close
+    assert smallest_connected(range(len(lines)), got) == smallest_connected(range(len(lines)), close)
+
+
+def test_many_lines_in_one_text(spark):
+    one = [f"This is line number {i} of a text in which half of all lines repeat." for i in range(300)]
+    docs = documents(spark, [(1, "\n".join(one[::40])), (2, "first\n" + "\n".join(f"{i * 7919:06x}" + one[i][::-1] if i % 40 else one[i] for i in range(300)) + "\n")])
+    got = {r["doc_id"]: r["text"].split("\n") for r in without_repeated_lines(docs, edits=0).collect()}
+    assert got[2] == ["first"] + [f"{i * 7919:06x}" + one[i][::-1] for i in range(300) if i % 40] + [""]
+
+
 def test_repeated_lines_stay_once(spark):
     one, two = "This sentence is long enough to take part.", "Another sentence that is also long enough."
     docs = documents(spark, [(1, f"{one}\nshort\n{two}"), (2, f"short\n{one}!"), (3, f"{two}\n{two}"), (4, None), (5, "short"),
