@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlens import specs
 from marketlens.functions.banding import band_label, band_score
 from marketlens.functions.parsing import lenient_decimal, parse_decimal_text, parse_int_text
-from marketlens.operators import (alerts, audits, cleaning, graph, history, models, profiling, reports, reviewers, rollups,
+from marketlens.operators import (alerts, audits, cleaning, graph, history, models, overlap, profiling, reports, reviewers, rollups,
                                   serving, sketches)
 from marketlens.plans import refresh
 from marketlens.session import scratch_path
@@ -533,6 +533,11 @@ def product_reviewer_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.connected_products(records.select("product_id"), edges)
 
 
+def reviewer_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product the five products that share most reviewers with it."""
+    return overlap.reviewer_overlap_pairs(silver(spark, folder))
+
+
 def reviewer_product_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Random-walk rank of reviewers and products over their graph."""
     edges = graph.reviewer_edges(reviewers.reviewer_explode(silver(spark, folder).select(*REVIEW_COLUMNS)))
