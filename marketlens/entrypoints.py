@@ -20,7 +20,7 @@ from marketlens.functions.banding import band_label, band_score
 from marketlens.functions.parsing import lenient_decimal, parse_decimal_text, parse_int_text
 from marketlens.operators import (alerts, audits, cleaning, graph, history, models, overlap, profiling, reports, reviewers, rollups,
                                   serving, sketches)
-from marketlens.plans import refresh
+from marketlens.plans import refresh, upkeep
 from marketlens.session import scratch_path
 from marketlens.sources import bronze, parquet, versions
 from marketlens.sources import csv_records as csv
@@ -518,6 +518,16 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.full_refresh(csv_records(spark, folder), deliveries(spark, folder), root)
 
 
+def product_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of a product's listing with the period it was valid, kept as a stored table."""
+    return upkeep.update_product_history(listing_rows(spark, folder), scratch_path(spark, "product-history"))
+
+
+def product_summary_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each delivery added to the product summary or changed in it."""
+    return upkeep.update_summary_feed(listing_rows(spark, folder), scratch_path(spark, "summary-feed"))
+
+
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh silver and gold from the deliveries not yet processed; rows each committed delivery added."""
     root = scratch_path(spark, "incremental-refresh")
