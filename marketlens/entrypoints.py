@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from marketlens import specs
 from marketlens.functions.banding import band_label, band_score
 from marketlens.functions.parsing import lenient_decimal, parse_decimal_text, parse_int_text
-from marketlens.operators import (alerts, audits, cleaning, graph, history, models, overlap, profiling, reports, reviewers, rollups,
-                                  serving, sketches)
-from marketlens.plans import refresh, upkeep
+from marketlens.operators import (alerts, audits, cleaning, graph, history, item_matching, models, overlap, price_index, profiling,
+                                  publish_audit, reports, reviewers, rollups, serving, sketches)
+from marketlens.plans import refresh, star, upkeep
 from marketlens.session import scratch_path
 from marketlens.sources import bronze, parquet, versions
 from marketlens.sources import csv_records as csv
@@ -256,6 +256,11 @@ def rating_count_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- roll-ups, audits and distribution summaries ---------------------------------------
 
+def category_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price index of every category, unmoved by products that enter or leave."""
+    return price_index.category_price_index(silver(spark, folder))
+
+
 def category_level_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, products and mean rating at every prefix level of the category path."""
     return rollups.category_level_rollup(silver(spark, folder))
@@ -468,6 +473,11 @@ def product_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return serving.upsert_serving_table(spark, table, reports.product_summary(silver(spark, folder)), UPSERT_RUN_TIME)
 
 
+def listing_at_publish_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published product beside the listing in force when it was published."""
+    return publish_audit.listing_at_publish_time(published_products(spark, folder), silver(spark, folder))
+
+
 def published_vs_fresh_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Products added, removed or changed between the serving table and a fresh summary."""
     fresh = reports.product_summary(silver(spark, folder))
@@ -518,6 +528,11 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.full_refresh(csv_records(spark, folder), deliveries(spark, folder), root)
 
 
+def bi_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver as five joinable tables for BI tools; their rows and orphaned keys."""
+    return star.write_star_schema(silver(spark, folder), scratch_path(spark, "star-schema"))
+
+
 def product_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of a product's listing with the period it was valid, kept as a stored table."""
     return upkeep.update_product_history(listing_rows(spark, folder), scratch_path(spark, "product-history"))
@@ -543,6 +558,19 @@ def product_reviewer_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.connected_products(records.select("product_id"), edges)
 
 
+def same_item_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products whose titles share at least 70% of their words."""
+    return item_matching.same_item_candidates(latest_listing_snapshot(spark, folder).select("product_id", "product_title"))
+
+
+def item_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per item, over all product ids that sell it; the map from products to items is written first."""
+    latest = latest_listing_snapshot(spark, folder).select("product_id", "product_title", "discounted_price", "rating", "rating_count")
+    table = scratch_path(spark, "product-items")
+    versions.replace(item_matching.product_items(latest), table)
+    return item_matching.item_master(latest, versions.read(spark, table))
+
+
 def reviewer_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """For every product the five products that share most reviewers with it."""
     return overlap.reviewer_overlap_pairs(silver(spark, folder))
