@@ -19,7 +19,7 @@ from marketlens import specs
 from marketlens.functions.banding import band_label, band_score
 from marketlens.functions.parsing import lenient_decimal, parse_decimal_text, parse_int_text
 from marketlens.operators import (alerts, audits, cleaning, graph, history, item_matching, models, overlap, price_index, profiling,
-                                  publish_audit, reports, reviewers, rollups, serving, sketches)
+                                  publish_audit, reports, reviewers, rollups, serving, sketches, title_search)
 from marketlens.plans import refresh, star, upkeep
 from marketlens.session import scratch_path
 from marketlens.sources import bronze, parquet, versions
@@ -478,6 +478,12 @@ def listing_at_publish_time(spark: SparkSession, folder: str) -> DataFrame:
     return publish_audit.listing_at_publish_time(published_products(spark, folder), silver(spark, folder))
 
 
+def relink_removed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every published product without a current listing, the five current ones with the best matching titles."""
+    latest = latest_listing_snapshot(spark, folder).select("product_id", "product_title")
+    return title_search.relink_removed_products(published_products(spark, folder), latest)
+
+
 def published_vs_fresh_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Products added, removed or changed between the serving table and a fresh summary."""
     fresh = reports.product_summary(silver(spark, folder))

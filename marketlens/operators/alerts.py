@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens import specs
@@ -12,6 +12,22 @@ from marketlens.operators.ordered import with_running_total
 COLUMNS = tuple(specs.RENAMES.get(c, c) for c in specs.LISTING_COLUMNS)
 
 
+def _exceeds(x: Column, n: Column, nulls: Column, before: Column) -> Column:
+    """Whether ``x`` of ``n`` is more than three standard errors above ``nulls`` of ``before``, exactly.
+
+    With excess = x * before - nulls * n and present = before - nulls, that is excess^2 > 9 * n * nulls * present.
+    The square may have more digits than a decimal holds, so excess / present is compared with
+    9 * n * nulls / excess: whole parts first, then remainders.
+    """
+    present = before - nulls
+    excess, bar = (x * before - nulls * n).cast("decimal(25,0)"), (nulls * n * 9).cast("decimal(26,0)")
+    one, two = F.call_function("div", excess, present), F.call_function("div", bar, excess)
+    rests = (excess % present).cast("decimal(13,0)") * excess > (bar % excess).cast("decimal(25,0)") * present.cast("decimal(13,0)")
+    # excess / present is at most n, so a larger quotient on the other side needs no division.
+    near = bar < (excess * (n + 1).cast("decimal(13,0)")).cast("decimal(38,0)")
+    return F.when((before > 0) & (present > 0) & (excess > 0) & near, (one > two) | ((one == two) & rests)).otherwise(False)
+
+
 def delivery_quality(raw: DataFrame) -> DataFrame:
     """Missing or unreadable values per delivery and listing column, and whether they call for an alert.
 
@@ -31,8 +47,7 @@ def delivery_quality(raw: DataFrame) -> DataFrame:
     totals = with_running_total(totals, "column_name", order, "null_rows")
     n, x = (F.col(c).cast("decimal(12,0)") for c in ("rows", "null_rows"))
     before, nulls = (F.col("_rows") - F.col("rows")).cast("decimal(12,0)"), (F.col("_upto") - F.col("null_rows")).cast("decimal(12,0)")
-    excess = (x * before - nulls * n).cast("decimal(19,0)")
-    alert = (before > 0) & (excess > 0) & (excess * excess > (nulls * (before - nulls)).cast("decimal(24,0)") * (n * 9).cast("decimal(14,0)"))
+    alert = _exceeds(x, n, nulls, before)
     return totals.select("delivery_id", "column_name", "rows", "null_rows",
                          F.try_divide(nulls.cast("double"), before.cast("double")).alias("prior_share"), alert.alias("alert"))
 

@@ -32,6 +32,7 @@ from marketlens import specs
 from marketlens.functions.rounding import mean_from_parts, mean_parts
 from marketlens.operators import cleaning, history, reports
 from marketlens.session import path_exists
+from marketlens.sources import versions
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -108,7 +109,11 @@ def finish_report(name: str, parts: DataFrame) -> DataFrame:
 
 def start_report(stream: DataFrame, name: str, served: str, checkpoint: str, available_now: bool = True,
                  interval: str = "1 minute") -> StreamingQuery:
-    """Maintain report ``name`` over all rows so far; the served folder is replaced after each batch."""
+    """Maintain report ``name`` over all rows so far.
+
+    After each batch a new version takes the place of the served one in one step, so readers
+    (``versions.read``) always find a whole report, also if a batch stops half-way.
+    """
     key, means = REPORT_SPECS[name]
     aggs = [F.count(F.lit(1)).alias("total_products")]
     for alias, column, scale, _ in means:
@@ -116,7 +121,7 @@ def start_report(stream: DataFrame, name: str, served: str, checkpoint: str, ava
     running = cleaning.silver_listings(stream).groupBy(key).agg(*aggs)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish_report(name, batch).write.mode("overwrite").parquet(served)
+        versions.replace(finish_report(name, batch), served)
 
     return _writer(running, checkpoint, available_now, interval).outputMode("complete").foreachBatch(publish).start()
 

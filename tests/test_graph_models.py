@@ -162,3 +162,9 @@ def test_classifier_is_judged_on_unseen_products(spark, tables):
     frame = models._model_frame(silver)
     sides = frame.groupBy("product_id").agg(F.count_distinct(F.col("_u") < 0.2).alias("sides"))
     assert sides.where("sides > 1").isEmpty()
+
+
+def test_regression_of_a_single_row(spark):
+    one = spark.createDataFrame([(10, 0, 4.0)], "discount_percentage int, rating_count int, rating double")
+    coef = {r["term"]: r["coef"] for r in models.rating_regression(one).collect()}
+    assert abs(coef["intercept"] + 10 * coef["discount_percentage"] - 4.0) < 1e-9

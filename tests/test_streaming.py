@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens import entrypoints as E
 from marketlens.operators import cleaning, history, reports
 from marketlens.streaming import listings as S
+from marketlens.sources import versions
 
 
 def land(spark, raw, landing, deliveries, order):
@@ -63,7 +64,7 @@ def test_dedup_stream_passes_each_record_once(spark, source, scratch):
 def test_running_reports(spark, source, scratch, name):
     run_in_two_waves(spark, source, scratch, lambda s, ck: S.start_report(s, name, f"{scratch}/served", ck))
     batch = getattr(reports, name)(cleaning.silver_listings(source[0]))
-    assert same_rows(spark.read.parquet(f"{scratch}/served"), batch)
+    assert same_rows(versions.read(spark, f"{scratch}/served"), batch)
 
 
 def test_latest_snapshot_and_top_products(spark, source, scratch):
