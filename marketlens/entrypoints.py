@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from marketlens import specs
 from marketlens.functions.banding import band_label, band_score
 from marketlens.functions.parsing import lenient_decimal, parse_decimal_text, parse_int_text
-from marketlens.operators import (alerts, audits, cleaning, graph, history, item_matching, models, overlap, price_index, profiling,
-                                  publish_audit, reports, reviewers, rollups, serving, sketches, title_search)
+from marketlens.operators import (alerts, audits, cleaning, graph, history, item_matching, models, overlap, price_cuts, price_index,
+                                  profiling, publish_audit, reports, reviewers, rollups, serving, sketches, title_search)
 from marketlens.plans import refresh, star, upkeep
 from marketlens.session import scratch_path
 from marketlens.sources import bronze, parquet, versions
@@ -256,6 +256,11 @@ def rating_count_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- roll-ups, audits and distribution summaries ---------------------------------------
 
+def genuine_discount_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every snapshot's advertised discount beside the real cut from the product's lowest price of the 30 days before."""
+    return price_cuts.genuine_discounts(silver(spark, folder))
+
+
 def category_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly price index of every category, unmoved by products that enter or leave."""
     return price_index.category_price_index(silver(spark, folder))
