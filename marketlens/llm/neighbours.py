@@ -120,6 +120,19 @@ def build_graph(vectors: np.ndarray, degree: int = 24, beam: int = 48, relax: fl
     return edges, entry
 
 
+def rescaled(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """``points`` as 32-bit floats about the median of ``vectors`` and in units of their usual distance from it.
+
+    So vectors that differ little beside their size stay apart, and squares of very large components stay
+    finite.  Halves are subtracted, since the difference of two doubles may exceed the largest one.
+    """
+    centre = np.median(vectors / 2, axis=0)
+    gaps = np.abs(vectors / 2 - centre)
+    unit = np.median(gaps) or gaps.max() or 1.0
+    with np.errstate(over="ignore"):
+        return np.clip((points / 2 - centre) / unit, -1e15, 1e15).astype(np.float32)
+
+
 def near_equal_groups(vectors: np.ndarray) -> np.ndarray:
     """For every vector the one that stands for it in the graph.
 
@@ -150,8 +163,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, beam
     precision, ties go to the smaller ``vec_id``, and a vector is no neighbour of its own id.
     Equal vectors are one node of the graph: of each the ``k + 1`` smallest ids are kept, as no
     other can be among the ``k`` nearest.  Distinct vectors are dealt at random into shards of about
-    ``SHARD_VECTORS``, and nearly equal ones share a node there; every shard builds its graph in one task, and blocks of as many queries search
-    it.
+    ``SHARD_VECTORS``, and nearly equal ones share a node there; every shard builds its graph in one
+    task, and blocks of as many queries search it.
 
     Vectors that are null, zero or hold null or non-finite components take no part, nor do null ids;
     vectors of another length than most neither.  Rows repeated in full count once; an empty table
@@ -178,8 +191,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, beam
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         points = np.stack(shard["embedding"].to_numpy()).astype(np.float64)
-        head = near_equal_groups(points.astype(np.float32))
-        edges, entry = build_graph(points[np.unique(head)].astype(np.float32))
+        rough = rescaled(points, points)
+        head = near_equal_groups(rough)
+        edges, entry = build_graph(rough[np.unique(head)])
         return pd.DataFrame({"shard": shard["shard"].iloc[:1], "entry": entry, "points": [points.tobytes()],
                              "head": [head.astype(np.int32).tobytes()], "edges": [edges.astype(np.int32).tobytes()],
                              "ids": [shard["ids"].tolist()]})
@@ -200,12 +214,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, beam
             exact = np.frombuffer(graph["points"]).reshape(len(ids), -1)
             heads, of_head = np.unique(np.frombuffer(graph["head"], np.int32), return_inverse=True)
             members = np.split(np.argsort(of_head, kind="stable"), np.cumsum(np.bincount(of_head))[:-1])
-            rough = exact[heads].astype(np.float32)
+            rough = rescaled(exact, exact[heads])
             edges = np.frombuffer(graph["edges"], np.int32).reshape(len(heads), -1)
             for at in range(0, len(asked), QUERY_BATCH):
                 part = asked.iloc[at:at + QUERY_BATCH]
                 points = np.stack(part["embedding"].to_numpy()).astype(np.float64)
-                found, _ = beam_search(rough, edges, graph["entry"], points.astype(np.float32), max(beam, k + 1))
+                found, _ = beam_search(rough, edges, graph["entry"], rescaled(exact, points), max(beam, k + 1))
                 for query, point, row in zip(part["vec_id"].tolist(), points, found):
                     row = np.concatenate([members[h] for h in row[row >= 0]])
                     score = np.sqrt(((exact[row] - point) ** 2).sum(axis=1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from marketlens.llm import neighbours
 from marketlens.llm.neighbours import build_graph, nearest_neighbours, robust_prune
@@ -69,3 +70,18 @@ def test_recall_beside_a_crowd_of_nearly_equal_vectors(spark):
         score[q] = np.inf
         hits += len({x["vec_id"] for x in rows if x["query_id"] == q} & set(np.argsort(score)[:10].tolist()))
     assert hits >= 0.95 * 160
+
+
+@pytest.mark.parametrize("centre, spread", [(100.0, 0.01), (0.0, 1e25), (-1e6, 1.0), (0.0, 1e-30)])
+def test_recall_of_shifted_and_scaled_vectors(spark, centre, spread):
+    r = np.random.default_rng(6)
+    points = centre + spread * r.normal(size=(1200, 12))
+    points[7] = 1e30  # one far from all others
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    rows = nearest_neighbours(table, table.where("vec_id % 100 = 0")).collect()
+    hits = 0
+    for q in range(0, 1200, 100):
+        score = np.sqrt((((points - points[q]) / spread) ** 2).sum(axis=1))
+        score[q] = np.inf
+        hits += len({x["vec_id"] for x in rows if x["query_id"] == q} & set(np.argsort(score)[:10].tolist()))
+    assert hits >= 0.95 * 120
