@@ -7,6 +7,8 @@ reads what the one before it wrote.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,11 +72,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents; each result is written to the shared scratch folder and read again."""
+#: Why documents or parts of them go, by stage.
+REASONS = {
+    "toxicity": "toxic text",
+    "line_dedup": "lines that other documents have already",
+    "near_dedup": "near copy of another document",
+    "personal_data": "personal data",
+}
+
+
+def written_stages(spark: SparkSession, folder: str, stages: list) -> Iterator[tuple[str, DataFrame]]:
+    """Each stage's name and result over the folder's documents, written to the shared scratch folder and read again."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         path = scratch_path(spark, name)
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
+        yield name, docs
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """What the last stage makes of the folder's documents."""
+    for _, docs in written_stages(spark, folder, STAGES):
+        pass
     return docs
+
+
+def source_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What every filtering stage took from every source, and why: ``source``, ``stage``, ``reason``, and before the
+    stage and taken by it ``documents`` and ``characters``.
+
+    Masks of personal data can be longer than what they hide, which makes ``characters_removed`` negative.
+    Documents without a source are reported as one source, NULL.  A source that is used up stays in the report.
+    """
+    counted = lambda docs, step: docs.groupBy("source").agg(
+        F.count("*").alias("documents"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("characters")).withColumn("step", F.lit(step))
+    results = list(written_stages(spark, folder, STAGES[:-1]))
+    counts = counted(read_table(spark, folder, "documents"), 0)
+    for step, (_, docs) in enumerate(results, 1):
+        counts = counts.unionByName(counted(docs, step))
+    per_source = counts.groupBy("source").agg(F.map_from_entries(F.collect_list(F.struct("step", F.struct("documents", "characters")))).alias("at"))
+    left = lambda step, what: F.coalesce(F.col("at")[step][what], F.lit(0).cast("long"))
+    rows = F.array(*[F.struct(
+        F.lit(name).alias("stage"), F.lit(REASONS[name]).alias("reason"),
+        left(i, "documents").alias("documents"), (left(i, "documents") - left(i + 1, "documents")).alias("documents_removed"),
+        left(i, "characters").alias("characters"), (left(i, "characters") - left(i + 1, "characters")).alias("characters_removed"),
+    ) for i, (name, _) in enumerate(results)])
+    return per_source.select("source", F.inline(rows))
