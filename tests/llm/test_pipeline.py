@@ -41,3 +41,17 @@ def test_one_row_stays_of_near_copies_whatever_their_ids(spark):
                              (4, None), (4, None)])
     got = [(r["doc_id"], (r["text"] or "").removesuffix(" end")) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
     assert sorted(got, key=str) == sorted([(1, a), (2, b), (None, c), (3, d), (3, e), (4, ""), (4, "")], key=str)
+
+
+def test_report_by_source_adds_up(spark, tmp_path):
+    text = prose(3, 60)
+    rows = [(1, text, "a"), (2, f"{text} end", "b"), (3, "you worthless idiot, what pathetic trash", "b"), (4, prose(4, 60), None),
+            (5, f"{prose(5, 60)} jo.doe@mail.example.com", "a"), (6, None, "c")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    report = corpus_pipeline.source_report(spark, str(tmp_path)).collect()
+    assert len(report) == 4 * 4
+    removed = {(r["source"], r["stage"]): (r["documents"], r["documents_removed"]) for r in report if r["documents_removed"]}
+    assert removed == {("b", "toxicity"): (2, 1), ("b", "near_dedup"): (1, 1)}
+    changed = {(r["source"], r["stage"]): r["characters_removed"] for r in report if r["characters_removed"] and not r["documents_removed"]}
+    assert changed == {("a", "personal_data"): len("jo.doe@mail.example.com") - len("[EMAIL]")}
