@@ -24,9 +24,12 @@ MATCHES = 3
 #: Any pair with ``MATCHES`` matches has one within this prefix, so only these are posted.
 PREFIX = COORDINATES - MATCHES + 1
 
-#: Shingles compared in one task; longer posting lists are split into blocks that meet pairwise.
+#: Shingles compared in one task; longer posting lists are split into blocks.
 BLOCK_SHINGLES = 500_000
 
+#: Members of a split posting list that all its blocks are compared with.
+REPRESENTATIVES = 16
+
 _FACTORS = mix(np.arange(1, COORDINATES * MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -52,10 +55,10 @@ def _set_ids(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
     return binary_array(ids.reshape(-1), 2 * np.arange(len(first)))
 
 
-def linked_sets(shingles: list[np.ndarray], signature: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def linked_sets(shingles: list[np.ndarray], signature: np.ndarray, percent: int, group: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Pairs that connect all sets linked with each other, directly or through others, and no more pairs than that.
 
-    Two sets are linked if 100 x intersection >= ``percent`` x union.
+    Two sets are linked if 100 x intersection >= ``percent`` x union.  Sets of one ``group`` are known to be connected.
     """
     size = np.array([len(s) for s in shingles])
     order = np.argsort(size, kind="stable")
@@ -63,7 +66,7 @@ def linked_sets(shingles: list[np.ndarray], signature: np.ndarray, percent: int)
     flat = np.unique(np.concatenate([shingles[i] for i in order]), return_inverse=True)[1]
     start = np.cumsum(size) - size
     present = np.zeros(flat.max(initial=0) + 1, bool)
-    group = np.arange(len(order))
+    group = np.arange(len(order)) if group is None else group[order]
     links = []
     for i in range(len(order) - 1):
         end = np.searchsorted(size * percent, 100 * size[i], side="right")
@@ -86,6 +89,34 @@ def linked_sets(shingles: list[np.ndarray], signature: np.ndarray, percent: int)
     return links
 
 
+def _first_cells(members: DataFrame) -> DataFrame:
+    """The ``cells`` in which members of posting lists are compared first: their own block, or all for representatives."""
+    draw = F.pmod(F.xxhash64("post", "set_id"), F.lit(1_000_003)) / 1_000_003
+    # Together they take an eighth of a block at most, however long their texts are.
+    chosen = (F.col("blocks") > 1) & (draw < F.least(REPRESENTATIVES / F.col("members"), 1 / (8 * F.col("blocks"))))
+    own = F.pmod(F.xxhash64("set_id", "post"), F.col("blocks")).cast("int")
+    blocks = F.when(chosen, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    return members.select("set_id", "first_id", F.col("set_id").alias("group"), F.transform(blocks, lambda b: F.xxhash64("post", b)).alias("cells"))
+
+
+def _other_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``cells`` in which members outside the largest group of their posting list meet all others of the list."""
+    members = members.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")).checkpoint()
+    sizes = members.groupBy("post", "group").agg(F.sum("n_shingles").alias("shingles"))
+    largest = sizes.groupBy("post").agg(F.max(F.struct("shingles", "group")).alias("largest"), F.sum("shingles").alias("all"))
+    in_blocks = lambda shingles: F.ceil(shingles / BLOCK_SHINGLES).cast("int")
+    largest = largest.where(F.col("all") > F.col("largest.shingles")).select(
+        "post", F.col("largest.group").alias("main"), in_blocks(F.col("largest.shingles")).alias("main_blocks"),
+        in_blocks(F.col("all") - F.col("largest.shingles")).alias("blocks"))
+    members = members.drop("blocks").join(largest, "post")
+    # Blocks of the others come first, those of the largest group after them; the latter don't meet each other.
+    inside, draw = F.col("group") == F.col("main"), F.xxhash64("set_id", "post")
+    own = F.when(inside, F.col("blocks") + F.pmod(draw, F.col("main_blocks"))).otherwise(F.pmod(draw, F.col("blocks"))).cast("int")
+    last = F.when(inside, F.col("blocks") - 1).otherwise(F.col("blocks") + F.col("main_blocks") - 1)
+    cells = F.transform(F.sequence(F.lit(0), last), lambda other: F.xxhash64("post", F.least(other, own), F.greatest(other, own)))
+    return members.select("set_id", "first_id", "group", cells.alias("cells"))
+
+
 def near_copies(docs: DataFrame, words: int = 3, percent: int = 85, by_row: bool = False) -> DataFrame:
     """Groups of near copies, one row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -95,9 +126,13 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 85, by_row: bool
     that document is ``kept``.
 
     Equal sets are one class from the start, so exact copies cost nothing further.  Every class is
-    posted under its coordinates; lists with the same members are read once, long ones in blocks.
-    Within a list the coordinates that match are counted and exact sets compared, and a task returns
-    only links that connect something new.
+    posted under its coordinates; lists with the same members are read once.  Within a list the
+    coordinates that match are counted and exact sets compared, and a task returns only links that
+    connect something new.
+
+    A list too long for one task is split into blocks, each compared with a few representatives of
+    the whole list, which connects a large group of near copies while reading it once.  Only members
+    outside the list's largest group are then compared with every other block.
 
     Texts without words and null texts are linked with nothing; rows repeated in full are near
     copies of each other; a null ``doc_id`` is its own component only if nothing else is linked with
@@ -127,12 +162,7 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 85, by_row: bool
     lists = posts.groupBy("post").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"),
                                       F.bit_xor(F.xxhash64("set_id")).alias("who")).where("members > 1")
     lists = lists.groupBy("members", "who", "shingles").agg(F.min("post").alias("post")).select(
-        "post", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("set_id", "post"), F.col("blocks")).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda other: F.xxhash64("post", F.least(other, block), F.greatest(other, block)))
-    members = posts.join(lists, "post").select("set_id", "first_id", F.explode(cells).alias("cell"))
-    members = members.groupBy("set_id").agg(F.first("first_id").alias("first_id"), F.collect_set("cell").alias("cells")).checkpoint()
+        "post", "members", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")).checkpoint()
 
     def sets(ids, data, offsets):
         hashes, first = shingle_hashes(data, offsets, words)
@@ -144,17 +174,28 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 85, by_row: bool
         ids, row = np.unique(np.array(table["set_id"].to_pylist(), object), return_index=True)
         shingles = [np.frombuffer(table["shingles"][int(i)].as_py(), "<u8") for i in row]
         signature = np.stack([np.frombuffer(table["signature"][int(i)].as_py(), "<u4") for i in row])
-        found = linked_sets(shingles, signature, percent)
+        group = np.unique(np.array(table["group"].to_pylist(), object)[row], return_inverse=True)[1]
+        found = linked_sets(shingles, signature, percent, group)
         return pa.table({"a": pa.array([ids[i] for i, _ in found], pa.binary()),
                          "b": pa.array([ids[j] for _, j in found], pa.binary())})
 
-    key = F.coalesce(F.col("doc_id"), F.lit(-1))
-    wanted = bloom.keys_of(members, F.coalesce(F.col("first_id"), F.lit(-1)))
-    involved = bloom.with_might_contain(docs, wanted, key, "likely").where("likely").select("doc_id", "text")
-    compared = map_texts(involved, sets, "set_id binary, shingles binary, signature binary")
-    compared = compared.join(members.select("set_id", "cells"), "set_id")
-    links = compared.select(F.explode("cells").alias("cell"), "set_id", "shingles", "signature").groupBy("cell").applyInArrow(
-        link, "a binary, b binary")
+    def links_within(cells: DataFrame) -> DataFrame:
+        """Links between sets that share one of their ``cells`` and are not of one ``group``."""
+        members = cells.select("set_id", "first_id", "group", F.explode("cells").alias("cell")).groupBy("set_id").agg(
+            F.first("first_id").alias("first_id"), F.first("group").alias("group"), F.collect_set("cell").alias("cells")).checkpoint()
+        wanted = bloom.keys_of(members, F.coalesce(F.col("first_id"), F.lit(-1)))
+        involved = bloom.with_might_contain(docs, wanted, F.coalesce(F.col("doc_id"), F.lit(-1)), "likely").where("likely")
+        compared = map_texts(involved.select("doc_id", "text"), sets, "set_id binary, shingles binary, signature binary")
+        compared = compared.join(members.select("set_id", "group", "cells"), "set_id")
+        return compared.select(F.explode("cells").alias("cell"), "set_id", "group", "shingles", "signature").groupBy("cell").applyInArrow(
+            link, "a binary, b binary")
+
+    links = links_within(_first_cells(posts.join(lists, "post")))
+    split = lists.where("blocks > 1")
+    if not split.isEmpty():
+        links = links.checkpoint()
+        groups = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
+        links = links.unionByName(links_within(_other_cells(posts.join(split, "post"), groups)))
     component = connected_components(links).withColumnRenamed("node", "set_id")
     firsts = classes.select("set_id", "first_id").join(component, "set_id", "left")
     firsts = firsts.withColumn("component", F.coalesce("component", "set_id"))

@@ -13,6 +13,7 @@ import pytest
 
 from marketlens.llm.exact_copies import DOCUMENT_COPIES_SQL, exact_copies
 from marketlens.llm.near_copies import near_copies
+from marketlens.llm import near_copies as near
 from marketlens.llm import repeated_lines
 from marketlens.llm.repeated_lines import similar_lines, without_repeated_lines
 from marketlens.llm.shingles import shingle_hashes, text_blocks
@@ -75,8 +76,9 @@ def test_exact_copies_match_duckdb_sql(spark, tables, folder):
     assert_same(document_copies(spark, f"{tables}/{folder}"), f"{tables}/{folder}", DOCUMENT_COPIES_SQL)
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_near_copies_match_all_pairs(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "block"), [(3, 85, 500_000), (5, 80, 500_000), (3, 85, 1_000), (5, 80, 300)])
+def test_near_copies_match_all_pairs(spark, monkeypatch, size, percent, block):
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", block)
     base = [prose(i, 60 + 5 * i) for i in range(12)]
     texts = base + [edited(base[i % 12], i, i % 5) for i in range(60)] + [base[3].upper(), "two words", "Two  words"]
     docs = documents(spark, texts)
