@@ -6,13 +6,13 @@ import zlib
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.byte_pairs import byte_pairs, vocabulary_path
 from marketlens.llm.text_blocks import file_content, map_texts
+from marketlens.session import checkpoint_root
 
 #: Pieces packed together in one group; groups are independent, so packing spreads over the cluster.
 GROUP_PIECES = 20_000
@@ -95,9 +95,9 @@ def packed_documents(docs: DataFrame, length: int = 2048, max_documents: int | N
 
     A sequence holds at most ``length`` tokens, ``max_documents`` pieces and an attention cost (sum
     of squared piece lengths) of ``max_attention``; the last two default to values that never bind,
-    which gives the fewest sequences.  Pieces are dealt at random into groups of about
-    ``GROUP_PIECES`` and packed there by :func:`best_fit`, so no task sees more than a group; a
-    group wastes at most a few sequences.
+    which gives the fewest sequences.  A piece of full length is a sequence of its own.  The others, one
+    per document at most, are dealt at random into groups of about ``GROUP_PIECES`` and packed there
+    by :func:`best_fit`, so no task sees more than a group; a group wastes at most a few sequences.
 
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it), ``length``,
     ``ids_crc32``, ``sequence_id``, ``offset``.  A null or empty text is one piece of one token (id
@@ -105,18 +105,26 @@ def packed_documents(docs: DataFrame, length: int = 2048, max_documents: int | N
     ignored.
     """
     capacities = [length, max_documents or length, max_attention or float(length) ** 2]
-    groups = max(1, -(-docs.count() // GROUP_PIECES))
-
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+    checkpoint_root(docs.sparkSession)
+    pieces = document_pieces(docs, length, vocabulary).checkpoint()
+    # Where the attention cost forbids full pieces, best_fit says so.
+    full = (F.col("length") == length) & F.lit(capacities[2] >= float(length) ** 2)
+    alone = pieces.where(full).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    rest = pieces.where(~full)
+    groups = max(1, -(-rest.count() // GROUP_PIECES))
+
+    def pack(rows: pa.Table) -> pa.Table:
         size = rows["length"].to_numpy()
         bins = best_fit(np.stack([size, np.ones(len(size)), size.astype(float) ** 2], axis=1), capacities, rule,
                         weights=[1.0, 1e-6, 1e-6])
-        rows = rows.assign(sequence_id=bins).sort_values(["sequence_id", "doc_id", "piece"], kind="stable")
-        rows["offset"] = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
-        rows["sequence_id"] += rows["group"] * 2**32
-        return rows.drop(columns="group")
+        rows = rows.append_column("sequence_id", pa.array(bins + rows["group"][0].as_py() * 2**32)).drop_columns("group")
+        rows = rows.sort_by([(name, "ascending") for name in ("sequence_id", "doc_id", "piece", "ids_crc32")])
+        size, sequence = rows["length"].to_numpy(), rows["sequence_id"].to_numpy()
+        before = np.cumsum(size) - size
+        first = np.searchsorted(sequence, sequence)
+        return rows.append_column("offset", pa.array(before - before[first]))
 
-    pieces = document_pieces(docs, length, vocabulary)
     group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
-    return pieces.withColumn("group", group).groupBy("group").applyInPandas(
+    packed = rest.withColumn("group", group).groupBy("group").applyInArrow(
         pack, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    return packed.unionByName(alone)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from marketlens.llm import packing
 from marketlens.llm.byte_pairs import byte_pairs, vocabulary_path
 from marketlens.llm.packing import best_fit, packed_documents
 from marketlens.llm.pieces import model_path, piece_model
@@ -78,8 +79,24 @@ def test_best_fit_keeps_every_capacity(rule):
         best_fit(np.array([[101, 1, 1]]), capacities)
 
 
-def test_packed_sequences_hold_every_token_once(spark):
-    texts = [(i, prose(i, 20 * (i % 40))) for i in range(100, 220)]
+@pytest.mark.parametrize("seed", range(5))
+def test_best_fit_equals_a_plain_one(seed):
+    sizes = np.random.default_rng(seed).integers(1, 129, 400)
+    room, want = [], np.zeros(400, int)
+    for item in np.argsort(-sizes, kind="stable"):
+        fits = [(left, b) for b, left in enumerate(room) if left >= sizes[item]]
+        if not fits:
+            room.append(128)  # shares of it are exact
+        want[item] = min(fits)[1] if fits else len(room) - 1
+        room[want[item]] -= sizes[item]
+    assert best_fit(sizes[:, None], [128]).tolist() == want.tolist()
+
+
+@pytest.mark.parametrize("group", [20_000, 40])
+def test_packed_sequences_hold_every_token_once(spark, monkeypatch, group):
+    monkeypatch.setattr(packing, "GROUP_PIECES", group)
+    first = 2**60 + 1  # ids that a floating-point number could not hold
+    texts = [(first + i, prose(i, 20 * (i % 40))) for i in range(120)]
     docs = documents(spark, texts + ODD)
     rows = packed_documents(clashing(docs), length=256).collect()
     sequences, pieces = defaultdict(list), defaultdict(list)
@@ -100,5 +117,5 @@ def test_packed_sequences_hold_every_token_once(spark):
         assert [r["length"] for r in own[1:]] == [256] * (len(own) - 1)
         assert [r["ids_crc32"] for r in own] == [zlib.crc32(ids[r["start"]:r["start"] + r["length"]].tobytes()) for r in own]
     total = sum(r["length"] for r in rows)
-    assert len(sequences) <= total / 256 + 3
+    assert len(sequences) <= total / 256 + 3 * (1 + 128 // group)
     assert packed_documents(docs.limit(0)).count() == 0
