@@ -266,6 +266,11 @@ def category_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return price_index.category_price_index(silver(spark, folder))
 
 
+def category_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a category's prices jumped, with the product that moved most."""
+    return price_index.category_price_alerts(silver(spark, folder))
+
+
 def category_level_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, products and mean rating at every prefix level of the category path."""
     return rollups.category_level_rollup(silver(spark, folder))

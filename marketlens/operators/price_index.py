@@ -49,8 +49,24 @@ def category_price_index(silver: DataFrame) -> DataFrame:
     return months.select("category", "month", "products", "matched_products", index.alias("price_index"))
 
 
-# DuckDB SQL for category_price_index over view listing_rows; the index is rounded to six places.
-CATEGORY_PRICE_INDEX_SQL = with_silver("""
+def category_price_alerts(silver: DataFrame, jump: float = 0.05, min_products: int = 5) -> DataFrame:
+    """Months in which a category's prices moved by ``jump`` (a share) or more, up or down, from the month before.
+
+    ``price_change`` is that of the price index: the geometric mean over products priced in both months,
+    of which there must be ``min_products``, since one product's sale is no news about its category.
+    ``product_id``, ``price_before`` and ``price`` are those of the product that moved most in its ratio,
+    of several the last by id, as the place to look first.
+    """
+    before = F.lag("price").over(Window.partitionBy("product_id").orderBy("month"))
+    prices = monthly_prices(silver).withColumn("price_before", before).where("price_before is not null")
+    step = F.ln(F.col("price").cast("double") / F.col("price_before").cast("double"))
+    most = F.max(F.struct(F.round(F.abs(step), 9), "product_id", "price_before", "price")).alias("most")
+    months = prices.groupBy("category", "month").agg(F.count("*").alias("matched_products"), (F.exp(F.avg(step)) - 1).alias("price_change"), most)
+    return months.where((F.col("matched_products") >= min_products) & (F.abs("price_change") >= jump)).select(
+        "category", "month", "matched_products", "price_change", "most.product_id", "most.price_before", "most.price")
+
+
+_MATCHED_PRICES = """
 , priced AS (SELECT *, CAST(date_trunc('month', timezone('UTC', captured_at)) AS DATE) AS m FROM silver WHERE discounted_price <> 0),
 spans AS (SELECT product_id, min(m) AS first, max(m) AS last, arg_max(category, (captured_at, delivery_id, line_no)) AS category
           FROM priced GROUP BY product_id),
@@ -58,7 +74,10 @@ grid AS (SELECT product_id, category, CAST(unnest(generate_series(first, last, I
 prices AS (SELECT g.product_id, g.category, g.month, arg_max(p.discounted_price, (p.captured_at, p.delivery_id, p.line_no)) AS price
            FROM grid g JOIN priced p ON p.product_id = g.product_id AND p.m <= g.month GROUP BY ALL),
 matched AS (SELECT a.*, b.price AS before FROM prices a
-            LEFT JOIN prices b ON a.product_id = b.product_id AND b.month = a.month - INTERVAL 1 MONTH),
+            LEFT JOIN prices b ON a.product_id = b.product_id AND b.month = a.month - INTERVAL 1 MONTH)"""
+
+# DuckDB SQL for category_price_index over view listing_rows; the index is rounded to six places.
+CATEGORY_PRICE_INDEX_SQL = with_silver(_MATCHED_PRICES + """,
 months AS (SELECT category, month, count(*) AS products, count(before) AS matched_products,
                   avg(ln(CAST(price AS DOUBLE) / CAST(before AS DOUBLE))) AS change FROM matched GROUP BY ALL),
 every AS (SELECT category, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM months GROUP BY category)
@@ -66,3 +85,14 @@ SELECT e.category, e.month, coalesce(m.products, 0) AS products, coalesce(m.matc
        round(100 * exp(sum(coalesce(m.change, 0)) OVER (PARTITION BY e.category ORDER BY e.month)), 6) AS price_index
 FROM every e LEFT JOIN months m ON m.category = e.category AND m.month = e.month
 """)
+
+# DuckDB SQL for category_price_alerts over view listing_rows; the change is rounded to six places.
+CATEGORY_PRICE_ALERTS_SQL = with_silver(_MATCHED_PRICES + """,
+steps AS (SELECT category, month, product_id, before, price, ln(CAST(price AS DOUBLE) / CAST(before AS DOUBLE)) AS step
+          FROM matched WHERE before IS NOT NULL)
+SELECT category, month, count(*) AS matched_products, round(exp(avg(step)) - 1, 6) AS price_change,
+       arg_max(product_id, (round(abs(step), 9), product_id)) AS product_id,
+       arg_max(before, (round(abs(step), 9), product_id)) AS price_before,
+       arg_max(price, (round(abs(step), 9), product_id)) AS price
+FROM steps GROUP BY ALL HAVING count(*) >= 5 AND abs(exp(avg(step)) - 1) >= 0.05
+""")

@@ -61,18 +61,20 @@ def publish_gold(silver: DataFrame, gold_root: str, serving_root: str | None = N
     spark = silver.sparkSession
     gold_root = gold_root.rstrip("/")
 
-    def build_and_check(name: str) -> tuple[tuple[str, str], DataFrame]:
-        written = versions.write(REPORT_BUILDERS[name](silver), f"{gold_root}/{name}")
-        return written, serving.conform_checked(spark.read.parquet("/".join(written)), specs.SERVING_CONTRACTS[name])
+    def build_and_check(name: str) -> tuple[list[tuple[str, str]], DataFrame]:
+        written = [versions.write(REPORT_BUILDERS[name](silver), f"{gold_root}/{name}")]
+        rows = serving.conform_checked(spark.read.parquet("/".join(written[0])), specs.SERVING_CONTRACTS[name])
+        if serving_root is not None:
+            written.append(versions.write(rows, f"{serving_root.rstrip('/')}/{name}"))
+        return written, rows
 
     # The four reports are independent jobs; submitting them together keeps the cluster busy.
     with ThreadPoolExecutor(max_workers=len(REPORT_BUILDERS)) as pool:
         futures = {name: pool.submit(build_and_check, name) for name in REPORT_BUILDERS}
         built = {name: future.result() for name, future in futures.items()}
-    ready = [written for written, _ in built.values()]
+    ready = [version for written, _ in built.values() for version in written]
     if serving_root is not None:
         serving.ensure_tables(spark, serving_root).collect()
-        ready += [versions.write(rows, f"{serving_root.rstrip('/')}/{name}") for name, (_, rows) in built.items()]
     if jdbc is not None:
         connection = {k: v for k, v in jdbc.items() if k != "url"}
         for name, (_, rows) in built.items():

@@ -27,6 +27,8 @@ def test_queries_match_duckdb_sql(spark, tables, folder):
     assert_same(E.bi_star_schema(spark, folder), folder, star.STAR_SCHEMA_SQL)
     rounded = E.category_price_index(spark, folder).withColumn("price_index", F.round("price_index", 6))
     assert_same(rounded, folder, price_index.CATEGORY_PRICE_INDEX_SQL)
+    rounded = E.category_price_alerts(spark, folder).withColumn("price_change", F.round("price_change", 6))
+    assert_same(rounded, folder, price_index.CATEGORY_PRICE_ALERTS_SQL)
 
 
 def priced(product, price, month, category="home", line=1):
@@ -42,6 +44,17 @@ def test_price_index_by_hand(spark):
         (m, p, n, round(i, 9)) for m, p, n, i in want]
 
 
+def test_price_alerts_by_hand(spark):
+    rows = [priced(p, price, m) for m, prices in ((1, (100, 100, 100)), (2, (121, 100, 100)), (3, (121, 50, 200)), (4, (121, 50, 100)))
+            for p, price in zip("ABC", prices)] + [priced("Z", price, m, category="toys") for m, price in ((1, 10), (2, 90))]
+    silver = silver_listings(frame(spark, rows))
+    got = price_index.category_price_alerts(silver, jump=0.06, min_products=3).orderBy("month").collect()
+    # March: one halves, one doubles, so the category stays.  April: C halves.  Toys are a single product.
+    assert [(r["category"], r["month"].month, r["product_id"], r["price_before"], r["price"]) for r in got] == [
+        ("home", 2, "A", 100, 121), ("home", 4, "C", 200, 100)]
+    assert [round(r["price_change"], 9) for r in got] == [round(1.21 ** (1 / 3) - 1, 9), round(0.5 ** (1 / 3) - 1, 9)]
+
+
 def test_star_schema_keeps_its_keys_and_refuses_orphans(spark, scratch, monkeypatch):
     rows = [listing_row(p, "cup", c, "₹100", "₹200", "50%", "4.0", "90", line_no=i, users=u) for i, (p, c, u) in enumerate(
         [("A", "home", "u1,u2"), ("A", "home ", "u2"), ("B", "Home", "u3,,u1")])]
