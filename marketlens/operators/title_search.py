@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +19,9 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 #: Scores this close together may still swap places when rounded.
 SLACK = 1e-5
 
+#: A task scores so many titles for so many sets of words at most, about.
+TITLES_PER_BLOCK, SETS_PER_BLOCK = 50_000, 20_000
+
 
 def _postings(candidates: DataFrame) -> DataFrame:
     """What every word adds to the score of every title that has it: ``word``, ``candidate_id``, ``gain``."""
@@ -28,36 +36,66 @@ def _postings(candidates: DataFrame) -> DataFrame:
     return words.join(holders, "word").select("word", F.col("product_id").alias("candidate_id"), gain.alias("gain"))
 
 
+def _best_of_cell(asked: pa.Table, titles: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best of some titles for each set of words asked for: ``asked``, ``candidate_id``, ``score`` (not rounded)."""
+    titles = titles.sort_by("candidate_id")
+    held, wanted = titles["title"].combine_chunks(), asked["words"].combine_chunks()
+    words = held.flatten().field("word").dictionary_encode()
+    code = words.indices.to_numpy(zero_copy_only=False)
+    order = np.argsort(code, kind="stable")
+    owner = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy(zero_copy_only=False))[order]
+    gain = held.flatten().field("gain").to_numpy(zero_copy_only=False)[order]
+    start = np.concatenate([[0], np.cumsum(np.bincount(code, minlength=len(words.dictionary)))])
+    known = pc.fill_null(pc.index_in(wanted.flatten(), words.dictionary), -1).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(wanted.value_lengths().to_numpy(zero_copy_only=False))
+
+    rows, places, scores = [], [], []
+    for row, own in enumerate(np.split(known, ends[:-1])):
+        spans = [slice(start[c], start[c + 1]) for c in own if c >= 0]
+        if not spans:
+            continue
+        score = np.bincount(np.concatenate([owner[s] for s in spans]), np.concatenate([gain[s] for s in spans]), len(held))
+        bar = np.partition(score, -k)[-k] - SLACK if len(score) > k else 0
+        near = np.flatnonzero((score > 0) & (score >= bar))
+        # Ties are those of rounded scores, and titles stand in order of their ids.
+        values, at = np.unique(score[near], return_inverse=True)
+        rounded = np.array([float(Decimal(repr(float(v))).quantize(Decimal("1e-6"), ROUND_HALF_UP)) for v in values])
+        near = near[np.argsort(-rounded[at], kind="stable")[:k]]
+        rows.append(np.full(len(near), row))
+        places.append(near)
+        scores.append(score[near])
+    joined = lambda parts, kind: np.concatenate([np.empty(0, kind), *parts]).astype(kind)
+    return pa.table({"asked": asked["asked"].take(pa.array(joined(rows, np.int64))),
+                     "candidate_id": titles["candidate_id"].take(pa.array(joined(places, np.int64))), "score": joined(scores, np.float64)})
+
+
 def best_titles(wanted: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best candidates for each set of words: ``words``, ``rank``, ``candidate_id``, ``score``.
 
     ``wanted`` has distinct sets ``words``; ``candidates`` has ``product_id`` and ``product_title``.
 
-    Few titles are scored.  First come, for each word, the ``k`` titles to which it adds most; the
-    ``k``-th best of their scores is a bar that results must reach.  Then the most common words are set
-    aside as long as all of them together can't reach the bar: whatever has none but these words is out,
-    so only the titles of the remaining words are scored.
+    Most titles share some common word with most others, so pairs of them are never written.  Sets and titles
+    are dealt into blocks; a task scores one block of sets against one of titles through an index
+    of their words and passes on the ``k`` best of each set.
     """
     checkpoint_root(candidates.sparkSession)
-    postings = _postings(candidates).checkpoint()
-    titles = postings.groupBy("candidate_id").agg(F.collect_list(F.struct("word", "gain")).alias("title"))
-    place = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("gain"), "candidate_id"))
-    first = postings.withColumn("place", place).where(F.col("place") <= k).checkpoint()
-
-    def scored(pairs: DataFrame) -> DataFrame:
-        own = F.filter("title", lambda t: F.array_contains("words", t["word"]))
-        score = F.round(F.aggregate(F.array_sort(own), F.lit(0.0), lambda s, t: s + t["gain"]), 6)
-        return pairs.distinct().join(titles, "candidate_id").select("words", "candidate_id", score.alias("score"))
-
-    best = F.row_number().over(Window.partitionBy("words").orderBy(F.desc("score"), "candidate_id"))
-    terms = wanted.select("words", F.explode("words").alias("word"))
-    start = scored(terms.join(first, "word").select("words", "candidate_id")).withColumn("rank", best).where(F.col("rank") <= k)
-    bars = start.groupBy("words").agg(F.when(F.count("*") == k, F.min("score")).otherwise(0.0).alias("bar"))
-    most = first.where("place = 1").select("word", F.col("gain").alias("most"))
-    together = F.sum("most").over(Window.partitionBy("words").orderBy("most", "word").rowsBetween(Window.unboundedPreceding, 0))
-    needed = terms.join(most, "word").withColumn("together", together).join(bars, "words").where(F.col("together") >= F.col("bar") - SLACK)
-    found = scored(needed.select("words", "word").join(postings, "word").select("words", "candidate_id"))
-    return found.withColumn("rank", best).where(F.col("rank") <= k).select("words", "rank", "candidate_id", "score")
+    titles = _postings(candidates).groupBy("candidate_id").agg(F.collect_list(F.struct("word", "gain")).alias("title")).checkpoint()
+    asked = wanted.select("words").withColumn("asked", F.monotonically_increasing_id()).checkpoint()
+    across, down = -(-titles.count() // TITLES_PER_BLOCK) or 1, -(-asked.count() // SETS_PER_BLOCK) or 1
+    block, part = F.pmod(F.xxhash64("candidate_id"), F.lit(across)), F.pmod(F.xxhash64("asked"), F.lit(down))
+    # More partitions than cells, so that few cells meet in one task.
+    dealt = lambda rows, cells: rows.withColumn("cell", F.explode(cells)).repartition(4 * across * down, "cell").groupBy("cell")
+    one = dealt(asked.select("asked", F.array_sort("words").alias("words")), F.transform(F.sequence(F.lit(0), F.lit(across - 1)), lambda b: b * down + part))
+    two = dealt(titles, F.transform(F.sequence(F.lit(0), F.lit(down - 1)), lambda p: block * down + p))
+
+    def search(sets: pa.Table, held: pa.Table) -> pa.Table:
+        return _best_of_cell(sets, held, k)
+
+    kind = titles.schema["candidate_id"].dataType.simpleString()
+    found = one.cogroup(two).applyInArrow(search, f"asked long, candidate_id {kind}, score double").withColumn("score", F.round("score", 6))
+    best = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "candidate_id"))
+    found = found.withColumn("rank", best).where(F.col("rank") <= k)
+    return found.join(asked, "asked").select("words", "rank", "candidate_id", "score")
 
 
 def relink_removed_products(published: DataFrame, latest: DataFrame, k: int = 5) -> DataFrame:

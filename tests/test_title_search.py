@@ -45,6 +45,18 @@ def test_equal_to_scoring_every_pair(spark, seed):
         assert [x["score"] for x in own] == pytest.approx([s for _, s in best], abs=2e-6)
 
 
+def test_blocks_of_common_words_pass_on_the_best_only(spark, monkeypatch):
+    monkeypatch.setattr(title_search, "TITLES_PER_BLOCK", 40)
+    monkeypatch.setattr(title_search, "SETS_PER_BLOCK", 2)
+    # Made up: every title has one word in common with all others, and many are equal.
+    titles = {f"p{i:03d}": f"lamp {'red' if i % 3 else 'tin'} w{i % 11}" for i in range(150)}
+    wanted = [["lamp"], ["lamp", "red"], ["lamp", "tin", "w4"], ["nowhere"], ["w7"]]
+    candidates = spark.createDataFrame(list(titles.items()), "product_id string, product_title string")
+    rows = title_search.best_titles(spark.createDataFrame([(w,) for w in wanted], "words array<string>"), candidates, 4).collect()
+    got = {tuple(w): [x["candidate_id"] for x in sorted((x for x in rows if x["words"] == w), key=lambda x: x["rank"])] for w in wanted}
+    assert got == {w: [p for p, _ in best] for w, best in exhaustive(wanted, titles, 4).items()}
+
+
 def test_removed_products_take_their_latest_title(spark):
     published = spark.createDataFrame([("X", "old lamp", 1), ("X", "Zinc Lamp", 2), ("X", "tin lamp", 2), ("A", "cup", 2), ("Y", None, 1)],
                                       "product_id string, product_title string, published_at int")
