@@ -115,3 +115,9 @@ def test_interrupted_batch_leaves_the_table_readable(spark, scratch):
 
 def history_of_numbers(rows):
     return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+
+def test_progress_on_a_local_disk_is_written_without_other_processes(spark, scratch):
+    with S.stream_settings(spark, f"{scratch}/checkpoint"):
+        assert spark.conf.get(S.PROGRESS_FILES) == S.PLAIN_FILES
+    assert spark.conf.get(S.PROGRESS_FILES, None) is None
