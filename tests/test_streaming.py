@@ -121,3 +121,14 @@ def test_progress_on_a_local_disk_is_written_without_other_processes(spark, scra
     with S.stream_settings(spark, f"{scratch}/checkpoint"):
         assert spark.conf.get(S.PROGRESS_FILES) == S.PLAIN_FILES
     assert spark.conf.get(S.PROGRESS_FILES, None) is None
+
+
+def state_parts(checkpoint):
+    return len([n for n in os.listdir(f"{checkpoint}/state/0") if n.isdigit()])
+
+
+def test_dedup_state_has_few_parts_whatever_the_session_shuffles_into(spark, source, scratch):
+    land(spark, source[0], f"{scratch}/landing", source[1][:1], source[1])
+    with S.session_setting(spark, "spark.sql.shuffle.partitions", "23"):
+        S.start_dedup(S.listing_stream(spark, f"{scratch}/landing", source[0].schema), f"{scratch}/rows", f"{scratch}/ck").awaitTermination()
+    assert state_parts(f"{scratch}/ck") == S.STATE_PARTITIONS
