@@ -132,3 +132,10 @@ def test_dedup_state_has_few_parts_whatever_the_session_shuffles_into(spark, sou
     with S.session_setting(spark, "spark.sql.shuffle.partitions", "23"):
         S.start_dedup(S.listing_stream(spark, f"{scratch}/landing", source[0].schema), f"{scratch}/rows", f"{scratch}/ck").awaitTermination()
     assert state_parts(f"{scratch}/ck") == S.STATE_PARTITIONS
+
+
+def test_daily_count_state_has_few_parts(spark, source, scratch):
+    land(spark, source[0], f"{scratch}/landing", source[1][:1], source[1])
+    with S.session_setting(spark, "spark.sql.shuffle.partitions", "23"):
+        S.start_daily_capture_counts(S.listing_stream(spark, f"{scratch}/landing", source[0].schema), f"{scratch}/days", f"{scratch}/ck").awaitTermination()
+    assert state_parts(f"{scratch}/ck") == S.STATE_PARTITIONS
