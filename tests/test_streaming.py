@@ -139,3 +139,11 @@ def test_daily_count_state_has_few_parts(spark, source, scratch):
     with S.session_setting(spark, "spark.sql.shuffle.partitions", "23"):
         S.start_daily_capture_counts(S.listing_stream(spark, f"{scratch}/landing", source[0].schema), f"{scratch}/days", f"{scratch}/ck").awaitTermination()
     assert state_parts(f"{scratch}/ck") == S.STATE_PARTITIONS
+
+
+@pytest.mark.parametrize("name", ["discount_effectiveness", "category_summary"])
+def test_report_state_has_few_parts(spark, source, scratch, name):
+    land(spark, source[0], f"{scratch}/landing", source[1][:1], source[1])
+    with S.session_setting(spark, "spark.sql.shuffle.partitions", "23"):
+        S.start_report(S.listing_stream(spark, f"{scratch}/landing", source[0].schema), name, f"{scratch}/served", f"{scratch}/ck").awaitTermination()
+    assert state_parts(f"{scratch}/ck") == S.STATE_PARTITIONS
