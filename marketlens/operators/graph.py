@@ -42,37 +42,40 @@ def random_walk_rank(edges: DataFrame, damping: float = 0.85, tolerance: float =
     """Stationary random-walk score of every user and product node of the undirected graph.
 
     s(v) = (1 - damping) / N + damping * sum over neighbours m of s(m) / degree(m),
-    iterated from the uniform vector until no score changes by more than
-    ``tolerance`` of itself between two checks, ``check_every`` rounds apart
-    (every node has a neighbour, so scores keep summing to 1).  Each round is one
-    join of the edge list with the scores and one aggregation; the scores are
-    checkpointed at every check.  Raises if that takes more than ``max_rounds``.
+    iterated from equal product scores until none changes by more than ``tolerance`` of
+    itself between two checks, ``check_every`` rounds apart.  Users only have
+    products as neighbours and the other way round, so a round takes new user
+    scores from the products and then new product scores from these.  Nodes are
+    numbered first, which keeps the rows that every round shuffles small.
+    Raises if that takes more than ``max_rounds``.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = (edges.select(F.lit("user").alias("src_kind"), F.col("user_id").alias("src"),
-                         F.lit("product").alias("dst_kind"), F.col("product_id").alias("dst"))
-            .unionByName(edges.select(F.lit("product").alias("src_kind"), F.col("product_id").alias("src"),
-                                      F.lit("user").alias("dst_kind"), F.col("user_id").alias("dst"))))
-    degree = both.groupBy("src_kind", "src").agg(F.count(F.lit(1)).alias("degree"))
-    links = both.join(degree, ["src_kind", "src"]).select(
-        "src_kind", "src", "dst_kind", "dst", (F.lit(1.0) / F.col("degree")).alias("share")).checkpoint()
-    n = degree.count()
-    base = (1.0 - damping) / n
-    scores = degree.select(F.col("src_kind").alias("kind"), F.col("src").alias("node"),
-                           F.lit(1.0 / n).alias("score")).checkpoint()
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("user_id", "product_id").checkpoint()
+    numbered = lambda c, number: edges.select(c).distinct().withColumn(number, F.monotonically_increasing_id()).checkpoint()
+    users, products = numbered("user_id", "user"), numbered("product_id", "product")
+    links = edges.join(users, "user_id").join(products, "product_id").select("user", "product").checkpoint()
+    n_users, n_products = users.count(), products.count()
+    base = (1.0 - damping) / max(n_users + n_products, 1)
+    # With the share that products have in the end, scores sum to 1 after every round.
+    first = base * (1 + damping * n_users / max(n_products, 1)) / (1 - damping ** 2)
+
+    def passed_on(scores: DataFrame, source: str, target: str) -> DataFrame:
+        shares = scores.select(source, (F.col("score") / F.col("degree")).alias("share"))
+        return links.join(shares, source).groupBy(target).agg(
+            (F.lit(base) + F.lit(damping) * F.sum("share")).alias("score"), F.count(F.lit(1)).alias("degree"))
+
+    scores = links.groupBy("product").agg(F.lit(first).alias("score"), F.count(F.lit(1)).alias("degree")).checkpoint()
     previous = scores
     for round_no in range(1, max_rounds + 1):
-        updated = (links.join(scores.withColumnsRenamed({"kind": "src_kind", "node": "src"}), ["src_kind", "src"])
-                   .groupBy(F.col("dst_kind").alias("kind"), F.col("dst").alias("node"))
-                   .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("share"))).alias("score")))
+        scores = passed_on(passed_on(scores, "product", "user"), "user", "product")
         if round_no % check_every == 0:
-            scores = updated.checkpoint()
-            change = (scores.join(previous.withColumnRenamed("score", "old"), ["kind", "node"])
+            scores = scores.checkpoint()
+            # No user's score changes by a larger part of itself than those of its products.
+            change = (scores.join(previous.select("product", F.col("score").alias("old")), "product")
                       .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0])
             if change is None or change < tolerance:
-                return scores.select("node", "kind", "score")
+                of_users = passed_on(scores, "product", "user").join(users, "user")
+                return of_users.select(F.col("user_id").alias("node"), F.lit("user").alias("kind"), "score").unionByName(
+                    scores.join(products, "product").select(F.col("product_id").alias("node"), F.lit("product").alias("kind"), "score"))
             previous = scores
-        else:
-            scores = updated
     raise RuntimeError(f"scores still change after {max_rounds} rounds")

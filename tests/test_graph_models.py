@@ -168,3 +168,11 @@ def test_regression_of_a_single_row(spark):
     one = spark.createDataFrame([(10, 0, 4.0)], "discount_percentage int, rating_count int, rating double")
     coef = {r["term"]: r["coef"] for r in models.rating_regression(one).collect()}
     assert abs(coef["intercept"] + 10 * coef["discount_percentage"] - 4.0) < 1e-9
+
+
+def test_random_walk_settles_within_few_rounds(spark):
+    # Made up: a chain in which scores have a long way to go.
+    edges = spark.createDataFrame([(f"u{i:02d}", f"p{i + j:02d}") for i in range(30) for j in (0, 1)] + [("u00", f"x{i}") for i in range(40)],
+                                  "user_id string, product_id string")
+    scores = graph.random_walk_rank(edges, max_rounds=45).collect()
+    assert sum(r["score"] for r in scores) == pytest.approx(1, abs=1e-9)
