@@ -147,3 +147,16 @@ def test_report_state_has_few_parts(spark, source, scratch, name):
     with S.session_setting(spark, "spark.sql.shuffle.partitions", "23"):
         S.start_report(S.listing_stream(spark, f"{scratch}/landing", source[0].schema), name, f"{scratch}/served", f"{scratch}/ck").awaitTermination()
     assert state_parts(f"{scratch}/ck") == S.STATE_PARTITIONS
+
+
+def test_served_versions_are_looked_up_once(spark, scratch, monkeypatch):
+    versions.replace(spark.range(1), f"{scratch}/served")
+    looked_up = []
+    markers = versions._markers
+    monkeypatch.setattr(versions, "_markers", lambda *a: looked_up.append(a) or markers(*a))
+    replace = versions.replacer(f"{scratch}/served")
+    for n in (2, 3, 4):
+        replace(spark.range(n))
+    assert len(looked_up) == 1
+    assert versions.read(spark, f"{scratch}/served").count() == 4
+    assert len(versions.all_paths(spark, f"{scratch}/served")) == 4
