@@ -160,3 +160,15 @@ def test_served_versions_are_looked_up_once(spark, scratch, monkeypatch):
     assert len(looked_up) == 1
     assert versions.read(spark, f"{scratch}/served").count() == 4
     assert len(versions.all_paths(spark, f"{scratch}/served")) == 4
+
+
+def test_merges_rewrite_recent_batches_only_and_can_be_replayed(spark, scratch):
+    apply = S.add_batches(scratch, history_of_numbers, merge_every=2)
+    for n in range(10):
+        rows = spark.createDataFrame([(n, n), (0, n)], "k INT, v INT")
+        apply(rows, n)
+        if n in (3, 5):  # stopped after its merge, before its commit
+            apply = S.add_batches(scratch, history_of_numbers, merge_every=2)
+            apply(rows, n)
+        assert sorted(map(tuple, S.merged_rows(spark, scratch, history_of_numbers).collect())) == [(0, n), *((k, k) for k in range(1, n + 1))]
+    assert sorted(r["k"] for r in spark.read.parquet(f"{scratch}/part=9").collect()) == [0, 8, 9]
