@@ -172,3 +172,10 @@ def test_merges_rewrite_recent_batches_only_and_can_be_replayed(spark, scratch):
             apply(rows, n)
         assert sorted(map(tuple, S.merged_rows(spark, scratch, history_of_numbers).collect())) == [(0, n), *((k, k) for k in range(1, n + 1))]
     assert sorted(r["k"] for r in spark.read.parquet(f"{scratch}/part=9").collect()) == [0, 8, 9]
+
+
+def test_sources_are_open_before_the_settings_go_back(spark, source, scratch):
+    land(spark, source[0], f"{scratch}/landing", source[1][:1], source[1])
+    query = S.start_top_products(S.listing_stream(spark, f"{scratch}/landing", source[0].schema), f"{scratch}/top", f"{scratch}/ck")
+    assert not query.status["message"].startswith("Initializing")
+    query.awaitTermination()
