@@ -49,6 +49,18 @@ def test_a_member_of_a_third_of_all_sets_is_not_paired_up(spark):
     assert [(x["other"], x["shared"]) for x in got] == [(f"p{i:05d}", 1) for i in (0, 3, 6, 9, 12)]
 
 
+def test_large_sets_are_not_paired_with_all_sets_of_common_members(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "MANY_MEMBERS", 10)
+    sets = {f"p{i:04d}": {"busy", "often"} | ({f"own{i}-{n}" for n in range(20)} if i < 100 else set()) for i in range(2000)}
+    sets |= {f"q{i:04d}": {f"own{i}-{n}" for n in range(20)} for i in range(100)}
+    kept, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: kept.append(checkpoint(rows)) or kept[-1])
+    got = {tuple(x) for x in top_overlaps(table(spark, sets), 3).collect()}
+    assert max(rows.count() for rows in kept) < 5 * len(sets)  # the large sets alone meet 200,000 others
+    assert got == all_pairs(sets, 3)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_reviewers_match_duckdb_sql(spark, tables, folder):
     assert_same(entrypoints.reviewer_overlap_pairs(spark, f"{tables}/{folder}"), f"{tables}/{folder}", REVIEWER_OVERLAP_PAIRS_SQL)
