@@ -23,7 +23,7 @@ def _digits(value: Column) -> Column:
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-         accept=lambda value: value.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
+         accept=lambda value: value.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"), core=r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++",
          accept=lambda value: F.length(_digits(value)).between(13, 19) & F.call_function("luhn_check", _digits(value))),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda value: F.length(_digits(value)).between(9, 15)),

@@ -99,8 +99,9 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np
         inside = length > k
         step = words[np.minimum(position + k, max(len(words) - 1, 0))]
         hashes = np.where(inside, mix(hashes * np.uint64(BASE) + step + np.uint64(k + 1)), hashes)
-    order = np.lexsort((hashes, owner))
-    owner, hashes = owner[order], hashes[order]
+    # Texts follow each other already, so each is sorted in its place, which is much faster than sorting all by text and hash.
+    for start, end in zip(at[:-1].tolist(), at[1:].tolist()):
+        hashes[start:end].sort()
     keep = np.ones(len(hashes), dtype=bool)
     keep[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
     owner, hashes = owner[keep], hashes[keep]

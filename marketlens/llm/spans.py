@@ -19,12 +19,16 @@ GROUP = 256
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern, text that every match contains (so most texts are skipped cheaply), and a test of matches."""
+    """A pattern, text that every match contains (so most texts are skipped cheaply), and a test of matches.
+
+    Where matches have no text in common, ``core`` is a simpler pattern that the same texts match.
+    """
 
     name: str
     pattern: str
     hint: str = ""
     accept: Callable[[Column], Column] = lambda value: F.lit(True)
+    core: str = ""
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -64,7 +68,7 @@ def pattern_spans(text: Column, name: str, pattern: Column) -> Column:
 
 def kind_spans(text: Column, kind: Kind) -> Column:
     """Accepted spans of one kind; an empty array for a null text."""
-    likely = F.contains(text, F.lit(kind.hint)) if kind.hint else text.rlike(kind.pattern)
+    likely = F.contains(text, F.lit(kind.hint)) if kind.hint else text.rlike(kind.core or kind.pattern)
     found = F.filter(pattern_spans(text, kind.name, F.lit(kind.pattern)), lambda span: kind.accept(span["value"]))
     return F.when(likely, found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
