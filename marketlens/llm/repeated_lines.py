@@ -1,8 +1,8 @@
 """Lines that repeat across documents, word for word or within a few edits, found with built-in functions only.
 
-Two strings within k edits, cut into k + 1 segments, share at least one segment unchanged.  Every
-line is posted under its own segments and under the substrings at which a longer line could hold
-them; lines that meet are compared by their edit distance.
+Two strings within k edits, cut into k + 1 segments, share at least one segment unchanged.  Lines of
+similar length are cut at the same places and posted under their segments; lines that meet are
+compared by their edit distance.
 """
 
 from __future__ import annotations
@@ -32,27 +32,39 @@ CENTRES = 16
 LETTERS = "abcdefghijklmnopqrstuvwxyz ,.-1é"
 
 
-def _segments(length: Column, edits: int) -> list[tuple[bool, Column, Column, Column, Column]]:
-    """Where to cut: whether the line's own segment, segment number, length it is meant for, start, size."""
+def _pieces(shortest: Column, length: Column, edits: int) -> list[tuple[Column, Column, Column]]:
+    """Segment number, start and size of what a line posts among lines of ``shortest`` characters or a few more.
+
+    Of two lines within ``edits`` edits, some segment i is unchanged with at most i edits before it
+    and ``edits`` - i after it.  Counted from the nearer end it has moved by no more than that, so
+    both lines post a piece of it from that many places further on, too: two of these are the same.
+    """
+    base = F.floor(shortest / (edits + 1)).cast("int")
     out = []
-    for shorter in range(edits + 1):
-        whole = length - shorter
-        base = F.floor(whole / (edits + 1)).cast("int")
-        for i in range(edits + 1):
-            size = base if i < edits else whole - base * edits
-            # Only these shifts can belong to an alignment with at most ``edits`` edits in all.
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                out.append((shorter == 0 and shift == 0, F.lit(i), whole, base * i + shift, size))
+    for i in range(edits + 1):
+        moves = min(i, edits - i)
+        size = F.greatest((shortest - base * edits if i == edits // 2 else base) - moves, F.lit(0))
+        start = base * i if i <= edits // 2 else length - base * (edits + 1 - i)
+        out += [(F.lit(i), start + move, size) for move in range(moves + 1)]
     return out
 
 
-def _keys(edits: int) -> tuple[Column, Column]:
-    """All keys of a line (``parent``, ``rest``, ``length``), and what each stands for, in the same order."""
-    keys, entries = [], []
-    for own, number, whole, start, size in _segments(F.col("length"), edits):
-        keys.append(F.xxhash64("parent", number, whole, F.substring("rest", start + 1, size)))
-        entries.append(F.struct(F.lit(own).alias("own"), start.alias("start"), size.alias("size")))
-    return F.array(*keys), F.array(*entries)
+def _keys(edits: int, exact: bool = False) -> tuple[Column, Column]:
+    """All keys of a line (``parent``, ``rest``, ``length``), and what each stands for, in the same order.
+
+    Lines are cut alike by classes of lengths, and posted in the next lower class, too, if a line
+    there could be within ``edits`` edits.  Wide classes need few keys; ``exact`` ones, of one length
+    each, keep more lines apart.
+    """
+    width = 1 if exact else max(1, 3 * edits)
+    lengths = [F.col("length") - less for less in sorted({*range(0, edits, width), edits})]
+    classes = [length - length % width for length in lengths]
+    pieces = [[(shortest, *piece) for piece in _pieces(shortest, F.col("length"), edits)] for shortest in classes]
+    entries = [F.struct(start.alias("start"), size.alias("size")) for some in pieces for _, _, start, size in some]
+    keys = [F.xxhash64("parent", number, shortest, F.substring("rest", start + 1, size)) for some in pieces for shortest, number, start, size in some]
+    if exact or not edits:
+        return F.array(*keys), F.array(*entries)
+    return F.when(classes[0] == classes[1], F.array(*keys[:len(pieces[0])])).otherwise(F.array(*keys)), F.array(*entries)
 
 
 def _odd_letters(text: Column) -> Column:
@@ -67,13 +79,12 @@ def _pair(a: Column, b: Column) -> list[Column]:
 
 
 def _pairs_within(members: DataFrame, edits: int) -> DataFrame:
-    """Pairs of lines under one key, at least one by its own segment, whose letters can be edited into each other."""
-    members = members.withColumn("odd", _odd_letters(F.col("rest")))
-    one = members.where("own").select("key", F.col("id").alias("a"), F.col("odd").alias("odd_a"))
-    two = members.select(F.col("key").alias("key_b"), F.col("id").alias("b"), F.col("odd").alias("odd_b"))
-    close = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
-    pairs = one.join(two, (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & close)
-    return pairs.select(*_pair(F.col("a"), F.col("b")))
+    """Pairs of lines under one key whose lengths and letters can be edited into each other."""
+    members = members.select("key", "id", F.length("rest").alias("length"), _odd_letters(F.col("rest")).alias("odd"))
+    one = members.select("key", F.col("id").alias("a"), F.col("length").alias("length_a"), F.col("odd").alias("odd_a"))
+    two = members.select(F.col("key").alias("key_b"), F.col("id").alias("b"), F.col("length").alias("length_b"), F.col("odd").alias("odd_b"))
+    close = (F.abs(F.col("length_a") - F.col("length_b")) <= edits) & (F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits)
+    return one.join(two, (F.col("key") == F.col("key_b")) & (F.col("a") < F.col("b")) & close).select("a", "b")
 
 
 def _links_within(members: DataFrame, edits: int) -> DataFrame:
@@ -88,7 +99,7 @@ def _links_within(members: DataFrame, edits: int) -> DataFrame:
     near = F.transform("centres", lambda c, i: F.when(F.levenshtein(F.col("rest"), c["rest"], edits) >= 0, i))
     near = members.join(centres, "key").withColumn("near", F.array_compact(near))
     mask = F.expr("aggregate(near, 0L, (m, i) -> m | shiftleft(1L, i))")
-    near = near.select("key", "id", "own", "rest", _odd_letters(F.col("rest")).alias("odd"), mask.alias("mask"),
+    near = near.select("key", "id", "rest", _odd_letters(F.col("rest")).alias("odd"), mask.alias("mask"),
                        F.transform("near", lambda i: F.element_at("centres", i + 1)["id"]).alias("linked")).checkpoint()
     links = near.select("id", F.explode("linked").alias("centre")).where("id <> centre").select(*_pair(F.col("id"), F.col("centre")))
 
@@ -97,11 +108,11 @@ def _links_within(members: DataFrame, edits: int) -> DataFrame:
     wider = "aggregate(sequence(0, {n}), {m}, (m, i) -> m | if(({m} & shiftleft(1L, i)) <> 0, merged[i], 0L))"
     near = near.join(merged, "key").withColumn("mask", F.expr(wider.format(n=CENTRES - 1, m="mask")))
     near = near.withColumn("mask", F.expr(wider.format(n=CENTRES - 1, m="mask"))).drop("merged", "linked").checkpoint()
-    one = near.where("own").select("key", F.col("id").alias("a"), F.col("odd").alias("odd_a"), F.col("mask").alias("mask_a"), F.col("rest").alias("rest_a"))
+    one = near.select("key", F.col("id").alias("a"), F.col("odd").alias("odd_a"), F.col("mask").alias("mask_a"), F.col("rest").alias("rest_a"))
     two = near.select(F.col("key").alias("key_b"), F.col("id").alias("b"), F.col("odd").alias("odd_b"), F.col("mask").alias("mask_b"), F.col("rest").alias("rest_b"))
     apart = (F.col("mask_a").bitwiseAND(F.col("mask_b")) == 0) & (F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits)
-    others = one.join(two, (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & apart & (F.levenshtein("rest_a", "rest_b", edits) >= 0))
-    return links.unionByName(others.select(*_pair(F.col("a"), F.col("b"))))
+    others = one.join(two, (F.col("key") == F.col("key_b")) & (F.col("a") < F.col("b")) & apart & (F.levenshtein("rest_a", "rest_b", edits) >= 0))
+    return links.unionByName(others.select("a", "b"))
 
 
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
@@ -116,14 +127,13 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     too short to cut.
     """
     current = lines.select("id", F.lit(0).cast("long").alias("parent"), F.col("line").alias("rest"))
-    posted, entries = _keys(edits)
-    own = [i for i, entry in enumerate(_segments(F.lit(0), edits)) if entry[0]]
     found = []
     while True:
+        posted, entries = _keys(edits, exact=bool(found))
         measured = current.withColumn("length", F.length("rest"))
-        keys = measured.select("id", F.posexplode(posted).alias("entry", "key")).groupBy("key").agg(
-            F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"), F.max(F.col("entry").isin(own)).alias("own"))
-        keys = keys.where("a < b and own").checkpoint()
+        keys = measured.select("id", F.explode(posted).alias("key")).groupBy("key").agg(
+            F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"))
+        keys = keys.where("a < b").checkpoint()
         found.append(keys.where("n = 2").select("a", "b"))
         several = keys.where("n > 2").select("key", "n")
         posts = measured.select("*", F.posexplode(posted).alias("entry", "key"))
@@ -131,8 +141,8 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
         members = members.withColumn("entry", F.element_at(entries, F.col("entry") + 1))
         rest = F.concat(F.substring("rest", F.lit(1), F.col("entry.start")),
                         F.substring("rest", F.col("entry.start") + F.col("entry.size") + 1, F.length("rest")))
-        members = members.select("key", "id", "entry.own", rest.alias("rest")).join(several, "key").checkpoint()
-        crowded = (F.col("n") > CROWD) & (F.length("rest") >= 3 * (edits + 1))
+        members = members.select("key", "id", rest.alias("rest")).join(several, "key").checkpoint()
+        crowded = (F.col("n") > CROWD) & (F.length("rest") >= (edits + 1) * (edits // 2 + 2))
         # Lines of one key differ in length by few characters, so they are told apart by key, not one by one.
         large = members.groupBy("key").agg(F.min(crowded).alias("crowded")).where("crowded").select("key").checkpoint()
         undivided = members.join(large, "key", "left_anti")

@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm.exact_copies import DOCUMENT_COPIES_SQL, exact_copies
 from marketlens.llm.near_copies import near_copies
@@ -108,6 +109,32 @@ def edit_distance(a, b):
     return row[-1]
 
 
+def test_lines_are_posted_under_few_keys(spark):
+    lines = spark.range(30, 230).selectExpr("0L parent", "repeat('x', int(id)) rest", "int(id) length")
+    keys, entries = repeated_lines._keys(2)
+    assert lines.select(F.explode(keys)).count() < 6 * lines.count()
+
+
+@pytest.mark.parametrize("exact", [False, True])
+@pytest.mark.parametrize("edits", [1, 2, 3, 4])
+def test_lines_within_few_edits_share_a_key(spark, edits, exact):
+    r = random.Random(edits)
+    pairs = []
+    for _ in range(2_000):
+        one = "".join(r.choice("abcdefgh") for _ in range(r.randrange(1, 70)))
+        two = list(one)
+        for _ in range(edits):
+            at = r.randrange(len(two) + 1)
+            two[at:at + r.randrange(2)] = r.choice(["", "y", "z"])
+        pairs.append((one, "".join(two)))
+    keys, entries = repeated_lines._keys(edits, exact)
+    posted = [spark.createDataFrame([(i, p[side]) for i, p in enumerate(pairs)], "id long, rest string").selectExpr(
+        "id", "0L parent", "rest", "length(rest) length").select("id", keys.alias(f"keys{side}")) for side in (0, 1)]
+    both = posted[0].join(posted[1], "id")
+    assert both.count() == len(pairs)
+    assert both.where(~F.arrays_overlap("keys0", "keys1")).count() == 0
+
+
 def test_similar_lines_match_all_pairs(spark):
     r = random.Random(5)
     # Many lines share a beginning, so they crowd under one key.
