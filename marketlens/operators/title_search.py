@@ -48,6 +48,7 @@ def _best_of_cell(asked: pa.Table, titles: pa.Table, k: int) -> pa.Table:
     start = np.concatenate([[0], np.cumsum(np.bincount(code, minlength=len(words.dictionary)))])
     known = pc.fill_null(pc.index_in(wanted.flatten(), words.dictionary), -1).to_numpy(zero_copy_only=False)
     ends = np.cumsum(wanted.value_lengths().to_numpy(zero_copy_only=False))
+    kth_best = lambda scores: np.partition(scores, -k)[-k] - SLACK
 
     rows, places, scores = [], [], []
     for row, own in enumerate(np.split(known, ends[:-1])):
@@ -55,8 +56,11 @@ def _best_of_cell(asked: pa.Table, titles: pa.Table, k: int) -> pa.Table:
         if not spans:
             continue
         score = np.bincount(np.concatenate([owner[s] for s in spans]), np.concatenate([gain[s] for s in spans]), len(held))
-        bar = np.partition(score, -k)[-k] - SLACK if len(score) > k else 0
-        near = np.flatnonzero((score > 0) & (score >= bar))
+        # The k best titles with one of its rarer words already tell how good a title must be, so few are compared.
+        rare = min((s for s in spans if s.stop - s.start >= k), key=lambda s: s.stop - s.start, default=None)
+        near = np.flatnonzero((score > 0) & (score >= (kth_best(score[owner[rare]]) if rare else 0)))
+        if len(near) > k:
+            near = near[score[near] >= kth_best(score[near])]
         # Ties are those of rounded scores, and titles stand in order of their ids.
         values, at = np.unique(score[near], return_inverse=True)
         rounded = np.array([float(Decimal(repr(float(v))).quantize(Decimal("1e-6"), ROUND_HALF_UP)) for v in values])

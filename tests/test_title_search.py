@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from marketlens.operators import title_search
@@ -57,6 +58,15 @@ def test_blocks_of_common_words_pass_on_the_best_only(spark, monkeypatch):
     assert got == {w: [p for p, _ in best] for w, best in exhaustive(wanted, titles, 4).items()}
 
 
+def test_only_titles_with_a_common_word_are_found(spark):
+    # A word of nearly all titles adds less than scores may differ by; no word of the second set is in four titles.
+    titles = [(f"p{i:02d}", [("the", 1e-7)] * (i != 5) + [("tin", 2.0)] * (i in (5, 7)) + [("red", 2.0)] * (i in (7, 9))) for i in range(20)]
+    titles = pa.Table.from_pylist([{"candidate_id": p, "title": [{"word": w, "gain": g} for w, g in own]} for p, own in titles])
+    asked = pa.table({"asked": [1, 2, 3], "words": [["the"], ["red", "tin"], ["nowhere"]]})
+    got = title_search._best_of_cell(asked, titles, 4).to_pydict()
+    assert list(zip(got["asked"], got["candidate_id"])) == [(1, "p00"), (1, "p01"), (1, "p02"), (1, "p03"), (2, "p07"), (2, "p05"), (2, "p09")]
+
+
 def test_removed_products_take_their_latest_title(spark):
     published = spark.createDataFrame([("X", "old lamp", 1), ("X", "Zinc Lamp", 2), ("X", "tin lamp", 2), ("A", "cup", 2), ("Y", None, 1)],
                                       "product_id string, product_title string, published_at int")
