same_item_candidates: titles are told apart by a few bits before their words are read

Symptom: Ten times more listings took eleven times the task time, as pairs of titles with a rare word in common grow with the square of the titles.
Evidence: Over 590,830 listing rows (event log, local, 6 cores), 490 of 629 task seconds went into one join that intersected the words of every such pair; the words were also shuffled once per word of a title (241 MB) and once per posted word on either side (179 MB).
Fix: Titles are posted by a number, their size and 64 bits that stand for their words. The bits bound how many words two titles can share, so only close pairs are emitted and have their words read and compared exactly. The shorter title of a pair is posted under fewer words, as it must share more of them. item_master uses the same join.
Effect: at 1 GB of input CPU 716 -> 330 s, shuffle 1.22 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 16270 -> 759 s, shuffle 7.76 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 949 -> 17 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 1025 -> 755 s, shuffle 0.99 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 439 -> 412 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -28,22 +28,34 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different sets that share at least ``threshold`` of their words: ``one``, ``two`` (the sets) and ``shared``.
 
     ``sets`` has ``words`` in each row, no set twice.  Sets that are similar enough have one of their
-    rarest words in common, so only these are compared, and only sets of fitting sizes.
+    rarest words in common, so only these are compared, and only sets of fitting sizes.  Most of them are
+    told apart by 64 bits that stand for their words; the words themselves are read for the other pairs only.
     """
+    checkpoint_root(sets.sparkSession)
     part = Fraction(str(threshold))
-    counts = sets.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    rarest = sets.select("words", F.explode("words").alias("word")).join(counts, "word").groupBy("words").agg(
-        F.sort_array(F.collect_list(F.struct("n", "word")))["word"].alias("ordered"))
-    needed = F.expr(f"(size(words) * {part.numerator}L + {part.denominator - 1}L) div {part.denominator}L").cast("int")
-    posts = rarest.select("words", F.explode(F.slice("ordered", F.lit(1), F.size("words") - needed + 1)).alias("word")).checkpoint()
-    one, two = posts.withColumnRenamed("words", "one"), posts.withColumnRenamed("words", "two")
+    sets = sets.select(F.monotonically_increasing_id().alias("id"), "words").checkpoint()
+    words = sets.select("id", F.explode("words").alias("word"))
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
+    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(word), 64) AS int))")
+    ordered = words.join(counts, "word").groupBy("id").agg(
+        F.count("*").alias("size"), F.bit_xor(bit).alias("bits"), F.sort_array(F.collect_list(F.struct("n", "word")))["word"].alias("ordered"))
+    posts = ordered.select("id", "size", "bits", F.posexplode("ordered").alias("place", "word"))
+    # The rarest word that two similar sets share is followed by all others they share, so it stands early in both.
+    left = F.col("size") - F.col("place")
+    posts = posts.where(left * part.denominator >= F.col("size") * part.numerator).checkpoint()
+    one = posts.select("word", F.col("id").alias("a"), F.col("size").alias("longer"), F.col("bits").alias("bits_a"))
+    two = posts.where(left * (part.denominator + part.numerator) >= F.col("size") * (2 * part.numerator)).select(
+        "word", F.col("id").alias("b"), F.col("size").alias("shorter"), F.col("bits").alias("bits_b"))
+    order = (F.col("longer") > F.col("shorter")) | ((F.col("longer") == F.col("shorter")) & (F.col("a") > F.col("b")))
+    fits = F.col("shorter") * part.denominator >= F.col("longer") * part.numerator
+    # Every bit that differs comes from a word that only one of the two sets has.
+    both, apart = F.col("longer") + F.col("shorter"), F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+    close = (both - apart) * part.denominator >= (both + apart) * part.numerator
+    pairs = one.join(two, "word").where(order & fits & close).select("a", "b").distinct()
+    pairs = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
     shared = F.size(F.array_intersect("one", "two"))
-    fits = F.size("two") * part.denominator >= F.size("one") * part.numerator
     enough = shared * part.denominator >= (F.size("one") + F.size("two") - shared) * part.numerator
-    # Of two sets the longer one, or the later of equally long ones, comes first.
-    order = (F.size("one") > F.size("two")) | ((F.size("one") == F.size("two")) & (F.col("one") > F.col("two")))
-    pairs = one.join(two.withColumnRenamed("word", "same"), (F.col("word") == F.col("same")) & order & fits & enough)
-    return pairs.select("one", "two").distinct().withColumn("shared", shared.cast("long"))
+    return pairs.where(enough).select("one", "two", shared.cast("long").alias("shared"))
 
 
 def same_item_candidates(latest: DataFrame, threshold: float = 0.7) -> DataFrame:

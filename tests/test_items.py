@@ -100,6 +100,29 @@ def test_similar_titles_and_items_equal_all_pairs(spark):
     assert {x["product_id"]: x["item_id"] for x in item_matching.product_items(latest).collect()} == item
 
 
+@pytest.mark.parametrize("threshold", [0.25, 0.5, 0.7, 1.0])
+def test_similar_sets_of_all_sizes_equal_all_pairs(spark, threshold):
+    r = random.Random(4)
+    # Short sets, and long ones with more words than there are bits for them, each with some close to it.
+    sets = {frozenset(r.sample(range(25), r.randrange(1, 5))) for _ in range(60)}
+    for size in (9, 30, 120):
+        first = r.sample(range(400), size)
+        sets |= {frozenset(first[r.randrange(size // 2):] + r.sample(range(400), r.randrange(3))) for _ in range(15)}
+    rows = spark.createDataFrame([(sorted(f"w{i}" for i in s),) for s in sets], "words array<string>")
+    got = item_matching.similar_sets(rows, threshold).collect()
+    want = {frozenset((a, b)): len(a & b) for a, b in combinations(sets, 2) if len(a & b) >= threshold * len(a | b) and a & b}
+    as_set = lambda words: frozenset(int(w[1:]) for w in words)
+    assert len(got) == len(want) and {frozenset((as_set(x["one"]), as_set(x["two"]))): x["shared"] for x in got} == want
+    assert all(len(x["one"]) >= len(x["two"]) for x in got)
+
+
+def test_sets_with_a_common_word_meet_without_their_words(spark):
+    rows = spark.createDataFrame([(["cable", "usb"],), (["cable", "red", "usb"],)], "words array<string>")
+    plan = item_matching.similar_sets(rows, 0.6)._jdf.queryExecution().optimizedPlan().toString()
+    met = [line for line in plan.splitlines() if "Join Inner" in line and "(word#" in line]
+    assert met and not any("array_intersect" in line for line in met)
+
+
 def test_item_master_by_hand(spark, tables):
     latest = spark.createDataFrame([("A", "9.50", "4.0", 10), ("B", "7.00", "5.0", 30), ("C", "7.00", "1.0", 0)], "product_id string, p string, r string, rating_count int")
     latest = latest.selectExpr("product_id", "cast(p as decimal(18,2)) discounted_price", "cast(r as decimal(9,6)) rating", "rating_count")
