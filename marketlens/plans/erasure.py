@@ -18,9 +18,9 @@ TOLD = (*[c for c in REVIEW_LISTS if c != "user_id"], "review_content")
 
 
 def _requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requested ``user_id`` items of each record, one per row."""
-    items = rows.select(*LANDED_KEY, F.explode(F.split("user_id", ",", -1)).alias("user_id")).distinct()
-    return items.join(requests.select("user_id").distinct(), "user_id", "left_semi")
+    """The requested ``user_id`` items of each record, one per row; repeated rows and items repeat them."""
+    items = rows.select(*LANDED_KEY, F.explode(F.split("user_id", ",", -1)).alias("user_id"))
+    return items.join(requests.select("user_id"), "user_id", "left_semi")
 
 
 def without_reviewers(rows: DataFrame, requests: DataFrame) -> DataFrame:
@@ -58,9 +58,16 @@ def erase_reviewers(spark: SparkSession, tables: list[str], requests: DataFrame)
     folders are logged: clear them as soon as no reader needs them.
     """
     earlier = [path for table in tables for path in versions.all_paths(spark, table)]
-    written = [versions.write(without_reviewers(versions.read(spark, table), requests), table) for table in tables]
-    for table, version in written:
-        if not _requested(spark.read.parquet(f"{table}/{version}"), requests).isEmpty():
-            raise ValueError(f"{table}: requested reviewers are left, nothing was replaced")
+    # Requests may come from a search of the tables, so they are made once, before joins are planned by their size.
+    # They are cached, as checkpoint files would keep erased reviewers.
+    requests = requests.select("user_id").distinct().persist()
+    try:
+        requests.count()
+        written = [versions.write(without_reviewers(versions.read(spark, table), requests), table) for table in tables]
+        for table, version in written:
+            if not _requested(spark.read.parquet(f"{table}/{version}"), requests).isEmpty():
+                raise ValueError(f"{table}: requested reviewers are left, nothing was replaced")
+    finally:
+        requests.unpersist()
     versions.switch(spark, written)
     log.warning("erased reviewers remain in earlier versions, to be cleared: %s", ", ".join(earlier))

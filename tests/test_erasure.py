@@ -67,3 +67,21 @@ def test_stored_tables_lose_reviewers_and_reports_stay(spark, scratch, monkeypat
     erasure.erase_reviewers(spark, [landed, silver], asked)
     assert versions.read(spark, landed).exceptAll(once).isEmpty() and versions.read(spark, landed).count() == len(ROWS)
     assert len(versions.all_paths(spark, landed)) == 3
+
+
+def test_requests_are_made_once_and_not_kept(spark, scratch):
+    tables = [f"{scratch}/landed", f"{scratch}/silver"]
+    versions.replace(frame(spark, ROWS), tables[0])
+    versions.replace(silver_listings(frame(spark, ROWS)), tables[1])
+    made = spark.sparkContext.accumulator(0)
+
+    def request(user):
+        made.add(1)
+        return (user,)
+
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    asked = spark.createDataFrame(spark.sparkContext.parallelize(["bob", "bob", None], 1).map(request), "user_id string")
+    erasure.erase_reviewers(spark, tables, asked)
+    assert made.value == 3
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+    assert [versions.read(spark, t).where(F.array_contains(F.split("user_id", ","), "bob")).count() for t in tables] == [0, 0]
