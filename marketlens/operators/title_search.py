@@ -109,6 +109,8 @@ def relink_removed_products(published: DataFrame, latest: DataFrame, k: int = 5)
     Titles with the same words are looked up once.
     """
     checkpoint_root(latest.sparkSession)
+    # Needed twice: to tell which products are gone and to search their titles.
+    latest = latest.select("product_id", "product_title").checkpoint()
     removed = published.join(latest.select("product_id"), "product_id", "left_anti")
     titles = removed.groupBy("product_id", "published_at").agg(F.min("product_title").alias("title"))
     titles = titles.groupBy("product_id").agg(F.max(F.struct("published_at", "title"))["title"].alias("title"))

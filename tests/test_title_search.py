@@ -74,3 +74,16 @@ def test_removed_products_take_their_latest_title(spark):
     got = title_search.relink_removed_products(published, latest).collect()
     assert [(x["product_id"], x["rank"], x["candidate_id"]) for x in got] == [("X", 1, "B")]
     assert title_search.relink_removed_products(published, latest.limit(0)).count() == 0
+
+
+def test_current_listings_are_computed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def listing(row):
+        read.add(1)
+        return row
+
+    latest = spark.createDataFrame(spark.sparkContext.parallelize([("A", "cup"), ("B", "a zinc lamp")], 1).map(listing), "product_id string, product_title string")
+    published = spark.createDataFrame([("X", "zinc lamp", 1), ("A", "lamp", 1)], "product_id string, product_title string, published_at int")
+    assert [x["candidate_id"] for x in title_search.relink_removed_products(published, latest).collect()] == ["B"]
+    assert read.value == 2
